@@ -38,6 +38,8 @@ _DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 _BASE64 = r"^([A-Za-z0-9+/]{4})*([A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?$"
 # ISO date, 'T' or space, time, optional fraction of any length, optional 'Z' or +hh:mm offset.
 _TIME = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})[T ]([0-9]{2}:[0-9]{2}:[0-9]{2})(\.([0-9]+))?(Z|[+-][0-9]{2}:[0-9]{2})?$"
+# The same shape with groups for date, clock, the first six fraction digits and the zone.
+_TIME_PARTS = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})[T ]([0-9]{2}:[0-9]{2}:[0-9]{2})(?:\.([0-9]{1,6})[0-9]*)?Z?([+-][0-9]{2}:[0-9]{2})?$"
 
 
 def cell_state(cell: Column, is_update: Column, null_marker: Column,
@@ -61,11 +63,10 @@ def parse_time(text: Column) -> Column:
     ``+02:00`` is subtracted to give UTC; no suffix means UTC.
     """
     s = strip(text)
-    date = F.regexp_extract(s, _TIME, 1)
-    clock = F.regexp_extract(s, _TIME, 2)
-    frac = F.rpad(F.substring(F.regexp_extract(s, _TIME, 4), 1, 6), 6, "0")
-    zone = F.regexp_extract(s, _TIME, 5)
-    local = F.concat(date, F.lit(" "), clock, F.lit("."), frac).try_cast("timestamp_ntz")
+    # One rewrite to 'yyyy-MM-dd HH:mm:ss[.ffffff]|zone'; the zone part may be empty.
+    norm = F.regexp_replace(s, _TIME_PARTS, "$1 $2.$3|$4")
+    local = F.regexp_replace(F.substring_index(norm, "|", 1), r"\.$", "").try_cast("timestamp_ntz")
+    zone = F.substring_index(norm, "|", -1)
     sign = F.when(F.substring(zone, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
     minutes = (F.substring(zone, 2, 2).try_cast("int") * 60
                + F.substring(zone, 5, 2).try_cast("int")) * sign

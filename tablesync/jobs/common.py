@@ -15,7 +15,26 @@ LIVE_TABLE = "account_live"
 HISTORY_TABLE = "account_versions"
 
 
+# Session settings the account jobs run with. Decoding builds wide projections of nested
+# conditional expressions; Catalyst's constraint propagation grows with the product of their
+# aliases and predicates and can spend seconds per plan on them, while it adds nothing here.
+# AQE re-plans joins and skewed partitions at run time.
+JOB_CONF = {
+    "spark.sql.constraintPropagation.enabled": "false",
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+}
+
+
+def configure(spark: SparkSession) -> None:
+    for k, v in JOB_CONF.items():
+        if spark.conf.get(k, None) != v:
+            spark.conf.set(k, v)
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    configure(spark)
     return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
 
 

@@ -167,3 +167,14 @@ def set_column_value(spark: SparkSession, base_dir: str) -> DataFrame:
     for r in request(spark, base_dir, "set_column_value", LIVE_TABLE).orderBy("request_id").collect():
         out = E.set_column_value(out, r["column_name"], _value(r["value_text"]))
     return out
+
+
+def apply_table_requests(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Apply every schema change, migration and truncation request in request order to the
+    two account tables; one outcome row per request (applied or the reason it was not, and
+    the table's size afterwards)."""
+    from tablesync.plans.requests import OUTCOME_SCHEMA, TableState, apply_requests
+    tables = {LIVE_TABLE: TableState(_live(spark, base_dir), ACCOUNT_LIVE),
+              HISTORY_TABLE: TableState(_history(spark, base_dir), ACCOUNT_VERSIONS)}
+    _, outcomes = apply_requests(tables, read_table(spark, base_dir, "table_requests"))
+    return spark.createDataFrame(outcomes, OUTCOME_SCHEMA)

@@ -66,19 +66,35 @@ def _drop_idle_updates(df: DataFrame, layout: ChangeLayout) -> DataFrame:
     return df.filter((F.col("file_kind") != UPDATE) | any_listed)
 
 
+def _typed_col(name: str) -> str:
+    return f"__typed_{name}"
+
+
+def typed_cells(cells: DataFrame, layout: ChangeLayout) -> DataFrame:
+    """Decode each value cell once into its own column; NULL, unmodified and absent cells,
+    and values that do not decode, give NULL."""
+    return cells.withColumns({
+        _typed_col(name): F.when(F.col(_state_col(name)) == D.VALUE, D.parse_value(F.col(name), type_name))
+        .cast(type_name)
+        for name, type_name in layout.cells
+    })
+
+
 def _bad_cell_structs(layout: ChangeLayout):
     items = []
     for pos, (name, type_name) in enumerate(layout.cells):
         reason = D.failure_reason(type_name)
         state = F.col(_state_col(name))
+
+        def entry(why):
+            return F.struct(F.lit(pos).alias("pos"), F.lit(name).alias("column_name"),
+                            F.col(name).alias("raw_text"), why.alias("reason"))
         if reason is not None:
-            bad = (state == D.VALUE) & D.parse_value(F.col(name), type_name).isNull()
-            items.append(F.when(bad, F.struct(F.lit(pos).alias("pos"), F.lit(name).alias("column_name"),
-                                              F.col(name).alias("raw_text"), F.lit(reason).alias("reason"))))
+            bad = (state == D.VALUE) & F.col(_typed_col(name)).isNull()
+            items.append(F.when(bad, entry(F.lit(reason))))
         if name == layout.key:
             null_key = (F.col("file_kind") == REPLACE) & state.isin(D.NULL, D.ABSENT)
-            items.append(F.when(null_key, F.struct(F.lit(pos).alias("pos"), F.lit(name).alias("column_name"),
-                                                   F.col(name).alias("raw_text"), F.lit(D.NULL_KEY).alias("reason"))))
+            items.append(F.when(null_key, entry(F.lit(D.NULL_KEY))))
     return F.array_compact(F.array(*items))
 
 
@@ -103,7 +119,7 @@ def decode_changes(changes: DataFrame, manifest: DataFrame,
     bad cell and names its first one (smallest file, line and column position).
     """
     cells = classify(with_manifest(changes, manifest), layout)
-    cells = _drop_idle_updates(cells, layout)
+    cells = typed_cells(_drop_idle_updates(cells, layout), layout)
 
     bad = (cells.select(*PLACE, F.explode(_bad_cell_structs(layout)).alias("b"))
            .select(*PLACE, "b.*"))
@@ -113,16 +129,11 @@ def decode_changes(changes: DataFrame, manifest: DataFrame,
     bad_cells = (bad.dropDuplicates(PLACE + ["column_name", "reason"])
                  .select(*PLACE, "column_name", "raw_text", "reason"))
 
-    typed = {
-        name: F.when(F.col(_state_col(name)) == D.VALUE, D.parse_value(F.col(name), type_name))
-        .cast(type_name)
-        for name, type_name in layout.cells
-    }
     keep = [c for c in ("delivered_at",) if c in cells.columns]
     rows = (distinct_rows(cells)
             .join(failed.select("batch_id"), "batch_id", "left_anti")
             .select(*PLACE, "file_kind", "target_table",
-                    *[typed[n].alias(n) for n in layout.cell_names],
+                    *[F.col(_typed_col(n)).alias(n) for n in layout.cell_names],
                     _modified(layout).alias("modified"), *keep))
     return DecodedChanges(rows, bad_cells, failed)
 
