@@ -153,3 +153,53 @@ def versions_per_account_stats(spark: SparkSession, base_dir: str) -> DataFrame:
                 F.max(F.col("is_active").eqNullSafe(True).cast("int")).alias("__has")))
     return per.groupBy("n_versions").agg(F.count(F.lit(1)).alias("n_accounts"),
                                          F.sum("__has").cast("bigint").alias("n_with_active"))
+
+
+# Reference SQL (DuckDB dialect) over the tables registered under their own names; tests
+# compare the jobs above with these.
+HISTORY_AS_OF_SQL = """
+SELECT * FROM account_versions
+WHERE valid_from <= TIMESTAMP '2026-02-01 00:00:00' AND valid_to >= TIMESTAMP '2026-02-01 00:00:00'
+"""
+
+ACTIVE_VERSION_VIOLATIONS_SQL = """
+SELECT account_id, count(*) AS n_versions,
+       count(*) FILTER (WHERE is_active) AS n_active,
+       count(*) FILTER (WHERE is_active IS NULL) AS n_null_active
+FROM account_versions GROUP BY account_id
+HAVING count(*) FILTER (WHERE is_active) <> 1
+"""
+
+HISTORY_CONTINUITY_SQL = """
+WITH v AS (
+  SELECT account_id, valid_from, valid_to,
+         lead(valid_from) OVER (PARTITION BY account_id ORDER BY valid_from) AS next_valid_from
+  FROM account_versions)
+SELECT account_id, valid_from, valid_to, next_valid_from,
+       CASE WHEN valid_to < next_valid_from - INTERVAL 1 MICROSECOND THEN 'gap' ELSE 'overlap' END AS issue
+FROM v
+WHERE next_valid_from IS NOT NULL
+  AND (valid_to IS NULL OR valid_to <> next_valid_from - INTERVAL 1 MICROSECOND)
+"""
+
+VERSIONS_PER_ACCOUNT_SQL = """
+WITH p AS (SELECT account_id, count(*) AS n, bool_or(coalesce(is_active, false)) AS has_active
+           FROM account_versions GROUP BY account_id)
+SELECT n AS n_versions, count(*) AS n_accounts, count(*) FILTER (WHERE has_active) AS n_with_active
+FROM p GROUP BY n
+"""
+
+TRUNCATE_HISTORY_BEFORE_SQL = """
+SELECT * FROM account_versions
+WHERE NOT coalesce(synced_at < (SELECT at_time FROM table_requests
+                                WHERE action = 'truncate_before' AND target_table = 'account_versions'
+                                ORDER BY request_id LIMIT 1), false)
+"""
+
+HISTORY_TIME_CHECK_SQL = """
+SELECT r.request_id, r.action, r.at_time, s.n_versions, s.max_valid_from,
+       (s.n_versions = 0 OR s.max_valid_from <= r.at_time) AS ok
+FROM table_requests r,
+     (SELECT count(*) AS n_versions, max(valid_from) AS max_valid_from FROM account_versions) s
+WHERE r.action IN ('history_add_column', 'history_drop_column')
+"""

@@ -178,3 +178,98 @@ def apply_table_requests(spark: SparkSession, base_dir: str) -> DataFrame:
               HISTORY_TABLE: TableState(_history(spark, base_dir), ACCOUNT_VERSIONS)}
     _, outcomes = apply_requests(tables, read_table(spark, base_dir, "table_requests"))
     return spark.createDataFrame(outcomes, OUTCOME_SCHEMA)
+
+
+# Reference SQL (DuckDB dialect) over the tables registered under their own names; tests
+# compare the jobs above with these.
+_LIVE_CUTOFF = """(SELECT at_time FROM table_requests WHERE action = '{action}' AND target_table = 'account_live'
+                  ORDER BY request_id LIMIT 1)"""
+
+TRUNCATE_LIVE_BEFORE_SQL = f"""
+SELECT * FROM account_live
+WHERE NOT coalesce(synced_at < {_LIVE_CUTOFF.format(action='truncate_before')}, false)
+"""
+
+SOFT_TRUNCATE_LIVE_BEFORE_SQL = f"""
+SELECT * REPLACE (CASE WHEN synced_at < {_LIVE_CUTOFF.format(action='soft_truncate_before')}
+                       THEN true ELSE is_deleted END AS is_deleted)
+FROM account_live
+"""
+
+LIVE_TO_SOFT_DELETE_SQL = "SELECT * EXCLUDE (is_deleted), false AS is_deleted FROM account_live"
+
+LIVE_TO_HISTORY_SQL = f"""
+SELECT * EXCLUDE (is_deleted), {_LIVE_CUTOFF.format(action='live_to_history')} AS valid_from,
+       TIMESTAMP '9999-12-31 23:59:59.999999' AS valid_to, true AS is_active
+FROM account_live
+"""
+
+SOFT_DELETE_TO_LIVE_SQL = "SELECT * EXCLUDE (is_deleted) FROM account_live WHERE NOT coalesce(is_deleted, false)"
+
+SOFT_DELETE_TO_HISTORY_SQL = """
+SELECT * EXCLUDE (is_deleted),
+       CASE WHEN coalesce(is_deleted, false) THEN TIMESTAMP '1000-01-01 00:00:00'
+            ELSE (SELECT max(synced_at) FROM account_live) END AS valid_from,
+       CASE WHEN coalesce(is_deleted, false) THEN TIMESTAMP '1000-01-01 00:00:00'
+            ELSE TIMESTAMP '9999-12-31 23:59:59.999999' END AS valid_to,
+       NOT coalesce(is_deleted, false) AS is_active
+FROM account_live
+"""
+
+HISTORY_TO_LIVE_SQL = "SELECT * EXCLUDE (valid_from, valid_to, is_active) FROM account_versions WHERE is_active"
+
+_LATEST_VERSION = """(SELECT *, row_number() OVER (PARTITION BY account_id ORDER BY valid_from DESC) AS rn
+                     FROM account_versions)"""
+
+HISTORY_TO_LIVE_KEEP_DELETED_SQL = f"""
+SELECT * EXCLUDE (valid_from, valid_to, is_active, rn) FROM {_LATEST_VERSION} WHERE rn = 1
+"""
+
+HISTORY_TO_SOFT_DELETE_SQL = f"""
+SELECT * EXCLUDE (valid_from, valid_to, is_active, rn), NOT coalesce(is_active, false) AS is_deleted
+FROM {_LATEST_VERSION} WHERE rn = 1
+"""
+
+EVOLVE_LIVE_SCHEMA_SQL = """
+SELECT * REPLACE (CAST(balance AS DECIMAL(20,4)) AS balance),
+       CAST(NULL AS DOUBLE) AS risk_score, CAST(NULL AS VARCHAR) AS region_code
+FROM account_live
+"""
+
+CHANGE_COLUMN_TYPE_SQL = "SELECT * REPLACE (CAST(balance AS DECIMAL(20,4)) AS balance) FROM account_live"
+
+DROP_LIVE_COLUMNS_SQL = "SELECT * EXCLUDE (signature) FROM account_live"
+
+ADD_COLUMN_WITH_DEFAULT_SQL = "SELECT *, CAST(0.5 AS DOUBLE) AS risk_score FROM account_live"
+
+RENAME_COLUMN_SQL = """
+SELECT account_id, holder, tier, balance, currency, note AS memo, opened_on, updated_at, signature,
+       synced_at, is_deleted
+FROM account_live
+"""
+
+COPY_COLUMN_SQL = "SELECT *, balance AS balance_before FROM account_live"
+
+SET_COLUMN_VALUE_SQL = "SELECT * REPLACE ('basic' AS tier, CAST(NULL AS VARCHAR) AS currency) FROM account_live"
+
+REKEY_KEY_VIOLATIONS_SQL = """
+SELECT account_id, currency, count(*) AS n_rows,
+       bool_or(account_id IS NULL OR currency IS NULL) AS has_null
+FROM account_live GROUP BY account_id, currency
+HAVING count(*) > 1 OR bool_or(account_id IS NULL OR currency IS NULL)
+"""
+
+PLAN_SCHEMA_CHANGE_SQL = """
+WITH o AS (SELECT * FROM column_specs WHERE spec_id = 1), n AS (SELECT * FROM column_specs WHERE spec_id = 2),
+j AS (
+  SELECT coalesce(o.column_name, n.column_name) AS column_name, o.data_type AS old_type, n.data_type AS new_type,
+         CASE WHEN o.column_name IS NULL THEN 'add'
+              WHEN n.column_name IS NULL THEN 'drop'
+              WHEN o.is_key <> n.is_key OR (o.is_key AND o.data_type <> n.data_type) THEN 'rekey'
+              WHEN o.data_type <> n.data_type THEN 'retype'
+              ELSE 'keep' END AS action
+  FROM o FULL OUTER JOIN n ON o.column_name = n.column_name)
+SELECT column_name, action, old_type, new_type,
+       bool_or(action = 'rekey') OVER () AS needs_rebuild
+FROM j
+"""
