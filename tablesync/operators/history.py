@@ -177,7 +177,7 @@ def upsert(table: DataFrame, versions: DataFrame, spec: TableSpec, change_column
     latest = (r.groupBy(*keys, s.start)
               .agg(F.max_by(F.struct(*payload), "order").alias("__row"))
               .select(*keys, s.start, "__row.*"))
-    kept = table.join(latest.select(*keys, s.start), keys + [s.start], "left_anti")
+    kept = table.join(latest.select(*keys, s.start), keys + [s.start], "left_anti").select(*table.columns)
     return kept.unionByName(latest.select(*table.columns))
 
 

@@ -124,7 +124,7 @@ def delete_by_key(table: DataFrame, deletes: DataFrame, spec: TableSpec) -> Data
     """Remove rows whose key a delete row names. NULL and unknown keys match nothing."""
     keys = list(spec.keys)
     gone = _only(deletes, DELETE).filter(_key_cond(keys)).select(*keys).distinct()
-    return table.join(gone, keys, "left_anti")
+    return table.join(gone, keys, "left_anti").select(*table.columns)
 
 
 def soft_delete_by_key(table: DataFrame, deletes: DataFrame, spec: TableSpec) -> DataFrame:
