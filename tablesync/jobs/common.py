@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 import os
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablesync.sinks.scratch import scratch_dir
 from tablesync.sources.changes import DecodedChanges, decode_changes
 from tablesync.spec import ACCOUNT_LAYOUT
 
@@ -18,8 +18,11 @@ HISTORY_TABLE = "account_versions"
 # Session settings the account jobs run with. Decoding builds wide projections of nested
 # conditional expressions; Catalyst's constraint propagation grows with the product of their
 # aliases and predicates and can spend seconds per plan on them, while it adds nothing here.
-# AQE re-plans joins and skewed partitions at run time.
+# AQE re-plans joins and skewed partitions at run time. Bucketed scans stay bucketed even when
+# a join is broadcast, so the history sync's bucketed state keeps its partitioning through a
+# step and is written back one file per bucket.
 JOB_CONF = {
+    "spark.sql.sources.bucketing.autoBucketedScan.enabled": "false",
     "spark.sql.constraintPropagation.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -66,19 +69,6 @@ def first_request(spark: SparkSession, base_dir: str, action: str, target: str |
     return rows[0]
 
 
-def scratch_dir(spark: SparkSession, purpose: str) -> str:
-    """A fresh folder for tables and checkpoints of one run, under the shared checkpoint
-    directory the session names. Only when the session names none (local tests) is one made
-    under the system temporary folder."""
-    base = spark.sparkContext.getCheckpointDir()
-    if not base:
-        import tempfile
-        base = tempfile.mkdtemp(prefix="tablesync-")
-        spark.sparkContext.setCheckpointDir(base)
-        base = spark.sparkContext.getCheckpointDir()
-    return f"{base.rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"
-
-
 def local_path(path: str) -> str:
     return path[len("file:"):] if path.startswith("file:") else path
 

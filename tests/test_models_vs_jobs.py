@@ -77,3 +77,15 @@ def test_sync_history_matches_model(spark, data):
     got = _dicts(history_jobs.sync_history_table(spark, d))
     cols = list(got[0].keys())
     assert _canon(got, cols) == _canon(want, cols)
+
+
+def test_history_batch_effects_match_model(spark, data):
+    d, rows, _ = data
+    table = _dicts(read_table(spark, d, "account_versions"))
+    want_rows, outcomes = M.sync_history(table, rows)
+    eff = {r["batch_id"]: r for r in _dicts(history_jobs.history_batch_effects(spark, d))}
+    for b, ok in outcomes.items():
+        assert eff[b]["ok"] == ok, b
+    last = eff[max(eff)]
+    assert last["n_after"] == len(want_rows)
+    assert last["n_active_after"] == sum(1 for v in want_rows if v["is_active"] is True)
