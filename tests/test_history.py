@@ -160,3 +160,39 @@ def test_drop_column_at_time(spark):
     assert rows_of(same, "a", "b", "start", "end", "active") == [(2, None, y(20), OPEN, True)]
     with pytest.raises(ValueError):
         H.drop_column(t, SPEC_A, "b", y(1))
+
+
+def test_sync_skips_rejected_batch_and_applies_later_ones(spark):
+    from tablesync.plans import history_sync as HS
+    ch = _rows(spark, [
+        (1, 0, "update", [{"id": "1", "data": "x", "op_start": iso(d(26))}]),
+        (2, 0, "update", [{"id": "1", "data": "y", "op_start": iso(d(25))},
+                          {"id": "3", "data": "z", "op_start": iso(d(27))}]),
+        (3, 0, "update", [{"id": "3", "data": "w", "op_start": iso(d(28))}])])
+    assert sorted(r["batch_id"] for r in HS.possible_rejections(_table(spark), ch, SPEC).collect()) == [2]
+    out, outcomes = HS.sync_history(_table(spark), ch, SPEC, COLS)
+    assert [(o.batch_id, o.ok, o.reason) for o in outcomes] == [
+        (1, True, None), (2, False, "start_not_after_active"), (3, True, None)]
+    assert rows_of(out.select(*BASE_COLS)) == sorted([
+        (1, "d", False, d(23), d(24) - US), (1, "a", False, d(24), d(26) - US), (1, "x", True, d(26), MAX),
+        (2, "e", False, d(23), d(24) - US), (2, "b", True, d(24), MAX),
+        (3, "c", False, d(24), d(28) - US), (3, "w", True, d(28), MAX)])
+
+
+def test_sync_checks_flagged_batch_that_passes(spark):
+    from tablesync.plans import history_sync as HS
+    # Batch 2's patch is not later than the start batch 1 made, so the batch is checked; but
+    # batch 1 also closed that version, so there is no active version to reject against and
+    # the patch has nothing to copy.
+    ch = _rows(spark, [
+        (1, 0, "update", [{"id": "1", "data": "x", "op_start": iso(d(26))}]),
+        (1, 1, "delete", [{"id": "1", "op_end": iso(d(29))}]),
+        (2, 0, "update", [{"id": "1", "data": "y", "op_start": iso(d(25))}])])
+    assert [r["batch_id"] for r in HS.possible_rejections(_table(spark), ch, SPEC).collect()] == [2]
+    out, outcomes = HS.sync_history(_table(spark), ch, SPEC, COLS)
+    assert [(o.batch_id, o.ok) for o in outcomes] == [(1, True), (2, True)]
+    assert rows_of(out.filter("id = 1").select(*BASE_COLS)) == sorted([
+        (1, "d", False, d(23), d(24) - US), (1, "a", False, d(24), d(26) - US), (1, "x", False, d(26), d(29))])
+
+
+BASE_COLS = ["id", "data", "active", "start", "end"]
