@@ -20,7 +20,10 @@ def _table(spark, base_dir):
 
 
 def _rows(spark, base_dir, kind=None):
-    return target_rows(decoded(spark, base_dir), HISTORY_TABLE, kind)
+    """The decoded history change rows, stored once in the checkpoint folder: the history
+    operators refer to their changes several times (keys, patches, chains), and each
+    reference would otherwise decode the whole change table again."""
+    return target_rows(decoded(spark, base_dir), HISTORY_TABLE, kind).checkpoint()
 
 
 def history_rewind(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -107,10 +110,12 @@ def history_drop_column(spark: SparkSession, base_dir: str) -> DataFrame:
 def history_time_check(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per timed column request, whether the history table allows it."""
     reqs = (request(spark, base_dir, "history_add_column").unionByName(request(spark, base_dir, "history_drop_column")))
-    stats = H.time_check(_table(spark, base_dir), SPEC)
-    return (reqs.crossJoin(F.broadcast(stats))
-            .select("request_id", "action", "at_time", "n_versions", "max_valid_from",
-                    ((F.col("n_versions") == 0) | (F.col("max_valid_from") <= F.col("at_time"))).alias("ok")))
+    stats = H.time_check(_table(spark, base_dir), SPEC).collect()[0]
+    n_versions = F.lit(stats["n_versions"]).cast("bigint")
+    newest = F.lit(stats["max_valid_from"]).cast("timestamp_ntz")
+    return reqs.select("request_id", "action", "at_time", n_versions.alias("n_versions"),
+                       newest.alias("max_valid_from"),
+                       ((n_versions == 0) | (newest <= F.col("at_time"))).alias("ok"))
 
 
 def history_as_of(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -2,7 +2,8 @@
 
 All are single-pass projections or filters, except the two that keep one version per key
 (a top-1-per-key window, which Spark plans as a group limit) and soft-delete to history,
-which needs the table-wide latest sync time (a one-row aggregate joined back by broadcast).
+which needs the table-wide latest sync time (a one-value aggregate, read first and then used
+as a literal).
 """
 
 from __future__ import annotations
@@ -37,15 +38,14 @@ def soft_delete_to_history(table: DataFrame, deleted: str, synced: str,
                            system: SystemColumns = SystemColumns()) -> DataFrame:
     """Flagged rows become closed versions at the MIN sentinel; the others (NULL flags too)
     become active versions from the table-wide latest sync time, flagged rows counted."""
-    latest = table.agg(F.max(synced).alias("__m"))
+    latest = F.lit(table.agg(F.max(synced)).collect()[0][0]).cast(dict(table.dtypes)[synced])
     flagged = F.coalesce(F.col(deleted), F.lit(False))
-    return (table.crossJoin(F.broadcast(latest))
-            .withColumns({
-                system.start: F.when(flagged, min_ts()).otherwise(F.col("__m")),
+    return (table.withColumns({
+                system.start: F.when(flagged, min_ts()).otherwise(latest),
                 system.end: F.when(flagged, min_ts()).otherwise(max_ts()),
                 system.active: ~flagged,
             })
-            .drop(deleted, "__m"))
+            .drop(deleted))
 
 
 def history_to_live(table: DataFrame, keys, keep_deleted_rows: bool = False,
