@@ -31,7 +31,8 @@ REASONS = {
 }
 NULL_KEY = "null_key"
 
-_WS = r"^\s+|\s+$"
+# White space around a cell: blank, tab, line feed, vertical tab, form feed, carriage return.
+_WS_CHARS = " \t\n\x0b\f\r"
 _INTEGER = r"^[+-]?[0-9]+$"
 _DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 # Strict base64: groups of four, optional final padded group; empty text is an empty value.
@@ -52,8 +53,9 @@ def cell_state(cell: Column, is_update: Column, null_marker: Column,
 
 
 def strip(c: Column) -> Column:
-    """Remove surrounding white space (any kind, not only blanks)."""
-    return F.regexp_replace(c, _WS, "")
+    """Remove surrounding white space (any kind, not only blanks): the characters of
+    ``_WS_CHARS``, trimmed without a regular expression."""
+    return F.btrim(c, F.lit(_WS_CHARS))
 
 
 def parse_time(text: Column) -> Column:

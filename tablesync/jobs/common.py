@@ -21,7 +21,11 @@ HISTORY_TABLE = "account_versions"
 # AQE re-plans joins and skewed partitions at run time. Bucketed scans stay bucketed even when
 # a join is broadcast, so the history sync's bucketed state keeps its partitioning through a
 # step and is written back one file per bucket.
+# The decode projection over all change cells generates methods too large for the JVM's JIT
+# (8000 bytes of bytecode), which then run interpreted at half the speed; with the limit at that
+# size Spark compiles such stages expression by expression instead.
 JOB_CONF = {
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.sql.sources.bucketing.autoBucketedScan.enabled": "false",
     "spark.sql.constraintPropagation.enabled": "false",
     "spark.sql.adaptive.enabled": "true",

@@ -65,3 +65,11 @@ def test_idle_update_rows_are_dropped_before_decoding(spark):
     dec = decoded_rows(spark, layout(), [(1, 0, "update", [{"id": UNM, "a": UNM, "b": UNM}, {"id": "4", "a": "5", "b": UNM}])])
     assert dec.failed_batches.count() == 0
     assert [r["id"] for r in dec.rows.collect()] == [4]
+
+
+def test_strip_removes_every_kind_of_surrounding_white_space(spark):
+    values = [" 7 ", "\t7\n", "\r\n 7 \x0b\f", "7", " 7 8 ", "", " \t ", None, " 7"]
+    got = _eval(spark, values, D.strip)
+    want = _eval(spark, values, lambda c: F.regexp_replace(c, r"^\s+|\s+$", ""))
+    assert got == want
+    assert got[:5] == ["7", "7", "7", "7", "7 8"]
