@@ -251,6 +251,8 @@ def drop_column(table: DataFrame, spec: TableSpec, name: str, at) -> DataFrame:
     """Open new active versions at ``at`` holding NULL in ``name`` for active versions where
     it is set; the column itself stays, and past versions keep their values."""
     _require_time(table, spec, at)
+    if name is None:
+        raise ValueError("a timed column drop must name a column")
     if name not in table.columns:
         raise ValueError(f"column {name} does not exist")
     dtype = dict(table.dtypes)[name]

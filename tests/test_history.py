@@ -196,3 +196,8 @@ def test_sync_checks_flagged_batch_that_passes(spark):
 
 
 BASE_COLS = ["id", "data", "active", "start", "end"]
+
+
+def test_drop_column_without_a_name_fails(spark):
+    with pytest.raises(ValueError, match="must name a column"):
+        H.drop_column(_table(spark), SPEC, None, d(30))
