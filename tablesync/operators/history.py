@@ -198,8 +198,8 @@ def close_deleted(table: DataFrame, deletes: DataFrame, spec: TableSpec) -> Data
 def apply_batch(table: DataFrame, changes: DataFrame, spec: TableSpec, change_columns,
                 check: bool = True) -> DataFrame:
     """One history batch: rewind, then updates, then upserts, then deletes. A key rewound in
-    the first step has no active version left, so its updates are dropped, as the loader
-    this mirrors does."""
+    the first step has no active version left, so its updates in the same batch are dropped;
+    a replace row is what opens its next version."""
     spec.require_key()
     changes = arrival_order(changes)
     t = rewind(table, changes, spec)
