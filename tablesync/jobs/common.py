@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablesync.sinks.scratch import scratch_dir
+from tablesync.sinks.scratch import checkpoint_root, scratch_dir
 from tablesync.sources.changes import DecodedChanges, decode_changes
 from tablesync.spec import ACCOUNT_LAYOUT
 
@@ -35,9 +35,12 @@ JOB_CONF = {
 
 
 def configure(spark: SparkSession) -> None:
+    """Apply the job settings and make sure the session has a checkpoint folder, which the
+    jobs use to cut lineage."""
     for k, v in JOB_CONF.items():
         if spark.conf.get(k, None) != v:
             spark.conf.set(k, v)
+    checkpoint_root(spark)
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tablesync.operators import evolve as E
 from tablesync.operators import history as H
 from tablesync.operators import live, modes
+from tablesync.sinks.scratch import checkpoint_root
 from tablesync.spec import HISTORY, LIVE, SOFT_DELETE, TableSpec
 
 
@@ -111,6 +112,8 @@ def apply_requests(tables: dict[str, TableState], requests: DataFrame, checkpoin
     count afterwards. Each applied state is checkpointed, so errors surface at the request
     that causes them and lineage stays short."""
     outcomes = []
+    if checkpoint:
+        checkpoint_root(requests.sparkSession)
     for r in requests.orderBy("request_id").collect():
         name = r["target_table"]
         state = tables.get(name)
