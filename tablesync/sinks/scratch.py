@@ -2,8 +2,8 @@
 
 They live under the shared folder the session names in ``spark.checkpoint.dir`` (or the
 checkpoint directory already set on the context), so every executor can read them and a lost
-executor's work is not lost with it. Only when the session names none, as in local tests,
-is one made under the system temporary folder.
+executor's work is not lost with it. When the session names none, it is a folder of the session's
+warehouse, which a cluster shares as well.
 """
 
 from __future__ import annotations
@@ -18,8 +18,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not base:
         base = spark.conf.get("spark.checkpoint.dir", None)
         if not base:
-            import tempfile
-            base = tempfile.mkdtemp(prefix="tablesync-")
+            warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+            base = f"{warehouse}/_intermediate-{uuid.uuid4().hex[:12]}"
         spark.sparkContext.setCheckpointDir(base)
         base = spark.sparkContext.getCheckpointDir()
     return base
