@@ -33,14 +33,14 @@ NULL_KEY = "null_key"
 
 # White space around a cell: blank, tab, line feed, vertical tab, form feed, carriage return.
 _WS_CHARS = " \t\n\x0b\f\r"
-_INTEGER = r"^[+-]?[0-9]+$"
-_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+_INTEGER = r"^[+-]?[0-9]+\z"
+_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 # Strict base64: groups of four, optional final padded group; empty text is an empty value.
-_BASE64 = r"^([A-Za-z0-9+/]{4})*([A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?$"
+_BASE64 = r"^([A-Za-z0-9+/]{4})*([A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?\z"
 # ISO date, 'T' or space, time, optional fraction of any length, optional 'Z' or +hh:mm offset.
-_TIME = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})[T ]([0-9]{2}:[0-9]{2}:[0-9]{2})(\.([0-9]+))?(Z|[+-][0-9]{2}:[0-9]{2})?$"
+_TIME = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})[T ]([0-9]{2}:[0-9]{2}:[0-9]{2})(\.([0-9]+))?(Z|[+-][0-9]{2}:[0-9]{2})?\z"
 # The same shape with groups for date, clock, the first six fraction digits and the zone.
-_TIME_PARTS = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})[T ]([0-9]{2}:[0-9]{2}:[0-9]{2})(?:\.([0-9]{1,6})[0-9]*)?Z?([+-][0-9]{2}:[0-9]{2})?$"
+_TIME_PARTS = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})[T ]([0-9]{2}:[0-9]{2}:[0-9]{2})(?:\.([0-9]{1,6})[0-9]*)?Z?([+-][0-9]{2}:[0-9]{2})?\z"
 
 
 def cell_state(cell: Column, is_update: Column, null_marker: Column,
@@ -85,7 +85,7 @@ def parse_decimal(text: Column, type_name: str) -> Column:
     """A signed decimal with no more fraction digits than the type's scale; never rounded."""
     scale = int(type_name.split(",")[1].rstrip(") ")) if "," in type_name else 0
     frac = rf"(\.[0-9]{{1,{scale}}})?" if scale > 0 else ""
-    return F.when(text.rlike(rf"^[+-]?[0-9]+{frac}$"), text.try_cast(type_name))
+    return F.when(text.rlike(rf"^[+-]?[0-9]+{frac}\z"), text.try_cast(type_name))
 
 
 def parse_date(text: Column) -> Column:

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,7 +48,7 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 def decoded(spark: SparkSession, base_dir: str) -> DecodedChanges:
     return decode_changes(read_table(spark, base_dir, "account_changes"),
-                          read_table(spark, base_dir, "batch_files"), ACCOUNT_LAYOUT)
+                          read_table(spark, base_dir, "batch_files"), ACCOUNT_LAYOUT, store=True)
 
 
 def target_rows(dec: DecodedChanges, target: str, kind: str | None = None) -> DataFrame:
@@ -74,14 +72,3 @@ def first_request(spark: SparkSession, base_dir: str, action: str, target: str |
     if not rows:
         raise ValueError(f"no {action} request" + (f" for {target}" if target else ""))
     return rows[0]
-
-
-def local_path(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
-def ensure_dir(path: str) -> str:
-    p = local_path(path)
-    if "://" not in p:
-        os.makedirs(p, exist_ok=True)
-    return path

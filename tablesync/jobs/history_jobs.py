@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tablesync.jobs.common import HISTORY_TABLE, decoded, first_request, read_table, request, target_rows
 from tablesync.operators import history as H
 from tablesync.plans.history_sync import sync_history
-from tablesync.spec import ACCOUNT_LAYOUT, ACCOUNT_VERSIONS, DELETE, EARLIEST_START, REPLACE, UPDATE, conform, minus_micro
+from tablesync.spec import ACCOUNT_LAYOUT, ACCOUNT_VERSIONS, DELETE, EARLIEST_START, REPLACE, UPDATE, conform, instant, minus_micro
 
 CHANGE_COLUMNS = ACCOUNT_LAYOUT.data_names
 SPEC = ACCOUNT_VERSIONS
@@ -81,13 +81,14 @@ def history_batch_effects(spark: SparkSession, base_dir: str) -> DataFrame:
     batches = manifest.select("batch_id").distinct().join(changes, "batch_id", "left_semi")
     failed = (batches.join(applied, "batch_id", "left_anti")
               .select("batch_id", F.lit(False).alias("ok"), *[F.lit(0).cast("bigint").alias(f) for f in fields]))
-    # A failed batch keeps the counts of the table as it stood: carry n_after forward.
+    # A failed batch keeps the counts of the table as it stood: carry them forward, from those at the start.
+    start = _table(spark, base_dir).agg(F.count_if("is_active").alias("n_active_after"), F.count(F.lit(1)).alias("n_after")).first()
     out = applied.unionByName(failed)
     w = Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     last_ok = F.last(F.when(F.col("ok"), F.struct("n_active_after", "n_after")), ignorenulls=True).over(w)
     return out.select("batch_id", "ok", "added", "removed", "closed", "changed",
-                      F.when(F.col("ok"), F.col("n_active_after")).otherwise(F.coalesce(last_ok["n_active_after"], F.lit(0))).alias("n_active_after"),
-                      F.when(F.col("ok"), F.col("n_after")).otherwise(F.coalesce(last_ok["n_after"], F.lit(0))).alias("n_after"))
+                      F.when(F.col("ok"), F.col("n_active_after")).otherwise(F.coalesce(last_ok["n_active_after"], F.lit(start["n_active_after"]))).alias("n_active_after"),
+                      F.when(F.col("ok"), F.col("n_after")).otherwise(F.coalesce(last_ok["n_after"], F.lit(start["n_after"]))).alias("n_after"))
 
 
 def _timed_request(spark, base_dir, action):
@@ -112,7 +113,7 @@ def history_time_check(spark: SparkSession, base_dir: str) -> DataFrame:
     reqs = (request(spark, base_dir, "history_add_column").unionByName(request(spark, base_dir, "history_drop_column")))
     stats = H.time_check(_table(spark, base_dir), SPEC).collect()[0]
     n_versions = F.lit(stats["n_versions"]).cast("bigint")
-    newest = F.lit(stats["max_valid_from"]).cast("timestamp_ntz")
+    newest = instant(stats["max_valid_from"])
     return reqs.select("request_id", "action", "at_time", n_versions.alias("n_versions"),
                        newest.alias("max_valid_from"),
                        ((n_versions == 0) | (newest <= F.col("at_time"))).alias("ok"))
@@ -123,6 +124,42 @@ def history_as_of(spark: SparkSession, base_dir: str) -> DataFrame:
     return H.as_of(_table(spark, base_dir), SPEC, AS_OF)
 
 
+def _state_at(at: str):
+    """When a version is valid at a moment, its start; so the greatest one is the state then."""
+    return F.when(instant(at).between(F.col("valid_from"), F.col("valid_to")), F.col("valid_from"))
+
+
+def history_changes_between(spark: SparkSession, base_dir: str, first: str = "2025-12-01 00:00:00", last: str = AS_OF) -> DataFrame:
+    """Accounts that were added, removed or changed between two moments, with the columns that differ.
+    Both states of an account come from one aggregation, which is partial before the shuffle."""
+    values = ("holder", "tier", "balance", "currency", "note", "opened_on")
+    version = F.struct("valid_from", *values)
+    states = _table(spark, base_dir).groupBy("account_id").agg(
+        F.max_by(version, _state_at(first)).alias("a"), F.max_by(version, _state_at(last)).alias("b"))
+    a, b = F.col("a"), F.col("b")
+    change = F.when(a.isNull(), "added").when(b.isNull(), "removed").otherwise("changed")
+    differ = F.array_compact(F.array(*[F.when(~a[c].eqNullSafe(b[c]), F.lit(c)) for c in values]))
+    columns = F.when(a.isNull() | b.isNull(), F.array().cast("array<string>")).otherwise(differ)
+    return (states.filter(a.isNotNull() | b.isNotNull())
+            .select("account_id", change.alias("change"), columns.alias("changed_columns"),
+                    a["valid_from"].alias("from_version"), b["valid_from"].alias("to_version"))
+            .filter((F.col("change") != "changed") | (F.size("changed_columns") > 0)))
+
+
+def history_daily_balances(spark: SparkSession, base_dir: str, first: str = "2025-03-01", last: str = "2026-02-28") -> DataFrame:
+    """Accounts and their total balance per midnight and currency. Where versions overlap, the one that
+    started last counts; a version gives one row per day, folded by account and day before the shuffle."""
+    begin = F.greatest(F.to_date("valid_from") + F.when(F.col("valid_from") > F.to_date("valid_from").cast("timestamp_ntz"), 1).otherwise(0),
+                       F.lit(first).cast("date"))
+    end = F.least(F.to_date("valid_to"), F.lit(last).cast("date"))
+    days = (_table(spark, base_dir).select("account_id", "valid_from", "currency", "balance", begin.alias("begin"), end.alias("end"))
+            .filter(F.col("begin") <= F.col("end"))
+            .withColumn("day", F.explode(F.sequence("begin", "end"))))
+    states = days.groupBy("account_id", "day").agg(F.max_by(F.struct("currency", "balance"), "valid_from").alias("s"))
+    return (states.groupBy("day", F.col("s.currency").alias("currency"))
+            .agg(F.count(F.lit(1)).alias("n_accounts"), F.sum("s.balance").cast("decimal(28,2)").alias("total_balance")))
+
+
 def active_version_violations(spark: SparkSession, base_dir: str) -> DataFrame:
     """Accounts without exactly one active version."""
     t = _table(spark, base_dir)
@@ -148,7 +185,7 @@ def truncate_history_before(spark: SparkSession, base_dir: str) -> DataFrame:
     """Remove versions synced strictly before the requested cut-off."""
     r = first_request(spark, base_dir, "truncate_before", HISTORY_TABLE)
     from tablesync.operators.live import truncate_before
-    return truncate_before(_table(spark, base_dir), r["time_column"], F.lit(r["at_time"]).cast("timestamp_ntz"))
+    return truncate_before(_table(spark, base_dir), r["time_column"], instant(r["at_time"]))
 
 
 def versions_per_account_stats(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -63,7 +63,7 @@ def _landing_rows(spark, base_dir, target):
 def sync_landing_to_live(spark: SparkSession, base_dir: str) -> DataFrame:
     """Apply the live batches in the landing zone to the live table, batch by batch."""
     _, parsed, manifest = _landing_rows(spark, base_dir, LIVE_TABLE)
-    dec = decode_changes(parsed, manifest, ACCOUNT_LAYOUT)
+    dec = decode_changes(parsed, manifest, ACCOUNT_LAYOUT, store=True)
     table = conform(read_table(spark, base_dir, LIVE_TABLE), ACCOUNT_LIVE)
     return live.sync_batches(table, dec.rows, ACCOUNT_LIVE, ACCOUNT_LAYOUT.data_names)
 
@@ -72,7 +72,7 @@ def landing_history_changes(spark, base_dir):
     """Decoded history rows from the landing zone, without batches whose files lack a
     required column, plus the list of failed batches with the reason."""
     files, parsed, manifest = _landing_rows(spark, base_dir, HISTORY_TABLE)
-    dec = decode_changes(parsed, manifest, ACCOUNT_LAYOUT)
+    dec = decode_changes(parsed, manifest, ACCOUNT_LAYOUT, store=True)
     heads = header_report(files).filter(F.col("missing").isNotNull()).join(
         files.select("file_name", "batch_id", "file_no"), "file_name")
     bad_heads = heads.groupBy("batch_id").agg(

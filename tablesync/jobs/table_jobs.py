@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tablesync.jobs.common import HISTORY_TABLE, LIVE_TABLE, first_request, read_table, request
 from tablesync.operators import evolve as E
 from tablesync.operators import live, modes
-from tablesync.spec import ACCOUNT_LIVE, ACCOUNT_VERSIONS, SystemColumns, TableSpec, conform
+from tablesync.spec import ACCOUNT_LIVE, ACCOUNT_VERSIONS, SystemColumns, TableSpec, conform, instant
 
 
 def _live(spark, base_dir):
@@ -24,10 +24,6 @@ def _req(spark, base_dir, action, target=LIVE_TABLE):
     return first_request(spark, base_dir, action, target)
 
 
-def _ts(v):
-    return F.lit(v).cast("timestamp_ntz")
-
-
 def _value(text):
     """Request values are text; the text NULL means SQL NULL."""
     return None if text is None or text == "NULL" else text
@@ -41,13 +37,13 @@ def live_without_flag(table: DataFrame) -> DataFrame:
 def truncate_live_before(spark: SparkSession, base_dir: str) -> DataFrame:
     """Remove live accounts last synced strictly before the requested cut-off."""
     r = _req(spark, base_dir, "truncate_before")
-    return live.truncate_before(_live(spark, base_dir), r["time_column"], _ts(r["at_time"]))
+    return live.truncate_before(_live(spark, base_dir), r["time_column"], instant(r["at_time"]))
 
 
 def soft_truncate_live_before(spark: SparkSession, base_dir: str) -> DataFrame:
     """Flag live accounts last synced strictly before the requested cut-off."""
     r = _req(spark, base_dir, "soft_truncate_before")
-    return live.soft_truncate_before(_live(spark, base_dir), r["time_column"], _ts(r["at_time"]), r["flag_column"])
+    return live.soft_truncate_before(_live(spark, base_dir), r["time_column"], instant(r["at_time"]), r["flag_column"])
 
 
 def live_to_soft_delete(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -126,9 +122,11 @@ def rekey_key_violations(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def rekey_live(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Rebuild the live table under spec 3's key and columns; fails on NULL or repeated keys."""
-    new = spec_from_rows(spark, base_dir, 3)
-    out = E.rekey(_live(spark, base_dir), new)
+    """Rebuild the limits table, keyed by a surrogate id, under its upstream key of account and currency,
+    with a wider amount and a new region column; fails on NULL or repeated keys."""
+    new = TableSpec.of([("account_id", "bigint"), ("currency", "string"), ("period", "string"), ("max_amount", "decimal(20,4)"),
+                        ("updated_at", "timestamp_ntz"), ("region_code", "string")], ["account_id", "currency"])
+    out = E.rekey(read_table(spark, base_dir, "account_limits"), new)
     E.require_unique_keys(out, new.keys)
     return out
 

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablesync.spec import DELETE, EARLIEST_START, REPLACE, UPDATE, TableSpec, minus_micro
+from tablesync.spec import DELETE, EARLIEST_START, REPLACE, UPDATE, TableSpec, instant, minus_micro
 
 OP_START, OP_END, OP_ACTIVE = "op_start", "op_end", "op_active"
 
@@ -86,13 +86,14 @@ def update_rejections(table: DataFrame, patches: DataFrame, spec: TableSpec) ->
 
 
 def dropped_patches(table: DataFrame, patches: DataFrame, spec: TableSpec) -> DataFrame:
-    """Patches of keys that have no active version, or several: an update cannot copy them."""
+    """Patches whose key doesn't have exactly one active version, which an update passes over, with the
+    key's numbers of versions and of active ones. A NULL or unknown key has none."""
     keys = list(spec.keys)
-    p = _patches(patches, spec)
-    counts = active_counts(table, p.select(*keys).distinct(), spec)
-    return (p.join(counts.filter(F.col("__n_active") != 1), keys)
-            .select(*keys, OP_START, "__n_active", "batch_id", "file_no", "line_no")
-            .withColumnRenamed("__n_active", "n_active"))
+    counts = table.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_versions"), F.count_if(F.col(spec.system.active)).alias("n_active"))
+    n_versions, n_active = (F.coalesce(F.col(c), F.lit(0)).alias(c) for c in ("n_versions", "n_active"))
+    return (patches.filter(F.col("file_kind") == UPDATE).join(counts, keys, "left")
+            .select("batch_id", "file_no", "line_no", *keys, OP_START, n_versions, n_active)
+            .filter(F.col("n_active") != 1))
 
 
 def update(table: DataFrame, patches: DataFrame, spec: TableSpec, change_columns,
@@ -224,7 +225,7 @@ def _reopen(table: DataFrame, spec: TableSpec, at, column: str, value, needs) ->
     ``at`` minus 1 µs, followed by a copy starting at ``at`` holding ``value`` in ``column``;
     an active version starting exactly at ``at`` gets the value in place."""
     s = spec.system
-    at_c = F.lit(at).cast("timestamp_ntz")
+    at_c = instant(at)
     act = F.coalesce(F.col(s.active), F.lit(False)) & needs
     before = act & (F.col(s.start) < at_c)
     same = act & (F.col(s.start) == at_c)
@@ -262,5 +263,5 @@ def drop_column(table: DataFrame, spec: TableSpec, name: str, at) -> DataFrame:
 def as_of(table: DataFrame, spec: TableSpec, at) -> DataFrame:
     """Versions valid at ``at``, both ends inclusive, whatever their flag."""
     s = spec.system
-    at_c = F.lit(at).cast("timestamp_ntz")
+    at_c = instant(at)
     return table.filter((F.col(s.start) <= at_c) & (F.col(s.end) >= at_c))

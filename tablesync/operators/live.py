@@ -2,8 +2,7 @@
 
 All operators are lazy ``DataFrame -> DataFrame`` transforms. They reduce the changes to one
 row per key first (a partially aggregated ``groupBy``, so a key that receives a third of all
-changes is folded map-side), then touch the table with one left join and one anti join for new
-keys. The table itself is never aggregated or windowed.
+changes is folded map-side), then touch the table with one full join. The table itself is never aggregated or windowed.
 
 Changes are decoded change rows (see ``tablesync.sources.changes``): the key, the typed data
 cells, ``file_kind`` and ``modified``. Their order comes from an ``order`` column: a struct
@@ -56,7 +55,7 @@ def reduce_changes(changes: DataFrame, spec: TableSpec, change_columns) -> DataF
     keys = list(spec.keys)
     kind = F.col("file_kind")
     is_exist = kind.isin(REPLACE, DELETE)
-    aggs = [F.max_by(kind, F.when(is_exist, F.col("order"))).alias("__exist")]
+    aggs = [F.max_by(kind, F.when(is_exist, F.col("order"))).alias("__exist"), F.max(kind == REPLACE).alias("__replaced")]
     for c in change_columns:
         default = spec.default_of(c)
         dtype = spec.types[c]
@@ -86,15 +85,10 @@ def apply_reduced(table: DataFrame, reduced: DataFrame, spec: TableSpec, change_
             default = F.lit(spec.default_of(name)).cast(dtype)
             out_cols.append(F.when(F.col("__exist") == REPLACE, default).otherwise(F.col(name)).alias(name))
 
-    present = (table.join(reduced, keys, "left")
-               .filter(F.col("__exist").isNull() | (F.col("__exist") == REPLACE))
-               .select(*out_cols))
-    base_cols = [F.lit(None).cast(t).alias(n) for n, t in spec.columns if n not in keys]
-    inserted = (reduced.filter(F.col("__exist") == REPLACE)
-                .join(table.select(*keys), keys, "left_anti")
-                .select(*keys, *base_cols, *reduced.columns[len(keys):])
-                .select(*out_cols))
-    return present.unionByName(inserted)
+    here = F.coalesce(F.col("__here"), F.lit(False))
+    return (table.withColumn("__here", F.lit(True)).join(reduced, keys, "full")
+            .filter((here & F.col("__exist").isNull()) | (F.col("__exist") == REPLACE))
+            .select(*out_cols))
 
 
 def fold_changes(table: DataFrame, changes: DataFrame, spec: TableSpec, change_columns) -> DataFrame:
@@ -149,6 +143,29 @@ def sync_batches(table: DataFrame, changes: DataFrame, spec: TableSpec, change_c
     return fold_changes(table, sync_order(changes), spec, change_columns)
 
 
+def sync_soft_delete_batches(table: DataFrame, changes: DataFrame, spec: TableSpec, change_columns) -> DataFrame:
+    """`sync_batches` for a table in soft-delete mode: a delete sets the flag and keeps the row, a later
+    replace clears it, and no row disappears. Updates apply to flagged rows too."""
+    spec.require_key()
+    keys, flag = list(spec.keys), spec.system.deleted
+    cols = [c for c in change_columns if c in spec.types and c not in keys]
+    reduced = reduce_changes(sync_order(changes), spec, cols)
+    replaced = F.coalesce(F.col("__replaced"), F.lit(False))
+    out = []
+    for name, dtype in table.dtypes:
+        if name in keys:
+            out.append(F.col(name))
+        elif name == flag:
+            out.append(F.when(F.col("__exist").isNotNull(), F.col("__exist") == DELETE).otherwise(F.col(name)).alias(name))
+        elif name in cols:
+            new = F.col(f"__set_{name}")
+            out.append(F.when(new.isNotNull(), new["v"]).otherwise(F.col(name)).cast(dtype).alias(name))
+        else:
+            out.append(F.when(~replaced, F.col(name)).alias(name))
+    here = F.coalesce(F.col("__here"), F.lit(False))
+    return table.withColumn("__here", F.lit(True)).join(reduced, keys, "full").filter(here | replaced).select(*out)
+
+
 def truncate_before(table: DataFrame, synced: str, cutoff) -> DataFrame:
     """Remove rows synced strictly before the cut-off; NULL ``synced`` survives."""
     return table.filter(~F.coalesce(F.col(synced) < cutoff, F.lit(False)))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablesync.spec import SystemColumns, max_ts, min_ts
+from tablesync.spec import SystemColumns, instant, max_ts, min_ts
 
 
 def live_to_soft_delete(table: DataFrame, deleted: str) -> DataFrame:
@@ -23,7 +23,7 @@ def live_to_history(table: DataFrame, at, system: SystemColumns = SystemColumns(
     """Every row becomes one active version starting at ``at`` and open-ended. ``at`` is
     explicit, so the result never depends on the clock."""
     return table.withColumns({
-        system.start: F.lit(at).cast("timestamp_ntz"),
+        system.start: instant(at),
         system.end: max_ts(),
         system.active: F.lit(True),
     })
@@ -38,7 +38,7 @@ def soft_delete_to_history(table: DataFrame, deleted: str, synced: str,
                            system: SystemColumns = SystemColumns()) -> DataFrame:
     """Flagged rows become closed versions at the MIN sentinel; the others (NULL flags too)
     become active versions from the table-wide latest sync time, flagged rows counted."""
-    latest = F.lit(table.agg(F.max(synced)).collect()[0][0]).cast(dict(table.dtypes)[synced])
+    latest = instant(table.agg(F.max(F.col(synced).cast("timestamp_ntz"))).collect()[0][0])
     flagged = F.coalesce(F.col(deleted), F.lit(False))
     return (table.withColumns({
                 system.start: F.when(flagged, min_ts()).otherwise(latest),

@@ -16,8 +16,10 @@ from pyspark.sql import functions as F
 from tablesync.operators import evolve as E
 from tablesync.operators import history as H
 from tablesync.operators import live, modes
+from pyspark.errors import AnalysisException, ArithmeticException, DateTimeException, NumberFormatException, SparkRuntimeException
+
 from tablesync.sinks.scratch import checkpoint_root
-from tablesync.spec import HISTORY, LIVE, SOFT_DELETE, TableSpec
+from tablesync.spec import HISTORY, LIVE, SOFT_DELETE, TableSpec, instant
 
 
 @dataclass
@@ -30,10 +32,6 @@ def _value(text):
     return None if text is None or text == "NULL" else text
 
 
-def _ts(v):
-    return F.lit(v).cast("timestamp_ntz")
-
-
 def _respec(df: DataFrame, spec: TableSpec, mode=None, keys=None) -> TableSpec:
     return TableSpec.from_schema(df.schema, keys if keys is not None else spec.keys, mode or spec.mode,
                                  system=spec.system)
@@ -44,11 +42,11 @@ def apply_request(state: TableState, r) -> TableState:
     df, spec, a = state.df, state.spec, r["action"]
     sysc = spec.system
     if a == "truncate_before":
-        return TableState(live.truncate_before(df, r["time_column"], _ts(r["at_time"])), spec)
+        return TableState(live.truncate_before(df, r["time_column"], instant(r["at_time"])), spec)
     if a == "soft_truncate_before":
         if r["flag_column"] not in df.columns:
             raise ValueError(f"no flag column {r['flag_column']}")
-        return TableState(live.soft_truncate_before(df, r["time_column"], _ts(r["at_time"]), r["flag_column"]), spec)
+        return TableState(live.soft_truncate_before(df, r["time_column"], instant(r["at_time"]), r["flag_column"]), spec)
     if a == "add_column_with_default":
         out, new = E.add_column_with_default(df, spec, r["column_name"], r["data_type"], _value(r["value_text"]))
         return TableState(out, new)
@@ -117,6 +115,9 @@ def apply_requests(tables: dict[str, TableState], requests: DataFrame, checkpoin
     for r in requests.orderBy("request_id").collect():
         name = r["target_table"]
         state = tables.get(name)
+        if state is None and r["action"] == "truncate_before":
+            outcomes.append((r["request_id"], r["action"], name, True, None, 0, None))  # nothing to remove
+            continue
         if state is None:
             outcomes.append((r["request_id"], r["action"], name, False, "no such table", None, None))
             continue
@@ -125,9 +126,9 @@ def apply_requests(tables: dict[str, TableState], requests: DataFrame, checkpoin
             df = nxt.df.checkpoint() if checkpoint else nxt.df
             nxt = TableState(df, nxt.spec)
             n = df.count()
-        except Exception as e:
-            msg = str(e).strip().splitlines()[0][:300] if str(e).strip() else type(e).__name__
-            outcomes.append((r["request_id"], r["action"], name, False, msg, None, None))
+        except (ValueError, AnalysisException, SparkRuntimeException, NumberFormatException, ArithmeticException, DateTimeException) as e:
+            # The request itself is at fault; whatever else fails, a lost executor for one, ends the run.
+            outcomes.append((r["request_id"], r["action"], name, False, str(e), None, None))
             continue
         tables[name] = nxt
         outcomes.append((r["request_id"], r["action"], name, True, None, n, len(nxt.df.columns)))

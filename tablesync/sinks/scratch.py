@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -25,6 +25,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     return base
 
 
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """The same rows, written once as Parquet under the checkpoint root and read back: later steps don't
+    work them out again and read only the columns they need."""
+    folder = scratch_dir(df.sparkSession, purpose)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def scratch_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the checkpoint root for one purpose of one run."""
     return f"{checkpoint_root(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"

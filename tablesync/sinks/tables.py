@@ -86,6 +86,19 @@ class SwapError(RuntimeError):
     """The swap of a rewritten table failed part-way; the message names where the data is."""
 
 
+def finish_swap(spark: SparkSession, name: str) -> None:
+    """Complete a rewrite that stopped between its two renames: the original is already set aside, so the
+    staged rows, which are complete, get the table's name. The original's copy stays under its name."""
+    if spark.catalog.tableExists(name):
+        return
+    database, _, table = name.rpartition(".")
+    others = {t.name for t in spark.catalog.listTables(database or None)}
+    for staging in sorted(t for t in others if t.startswith(f"{table}__staging_")):
+        if staging.replace("__staging_", "__old_") in others:
+            spark.sql(f"ALTER TABLE {database + '.' if database else ''}{staging} RENAME TO {name}")
+            return
+
+
 def rewrite_table(spark: SparkSession, name: str, transform, extra_props: dict | None = None,
                   check=None) -> DataFrame:
     """Store ``transform(current)`` over the table ``name``.
@@ -95,6 +108,7 @@ def rewrite_table(spark: SparkSession, name: str, transform, extra_props: dict |
     ``extra_props``) are kept with the table. ``check(staged)`` may raise to abandon the
     rewrite before the swap.
     """
+    finish_swap(spark, name)
     suffix = uuid.uuid4().hex[:10]
     staging, old = f"{name}__staging_{suffix}", f"{name}__old_{suffix}"
     props = {k: v for k, v in properties(spark, name).items() if k.startswith("tablesync.")}

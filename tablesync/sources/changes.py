@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablesync.functions import decode as D
+from tablesync.sinks.scratch import stored
 from tablesync.spec import ACCOUNT_LAYOUT, REPLACE, UPDATE, ChangeLayout
 
 PLACE = ["batch_id", "file_no", "line_no"]
@@ -108,7 +109,7 @@ class DecodedChanges:
 
 
 def decode_changes(changes: DataFrame, manifest: DataFrame,
-                   layout: ChangeLayout = ACCOUNT_LAYOUT) -> DecodedChanges:
+                   layout: ChangeLayout = ACCOUNT_LAYOUT, store: bool = False) -> DecodedChanges:
     """Decode every change row to typed cells plus a ``modified`` list.
 
     ``rows`` holds the distinct rows of batches that decode cleanly: typed cells (NULL for
@@ -117,11 +118,18 @@ def decode_changes(changes: DataFrame, manifest: DataFrame,
     ``bad_cells`` lists each cell that fails to decode with its reason, and a ``null_key``
     row for each replace row without a key. ``failed_batches`` has one row per batch with a
     bad cell and names its first one (smallest file, line and column position).
+    With ``store`` the decoded cells are written once, so that the three views don't each decode them.
     """
     cells = classify(with_manifest(changes, manifest), layout)
     cells = typed_cells(_drop_idle_updates(cells, layout), layout)
 
-    bad = (cells.select(*PLACE, F.explode(_bad_cell_structs(layout)).alias("b"))
+    keep = [c for c in ("delivered_at",) if c in cells.columns]
+    cells = cells.select(*PLACE, "file_kind", "target_table", *[F.col(_typed_col(n)).alias(n) for n in layout.cell_names],
+                         _modified(layout).alias("modified"), *keep, _bad_cell_structs(layout).alias("__bad"))
+    if store:
+        cells = stored(cells, "decoded")
+
+    bad = (cells.select(*PLACE, F.explode("__bad").alias("b"))
            .select(*PLACE, "b.*"))
     failed = (bad.groupBy("batch_id")
               .agg(F.min(F.struct("file_no", "line_no", "pos", "column_name", "reason")).alias("first"))
@@ -129,12 +137,8 @@ def decode_changes(changes: DataFrame, manifest: DataFrame,
     bad_cells = (bad.dropDuplicates(PLACE + ["column_name", "reason"])
                  .select(*PLACE, "column_name", "raw_text", "reason"))
 
-    keep = [c for c in ("delivered_at",) if c in cells.columns]
-    rows = (distinct_rows(cells)
-            .join(failed.select("batch_id"), "batch_id", "left_anti")
-            .select(*PLACE, "file_kind", "target_table",
-                    *[F.col(_typed_col(n)).alias(n) for n in layout.cell_names],
-                    _modified(layout).alias("modified"), *keep))
+    rows = (distinct_rows(cells.drop("__bad"))
+            .join(failed.select("batch_id"), "batch_id", "left_anti"))
     return DecodedChanges(rows, bad_cells, failed)
 
 

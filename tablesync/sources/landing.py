@@ -69,7 +69,9 @@ def header_of(data: bytes) -> list[str]:
 
 
 def parse_csv(data: bytes, columns=CHANGE_COLUMNS) -> tuple[list[str], pa.Table]:
-    """Parse one file into all-text columns bound by header name; absent columns are NULL."""
+    """Parse one file into all-text columns bound by header name; absent columns are NULL.
+
+    In a file of one column a blank line is a record with an empty cell."""
     from pyarrow import csv as pacsv
 
     header = header_of(data)
@@ -77,9 +79,10 @@ def parse_csv(data: bytes, columns=CHANGE_COLUMNS) -> tuple[list[str], pa.Table]
         return [], pa.table({c: pa.array([], pa.string()) for c in columns})
     table = pacsv.read_csv(
         io.BytesIO(data),
-        read_options=pacsv.ReadOptions(use_threads=False, block_size=1 << 24),
+        read_options=pacsv.ReadOptions(use_threads=False, block_size=min((1 << 31) - 1, len(data) + 1)),
         parse_options=pacsv.ParseOptions(delimiter=",", quote_char='"', double_quote=True,
-                                          escape_char=False, newlines_in_values=True),
+                                          escape_char=False, newlines_in_values=True,
+                                          ignore_empty_lines=len(header) > 1),
         convert_options=pacsv.ConvertOptions(column_types={h: pa.string() for h in header},
                                              strings_can_be_null=False, quoted_strings_can_be_null=False,
                                              null_values=[]))
@@ -97,7 +100,11 @@ def _parse_batches(columns):
             d = batch.to_pydict()
             for name, b, f, content, codec in zip(d["file_name"], d["batch_id"], d["file_no"],
                                                   d["content"], d["codec"]):
-                _, t = parse_csv(decompress(content, codec, name), columns)
+                plain = decompress(content, codec, name)
+                try:
+                    _, t = parse_csv(plain, columns)
+                except ValueError as e:  # a wrong key can give bytes that only fail here
+                    raise ValueError(f"cannot parse {name}: {e}") from e
                 n = t.num_rows
                 if n == 0:
                     continue
@@ -162,10 +169,16 @@ def read_encrypted_landing(landing: DataFrame, manifest: DataFrame, keys: DataFr
     return parse_files(decrypt(with_codec(landing, manifest), keys))
 
 
+def _full_path(spark: SparkSession, path: str) -> str:
+    """The path as Spark reports it for a file that it has read: with the file system it is on."""
+    p = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(p).toString()
+
+
 def read_change_files(spark: SparkSession, paths, codec: str = "none", batch_id: int = 0,
                       columns=CHANGE_COLUMNS) -> DataFrame:
     """Parse change files from storage, numbering files in the order of ``paths``."""
-    paths = [p if "://" in p or p.startswith("file:") else f"file:{p}" for p in paths]
+    paths = [_full_path(spark, p) for p in paths]
     order = spark.createDataFrame([(p, i) for i, p in enumerate(paths)], "path string, file_no int")
     raw = spark.read.format("binaryFile").load(paths).select("path", "content")
     files = (raw.join(order, "path")

@@ -32,6 +32,12 @@ def min_ts():
     return F.lit(MIN_TS).cast("timestamp_ntz")
 
 
+def instant(at):
+    """A point in time, given as text or as a datetime without zone, as a literal. It goes through text:
+    Spark would read a datetime in the zone of the driver and show it in that of the session."""
+    return F.lit(None if at is None else str(at)).cast("timestamp_ntz")
+
+
 def minus_micro(c):
     """One microsecond before a timestamp: the inclusive end of a version followed by `c`."""
     return F.timestamp_add("MICROSECOND", F.lit(-1), c)

@@ -30,12 +30,24 @@ def read_change_stream(spark: SparkSession, path: str, schema, max_files_per_tri
             .parquet(path))
 
 
-def last_applied(spark: SparkSession, table: str) -> int:
-    return int(W.properties(spark, table).get(LAST_BATCH_PROP, "-1"))
+def _mark(spark: SparkSession, micro_id: int) -> str:
+    """Micro-batches are numbered within a query, which its checkpoint identifies."""
+    return f"{spark.sparkContext.getLocalProperty('sql.streaming.queryId') or ''}:{micro_id}"
+
+
+def already_applied(spark: SparkSession, table: str, micro_id: int) -> bool:
+    """Whether the stored table holds this micro-batch of this query. A new checkpoint numbers its
+    micro-batches from 0 again, and they are new."""
+    W.finish_swap(spark, table)
+    query, _, last = W.properties(spark, table).get(LAST_BATCH_PROP, ":-1").rpartition(":")
+    return query == _mark(spark, micro_id).rpartition(":")[0] and micro_id <= int(last)
 
 
 def _record_failures(spark: SparkSession, failures: DataFrame, failures_table: str | None):
+    """Add failed batches that are not listed yet, so that a replay doesn't list them again."""
     if failures_table is not None:
+        if spark.catalog.tableExists(failures_table):
+            failures = failures.join(spark.table(failures_table).select("batch_id"), "batch_id", "left_anti")
         failures.write.mode("append").format("parquet").saveAsTable(failures_table)
 
 
@@ -44,7 +56,7 @@ def live_batch_writer(table: str, spec: TableSpec, manifest: DataFrame, target:
     """The ``foreachBatch`` function that applies a micro-batch to a stored live table."""
     def apply(batch: DataFrame, micro_id: int) -> None:
         spark = batch.sparkSession
-        if micro_id <= last_applied(spark, table):
+        if already_applied(spark, table, micro_id):
             return
         batch = batch.persist()
         try:
@@ -53,7 +65,7 @@ def live_batch_writer(table: str, spec: TableSpec, manifest: DataFrame, target:
             _record_failures(spark, dec.failed_batches, failures_table)
             W.rewrite_table(spark, table,
                             lambda t: live.sync_batches(t, rows, spec, layout.data_names),
-                            extra_props={LAST_BATCH_PROP: str(micro_id)})
+                            extra_props={LAST_BATCH_PROP: _mark(spark, micro_id)})
         finally:
             batch.unpersist()
     return apply
@@ -64,7 +76,7 @@ def history_batch_writer(table: str, spec: TableSpec, manifest: DataFrame, targe
     """The ``foreachBatch`` function that applies a micro-batch to a stored history table."""
     def apply(batch: DataFrame, micro_id: int) -> None:
         spark = batch.sparkSession
-        if micro_id <= last_applied(spark, table):
+        if already_applied(spark, table, micro_id):
             return
         batch = batch.persist()
         try:
@@ -78,7 +90,7 @@ def history_batch_writer(table: str, spec: TableSpec, manifest: DataFrame, targe
                 return out
 
             _record_failures(spark, dec.failed_batches, failures_table)
-            W.rewrite_table(spark, table, transform, extra_props={LAST_BATCH_PROP: str(micro_id)})
+            W.rewrite_table(spark, table, transform, extra_props={LAST_BATCH_PROP: _mark(spark, micro_id)})
             rejected = [(o.batch_id, o.reason) for o in outcomes if not o.ok]
             if rejected and failures_table is not None:
                 _record_failures(spark, spark.createDataFrame(rejected, "batch_id bigint, first_bad string"),
@@ -107,7 +119,7 @@ def volume_batch_writer(table: str, manifest: DataFrame):
     """
     def apply(batch: DataFrame, micro_id: int) -> None:
         spark = batch.sparkSession
-        if micro_id <= last_applied(spark, table):
+        if already_applied(spark, table, micro_id):
             return
         rows = distinct_rows(with_manifest(batch.select(*PLACE), manifest))
         w = F.window(F.col("delivered_at"), "1 hour")
@@ -119,7 +131,7 @@ def volume_batch_writer(table: str, manifest: DataFrame):
             W.rewrite_table(spark, table,
                             lambda t: t.join(counts.select("batch_id").distinct(), "batch_id", "left_anti")
                             .unionByName(counts),
-                            extra_props={LAST_BATCH_PROP: str(micro_id)})
+                            extra_props={LAST_BATCH_PROP: _mark(spark, micro_id)})
         finally:
             counts.unpersist()
     return apply

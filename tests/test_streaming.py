@@ -46,7 +46,17 @@ def test_live_stream_restart_and_replay(spark):
     assert rows_of(spark.table(name)) == rows_of(want) == [(1, 11, 10), (2, 2, 20), (5, 5, 5)]
 
     # A micro-batch delivered again changes nothing.
-    last = S.last_applied(spark, name)
-    writer(changes.filter("batch_id = 4"), last)
+    query, _, last = W.properties(spark, name)[S.LAST_BATCH_PROP].rpartition(":")
+    spark.sparkContext.setLocalProperty("sql.streaming.queryId", query)
+    writer(changes.filter("batch_id = 2"), int(last))
+    spark.sparkContext.setLocalProperty("sql.streaming.queryId", None)
     spark.catalog.refreshTable(name)
-    assert rows_of(spark.table(name)) == rows_of(want)
+    assert query and rows_of(spark.table(name)) == rows_of(want)
+
+    # With a new checkpoint, micro-batches are numbered from 0 again; what they bring is applied.
+    other = scratch_dir(spark, "in")
+    more, _ = change_frame(spark, lay, [(1, 0, "replace", [{"id": "77", "a": "1", "b": "2"}])])
+    more.write.parquet(other)
+    S.start_sync(S.read_change_stream(spark, other, changes.schema), writer, scratch_dir(spark, "ckpt")).awaitTermination()
+    spark.catalog.refreshTable(name)
+    assert (77, 1, 2) in rows_of(spark.table(name))
