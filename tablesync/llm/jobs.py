@@ -27,8 +27,8 @@ def _held_out(folds: int, fold: int) -> Column:
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How likely each document is toxic, and whether it counts as toxic (from 0.3)."""
     docs, held = table(spark, folder, "documents"), _held_out(4, 2)
-    labels = table(spark, folder, "labels").where(~held).select("doc_id", "toxic")
-    model = toxicity.fit_toxicity(docs.where(~held).select("doc_id", "text").join(labels, "doc_id"))
+    labels, sizes = toxicity.choose_labels(table(spark, folder, "labels").where(~held))
+    model = toxicity.fit_toxicity(docs.select("doc_id", "text").join(F.broadcast(labels), "doc_id"), stands_for=sizes)
     return toxicity.score_toxicity(docs, model).select("doc_id", held.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
 
 

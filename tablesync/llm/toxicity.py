@@ -147,12 +147,22 @@ def _fit(rows, size: int, weight: dict[int, float], penalty: float, ridge: float
     return w, b
 
 
+def choose_labels(labels: DataFrame, id_col: str = "doc_id", label_col: str = "toxic", texts_per_label: int = 4000) -> tuple[DataFrame, dict[int, int]]:
+    """At most about `texts_per_label` rows (id, label) of each label, chosen by a hash of the id, and the
+    number of all rows of each. So few rows can be broadcast to the texts, which then need no shuffle."""
+    rows = labels.select(id_col, label_col).where(F.col(id_col).isNotNull() & F.col(label_col).isin(0, 1))
+    sizes = {r[label_col]: r["count"] for r in rows.groupBy(label_col).count().collect()}
+    rate = [min(1.0, texts_per_label / max(1, sizes.get(k, 0))) for k in (0, 1)]
+    return rows.where(F.pmod(F.xxhash64(id_col), F.lit(1 << 20)) < F.when(F.col(label_col) == 1, rate[1]).otherwise(rate[0]) * (1 << 20)), sizes
+
+
 def fit_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic", texts_per_label: int = 4000, most_features: int = 4096,
-                 penalty: float = 1.0, ridge: float = 1e-4, steps: int = 1500, groups=IDENTITY_TERMS) -> ToxicityModel:
+                 penalty: float = 1.0, ridge: float = 1e-4, steps: int = 1500, groups=IDENTITY_TERMS,
+                 stands_for: dict[int, int] | None = None) -> ToxicityModel:
     """Learn from texts labelled 1 (toxic) or 0.
 
     At most about `texts_per_label` whole texts of each label are read, chosen by a hash of the text;
-    their weights restore the labels' shares. Of their features, the `most_features` that tell the labels apart best are
+    their weights restore the labels' shares, or those of `stands_for`, if the rows were chosen from so many of each label. Of their features, the `most_features` that tell the labels apart best are
     kept. `penalty` weighs the squared score difference between swapped sentences. Rows without a text
     or label teach nothing. With no or only one label the score is one constant, 0.5 if there is none.
     """
@@ -162,6 +172,7 @@ def fit_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str = "
     if len(sizes) < 2:
         return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), float(12 * list(sizes)[0] - 6) if sizes else 0.0)
     rate = {k: min(1.0, texts_per_label / n) for k, n in sizes.items()}
+    whole = stands_for or sizes
     few = rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < F.when(F.col("label") == 1, rate[1]).otherwise(rate[0]) * (1 << 20))
     a, c = (rate[k] * sizes[k] for k in (1, 0))
     told = few.mapInArrow(_counting, "feature long, toxic long, clean long").groupBy("feature").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
@@ -170,9 +181,9 @@ def fit_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str = "
     best = told.where("toxic + clean >= 2").withColumn("gain", gain).where("gain > 9").orderBy(F.desc("gain"), "feature").limit(most_features).toPandas()
     features = np.sort(best["feature"].to_numpy(np.int64).view(np.uint64))
     if not len(features):
-        return ToxicityModel(features, np.zeros(0), float(np.log(sizes[1] / sizes[0])))
+        return ToxicityModel(features, np.zeros(0), float(np.log(whole[1] / whole[0])))
     weights, intercept = _fit(few.mapInArrow(_rows(features, groups), "label int, here array<long>, there array<long>").toPandas(), len(features),
-                              {k: 1 / rate[k] for k in (0, 1)}, penalty, ridge, steps)
+                              {k: whole[k] / (rate[k] * sizes[k]) for k in (0, 1)}, penalty, ridge, steps)
     return ToxicityModel(features, weights, float(intercept))
 
 
