@@ -53,39 +53,47 @@ def _unpack(first: int, gaps: bytes, n: int) -> np.ndarray:
 
 def _asking(width: int, buckets: int):
     """Rows for the counts by hash range, and one row of its own (bucket -1) for each chunk."""
+    low, last = np.uint64(64 - _BITS), np.uint64(_FREQUENT_DOC)
+
+    def keys_of(texts: pa.Array, sizes: np.ndarray, digests: np.ndarray) -> np.ndarray:
+        """The sorted shingles of all texts, each with its text's number in the last bits. Fills in the
+        sizes and digests of the sets."""
+        keys = []
+        for k, s in enumerate(shingle_sets(texts, width)):
+            sizes[k] = len(s)
+            digests[k] = mix(s + np.uint64(1)).sum(dtype=np.uint64), mix(s ^ np.uint64(0x5DEECE66D)).sum(dtype=np.uint64)
+            s >>= low
+            s <<= low
+            s |= np.uint64(k)
+            keys.append(s)
+        whole = np.concatenate([np.zeros(0, np.uint64), *keys])
+        whole.sort()
+        return whole
 
     def chunk_rows(chunk: int, batch: pa.RecordBatch) -> Iterator[dict]:
-        ids, texts = batch.column(0), batch.column(1)
-        sets = list(shingle_sets(texts, width))
-        sizes = np.array([len(s) for s in sets], np.int64)
-        whole = np.concatenate(sets) if sets else np.zeros(0, np.uint64)
-        ends = np.cumsum(sizes)
-        with np.errstate(over="ignore"):
-            sums = np.concatenate(([0], np.cumsum(mix(whole + np.uint64(1)), dtype=np.uint64))).astype(np.uint64)
-            twice = np.concatenate(([0], np.cumsum(mix(whole ^ np.uint64(0x5DEECE66D)), dtype=np.uint64))).astype(np.uint64)
-            digests = np.stack([sums[ends] - sums[ends - sizes], twice[ends] - twice[ends - sizes]], 1)
-        hashes = whole >> np.uint64(64 - _BITS)
-        docs = np.repeat(np.arange(len(sets), dtype=np.uint16), sizes)
-        order = np.argsort(hashes, kind="stable")
-        hashes, docs = hashes[order], docs[order]
+        sizes, digests = np.zeros(batch.num_rows, np.int32), np.zeros((batch.num_rows, 2), np.uint64)
+        keys = keys_of(batch.column(1), sizes, digests)
+        hashes = keys >> low
         starts = np.flatnonzero(np.concatenate(([True], hashes[1:] != hashes[:-1]))) if len(hashes) else np.zeros(0, np.int64)
         counts = np.diff(starts, append=len(hashes))
-        often = counts > max(20, _FREQUENT * len(sets))
-        many = np.repeat(often, counts)
-        yield {"bucket": -1, "chunk": chunk, "hashes": hashes[many], "docs": docs[many],
-               "ids": np.array([-1 if x is None else x for x in ids.to_pylist()], np.int64),
-               "sizes": sizes.astype(np.int32), "digests": digests}
-        hashes = np.concatenate((hashes[~many], hashes[starts[often]]))
-        docs = np.concatenate((docs[~many], np.full(int(often.sum()), _FREQUENT_DOC, np.uint16)))
-        counts = np.concatenate((np.ones(int((~many).sum()), np.uint32), counts[often].astype(np.uint32)))
-        order = np.argsort(hashes, kind="stable")
-        hashes, docs, counts = hashes[order], docs[order], counts[order]
-        edges = np.array([(k << _BITS) // buckets for k in range(buckets + 1)], np.uint64)
-        cuts = np.searchsorted(hashes, edges)
-        for k in np.flatnonzero(np.diff(cuts)):
-            part = slice(cuts[k], cuts[k + 1])
-            yield {"bucket": int(k), "chunk": chunk, "hashes": hashes[part], "docs": docs[part],
-                   "counts": counts[part][docs[part] == _FREQUENT_DOC]}
+        often = counts > max(20, _FREQUENT * batch.num_rows)
+        often_hashes, often_counts = hashes[starts[often]], counts[often].astype(np.uint32)
+        del hashes
+        many = np.zeros(len(keys), bool)
+        for a, n in zip(starts[often].tolist(), often_counts.tolist()):
+            many[a : a + n] = True
+        del starts, counts
+        yield {"bucket": -1, "chunk": chunk, "hashes": keys[many] >> low, "docs": (keys[many] & last).astype(np.uint16),
+               "ids": np.array([-1 if x is None else x for x in batch.column(0).to_pylist()], np.int64), "sizes": sizes, "digests": digests}
+        keys = np.concatenate((keys[~many], often_hashes << low | np.uint64(_FREQUENT_DOC)))
+        keys.sort()
+        edges = np.array([(k << _BITS) // buckets for k in range(1, buckets)], np.uint64)
+        cuts = [0, *np.searchsorted(keys, edges << low).tolist(), len(keys)]
+        often_cuts = [0, *np.searchsorted(often_hashes, edges).tolist(), len(often_hashes)]
+        for k in np.flatnonzero(np.diff(cuts)).tolist():
+            part = keys[cuts[k] : cuts[k + 1]]
+            yield {"bucket": k, "chunk": chunk, "hashes": part >> low, "docs": (part & last).astype(np.uint16),
+                   "counts": often_counts[often_cuts[k] : often_cuts[k + 1]]}
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part = TaskContext.get().partitionId() << 32

@@ -96,3 +96,11 @@ def test_shared_lines_go_and_copies_stay(spark):
     assert all(out[k]["text"] == f"own text number {k} with enough words to keep\n\nlast {k}" for k in range(24))
     assert all(out[k]["text"] == t for k, t, _ in few + copies + odd)
     assert boilerplate.remove_boilerplate(docs.limit(0)).count() == 0
+
+
+def test_equal_texts_have_one_digest_wherever_they_stand(spark):
+    words = " ".join(f"w{k}" for k in range(60))
+    rows = [(k, words if k % 3 == 0 else f"{words} and {k} more words of its own {k}") for k in range(90)]
+    found = jaccard_join.sketches(spark.createDataFrame(rows, "doc_id long, text string"), "doc_id", "text", 5, 75).collect()
+    assert len({bytes(r["digest"]) for r in found if r["id"] % 3 == 0}) == 1
+    assert len({bytes(r["digest"]) for r in found}) == 61
