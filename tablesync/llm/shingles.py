@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Texts are hashed in slices of about this many bytes, so that memory stays bounded.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 18
 
 _SEED = np.random.default_rng(7)
 _ODD = np.uint64(0x9E3779B97F4A7C15)
