@@ -2,6 +2,9 @@
 
 How many sites a line is on is estimated from HyperLogLog sketches, which merge as the line's rows do.
 Only for lines whose estimate is close to the limit are the sites counted exactly.
+
+Lines of copied documents are on many sites too. What tells a notice from them is that the text next to
+it changes from page to page, while a copied line keeps its neighbours.
 """
 
 from __future__ import annotations
@@ -9,11 +12,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablesync.llm.graph import components
 from tablesync.sinks.scratch import checkpoint_root
 
 #: Sketches of 2**_SKETCH_BITS registers are off by about 5 %; estimates within _MARGIN of the limit are checked.
 _SKETCH_BITS = 9
 _MARGIN = 0.25
+#: A line has a steady neighbour on a side if the same one is there in this share of its places. In a group
+#: of near copies many neighbours are edited, so it is well below a half.
+_STEADY = 0.25
 
 
 def _line(line: Column) -> Column:
@@ -35,21 +42,57 @@ def shared_lines(docs: DataFrame, site_col: str = "source", text_col: str = "tex
     return sure.union(exact)
 
 
+def _notices(places: DataFrame, longest: int) -> DataFrame:
+    """(line): the lines of `places` (line, before, after) that belong to notices.
+
+    Lines that are steady neighbours of each other form a block. A block is a notice if the text before or
+    after it changes, and if it has at most `longest` lines. A notice may be first on some pages and last on
+    others; a side on which nearly all places are the edge of the document tells nothing.
+    """
+    side = F.explode(F.array(F.struct(F.lit("before").alias("side"), F.col("before").alias("other")),
+                             F.struct(F.lit("after").alias("side"), F.col("after").alias("other"))))
+    beside = F.col("other").isNotNull()
+    most, repeated = F.col("most.count"), F.coalesce(F.col("most.count") > 1, F.lit(False))
+    usual = (places.select("line", side.alias("next")).select("line", "next.*").groupBy("line", "side", "other").count()
+             .groupBy("line", "side").agg(F.max(F.when(beside, F.struct("count", "other"))).alias("most"), F.sum("count").alias("places"),
+                                          F.coalesce(F.sum(F.when(beside, F.col("count"))), F.lit(0)).alias("beside"))
+             .select("line", "side", "most.other", (repeated & (most >= _STEADY * F.col("places"))).alias("steady"),
+                     ((F.col("beside") >= _STEADY * F.col("places")) & ~(repeated & (most >= _STEADY * F.col("beside")))).alias("open"))
+             .checkpoint())
+    down = usual.where("steady and side = 'after'").select(F.col("line").alias("a"), F.col("other").alias("b"))
+    up = usual.where("steady and side = 'before'").select(F.col("other").alias("a"), F.col("line").alias("b"))
+    blocks = components(down.join(up, ["a", "b"]))
+    member = usual.groupBy("line").agg(F.bool_or("open").alias("open")).join(blocks, F.col("line") == F.col("node"), "left").select(
+        "line", "open", F.coalesce("component", "line").alias("block")).checkpoint()
+    notices = member.groupBy("block").agg(F.bool_or("open").alias("open"), F.count("*").alias("lines")).where(F.col("open") & (F.col("lines") <= longest))
+    return member.join(notices, "block", "left_semi").select("line")
+
+
 def remove_boilerplate(docs: DataFrame, id_col: str = "doc_id", site_col: str = "source", text_col: str = "text",
-                       min_sites: int = 8, most: float = 0.5) -> DataFrame:
+                       min_sites: int = 8, most: float = 0.5, longest: int = 20) -> DataFrame:
     """`docs` with the lines removed that at least `min_sites` sites share; all rows and columns stay.
 
-    A document with more than the share `most` of its characters in such lines is itself a copy, not
-    a page with boilerplate; it stays as it is, for near-duplicate removal to judge. So do null
-    texts and rows without an id. Blank lines stay.
+    A document with more than the share `most` of its characters in such lines may itself be a copy, which
+    is for near-duplicate removal to judge. It loses only notices: blocks of up to `longest` shared lines that
+    stand next to changing text. A longer block may be an article that sites print under headings of their own.
+    Documents of which nothing would be left, null texts and rows without an id stay as they are. Blank lines stay.
     """
     checkpoint_root(docs.sparkSession)
     shared = shared_lines(docs, site_col, text_col, min_sites).checkpoint()
-    lines = docs.select(F.col(id_col).alias("_doc"), F.explode(F.split(F.col(text_col).cast("string"), "\n")).alias("_text")).select(
-        "_doc", _line(F.col("_text")).alias("line")).where("_doc is not null")
-    found = lines.join(shared, "line").groupBy("_doc").agg(F.collect_set("line").alias("_lines"))
     every = F.split(F.col(text_col).cast("string"), "\n")
-    rest = F.array_join(F.filter(every, lambda x: ~F.array_contains("_lines", _line(x))), "\n")
-    text = F.when(F.col("_lines").isNotNull() & (F.length("_rest") >= (1 - most) * F.length(text_col)), F.col("_rest")).otherwise(F.col(text_col))
-    return (docs.join(found, docs[id_col] == found["_doc"], "left").withColumn("_rest", F.when(F.col("_lines").isNotNull(), rest))
+    hashed = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("_doc"), F.transform(F.filter(every, lambda x: F.trim(x) != ""), _line).alias("line"))
+    edge = F.array(F.lit(None).cast("long"))
+    lines = hashed.select("_doc", F.explode(F.arrays_zip("line", F.concat(edge, "line").alias("before"), F.concat(
+        F.slice("line", 2, F.size("line")), edge).alias("after"))).alias("place")).select("_doc", "place.*").where("line is not null")
+    places = lines.join(shared, "line").checkpoint()
+    notices = _notices(places, longest).withColumn("notice", F.col("line"))
+    found = places.select("_doc", "line").join(notices, "line", "left").groupBy("_doc").agg(
+        F.collect_set("line").alias("_lines"), F.collect_set("notice").alias("_notices"))
+
+    def without(lines: str) -> Column:
+        return F.when(F.col("_lines").isNotNull(), F.array_join(F.filter(every, lambda x: ~F.array_contains(lines, _line(x))), "\n"))
+
+    text = (F.when(F.length("_rest") >= (1 - most) * F.length(text_col), F.col("_rest"))
+            .when(F.col("_own").rlike(r"\S"), F.col("_own")).otherwise(F.col(text_col)))
+    return (docs.join(found, docs[id_col] == found["_doc"], "left").withColumns({"_rest": without("_lines"), "_own": without("_notices")})
             .withColumn(text_col, text).select(*docs.columns))

@@ -98,6 +98,19 @@ def test_shared_lines_go_and_copies_stay(spark):
     assert boilerplate.remove_boilerplate(docs.limit(0)).count() == 0
 
 
+def test_notices_go_from_short_pages(spark):
+    notice = "This notice is far longer than what the page itself has to say, and it stands on every site."
+    menu = ["Start page of this site", "All articles by date", "Write to the editors"]
+    article = [f"line {k} of an article that all sites print" for k in range(6)]
+    pages = [(k, f"page {k}\n{notice}", f"page {k}") for k in range(12)]
+    pages += [(100 + k, "\n".join([*menu, "", f"news {k}"]), f"\nnews {k}") for k in range(12)]
+    copies = [[f"edited {k}" if at == k % 6 else line for at, line in enumerate(article)] for k in range(12)]
+    pages += [(200 + k, "\n".join(copy), "\n".join(copy)) for k, copy in enumerate(copies)]
+    pages += [(300 + k, "\n".join([*article, notice]), "\n".join(article)) for k in range(3)]
+    docs = spark.createDataFrame([(k, before, f"site{k % 100}") for k, before, _ in pages], "doc_id long, text string, source string")
+    assert {r["doc_id"]: r["text"] for r in boilerplate.remove_boilerplate(docs).collect()} == {k: after for k, _, after in pages}
+
+
 def test_equal_texts_have_one_digest_wherever_they_stand(spark):
     words = " ".join(f"w{k}" for k in range(60))
     rows = [(k, words if k % 3 == 0 else f"{words} and {k} more words of its own {k}") for k in range(90)]
