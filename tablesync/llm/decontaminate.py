@@ -12,9 +12,12 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Words that count (1) and that are ignored (0). In a long passage with every sixth word replaced,
-#: each mask still fits somewhere.
-MASKS = ("111101111", "110111011011", "11101100101011")
+#: Words that count (1) and that are ignored (0). Wherever a quarter of a passage's words are replaced, one
+#: of the masks still fits somewhere, from passages of 9 words on. This holds for 9, 12, 16 and 20 words, and a
+#: longer passage has a part of 12 to 23 words of which at most a quarter are replaced.
+MASKS = ("10111", "111001")
+#: Shorter items are compared as a whole only.
+SHORTEST = 9
 _SPAN = max(map(len, MASKS))
 #: Windows of the benchmark that are looked up in one pass over the documents; they are broadcast,
 #: at 40 bytes each. A larger benchmark takes several passes.
@@ -27,13 +30,13 @@ def _words(text: Column) -> Column:
     return F.transform(F.filter(found, lambda w: w != ""), lambda w: F.xxhash64(w))
 
 
-def _windows(df: DataFrame) -> DataFrame:
-    """A row for each window of `words` under each mask, with the window's place `at`. A text that is
-    shorter than all masks is one window."""
+def _windows(df: DataFrame, least: int = 1) -> DataFrame:
+    """A row for each window of `words` under each mask, with the window's place `at`, for texts of at least
+    `least` words. A text of fewer than SHORTEST words is also one window as a whole."""
     at = df.withColumn("at", F.explode(F.sequence(F.lit(0), F.greatest(F.size("words") - 1, F.lit(0)))))
-    seeds = [F.when(F.col("at") + len(mask) <= F.size("words"), F.xxhash64(F.lit(number), *[
+    seeds = [F.when((F.size("words") >= least) & (F.col("at") + len(mask) <= F.size("words")), F.xxhash64(F.lit(number), *[
         F.get("words", F.col("at") + k) for k, counts in enumerate(mask) if counts == "1"])) for number, mask in enumerate(MASKS)]
-    whole = F.when((F.col("at") == 0) & F.size("words").between(1, min(map(len, MASKS)) - 1), F.xxhash64("words"))
+    whole = F.when((F.col("at") == 0) & F.size("words").between(1, SHORTEST - 1), F.xxhash64("words"))
     return at.withColumn("seed", F.explode(F.array(*seeds, whole))).where("seed is not null")
 
 
@@ -43,7 +46,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
 
     `matched` counts the words that agree, `share` is their part of the words compared. A document holds an item if at least `share` of the item's words stand at their places in it. Of an
     item of more than `window` words, a part of that length around a shared window is enough. Words are
-    runs of letters and digits without regard to case. An item shorter than the shortest mask is
+    runs of letters and digits without regard to case. An item of fewer than SHORTEST words is
     held only by a document of the same words. Null and empty texts hold nothing and are held by
     nothing; rows without an id are left out. Repeated rows give one row; other columns are not looked at.
     """
@@ -52,11 +55,12 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
         "item is not null and size(words) > 0").distinct()
     total = items.agg(F.sum(F.size("words") * len(MASKS))).first()[0] or 0
     passes = -(-total // SEEDS_PER_PASS)
-    start = F.greatest(F.lit(0), F.col("place") - (window - _SPAN) // 2)
+    # An item of up to `window` words is compared from its start, and a longer one never past its end.
+    start = F.greatest(F.lit(0), F.least(F.col("place") - (window - _SPAN) // 2, F.size("words") - window))
     found = []
     for number in range(passes):
         # The item's part that is compared travels with each of its windows.
-        now = _windows(items.where(F.pmod(F.xxhash64("item"), F.lit(passes)) == number)).withColumnRenamed("at", "place").withColumn("first", start)
+        now = _windows(items.where(F.pmod(F.xxhash64("item"), F.lit(passes)) == number), SHORTEST).withColumnRenamed("at", "place").withColumn("first", start)
         seeds = now.select("seed", "item", F.slice("words", F.col("first") + 1, F.lit(window)).alias("part"), (F.col("place") - F.col("first")).alias("inner"))
         hits = _windows(texts).join(F.broadcast(seeds), "seed")
         there = F.col("at") - F.col("inner")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import random
 import re
 
@@ -84,6 +85,27 @@ def test_benchmark_passages_survive_replaced_words(spark):
     assert sorted(r["doc_id"] or 0 for r in decontaminate.drop_contaminated(table, items).collect()) == [0, 3, 4, 7, 8, 9]
 
 
+def test_short_items_with_a_quarter_of_the_words_replaced(spark):
+    items, docs = {}, []
+    for n in (9, 12, 15, 16, 20, 45):
+        items[n] = text(100 + n, n)
+        for k in range(60):
+            words = list(items[n])
+            for at in random.Random(k).sample(range(n), n // 4):
+                words[at] = "replaced"
+            docs.append((1000 * n + k, " ".join(text(k, 5) + words + text(k + 1, 5))))
+    part = [(1, " ".join(items[45][-30:])), (2, " ".join(items[45][:30]))]
+    found = decontaminate.find_passages(spark.createDataFrame(docs + part, "doc_id long, text string"), spark.createDataFrame(
+        [(n, " ".join(words)) for n, words in items.items()], "item_id long, text string"))
+    assert {(r["doc_id"], r["item_id"]) for r in found.collect()} == {(k, k // 1000) for k, _ in docs}
+
+
+@pytest.mark.parametrize("n", [9, 12, 16, 20])
+def test_a_mask_fits_wherever_words_are_replaced(n):
+    places = [{at + k for k, counts in enumerate(mask) if counts == "1"} for mask in decontaminate.MASKS for at in range(n - len(mask) + 1)]
+    assert all(any(place.isdisjoint(gone) for place in places) for gone in itertools.combinations(range(n), n // 4))
+
+
 def test_shared_lines_go_and_copies_stay(spark):
     notice = "All rights reserved here."
     own = [(k, f"own text number {k} with enough words to keep\n {notice} \n\nlast {k}", f"site{k % 12}") for k in range(24)]
