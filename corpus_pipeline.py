@@ -19,10 +19,10 @@ LEAST_LANGUAGE_SCORE = 0.2
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep documents in one of the corpus's languages, under the language found."""
-    found = language.identify_languages(docs, language.fit_languages(docs)).where(
-        (F.col("lang_pred") != language.UNDETERMINED) & (F.col("score") >= LEAST_LANGUAGE_SCORE))
-    return docs.join(found.select("doc_id").distinct(), "doc_id", "left_semi").select(*docs.columns)
+    """Keep documents in one of the corpus's languages. Each row is judged by its own text, also without an id."""
+    rows = docs.select(F.struct(*docs.columns).alias("row"))
+    found = language.identify_languages(rows, language.fit_languages(docs), "row", "row.text")
+    return found.where((F.col("lang_pred") != language.UNDETERMINED) & (F.col("score") >= LEAST_LANGUAGE_SCORE)).select("row.*")
 
 
 def without_boilerplate(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
