@@ -18,3 +18,12 @@ def test_language_stage_judges_rows_without_an_id(spark):
     kept = corpus_pipeline.known_language(spark, docs, "")
     assert kept.columns == docs.columns
     assert sorted(map(str, kept.collect())) == sorted(map(str, docs.limit(101).collect()))
+
+
+def test_language_stage_names_the_language_found(spark):
+    draw = random.Random(2)
+    rows = [(k, " ".join(draw.choices(WORDS[lang], k=40)), lang) for k, lang in enumerate(["en", "de"] * 50)]
+    rows += [(100, rows[0][1], None), (101, rows[1][1], "en")]
+    kept = corpus_pipeline.known_language(spark, spark.createDataFrame(rows, "doc_id long, text string, lang string"), "")
+    found = {r["doc_id"]: r["lang"] for r in kept.collect()}
+    assert (found[100], found[101]) == ("en", "de")
