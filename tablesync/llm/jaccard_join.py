@@ -294,6 +294,9 @@ def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
 
 def drop_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
     """The rows of `docs` but for near duplicates: of each component the document with the least id stays.
-    Rows with a null id stay."""
+    Of repeated rows with the same id and text one stays. Rows with a null id stay."""
     gone = similar_texts(docs, id_col, text_col, **options).where(F.col(id_col) != F.col("component_id")).select(id_col)
-    return docs.join(gone, id_col, "left_anti")
+    kept = docs.join(gone, id_col, "left_anti")
+    # Only rows whose id is repeated are compared by their text.
+    repeated = docs.where(F.col(id_col).isNotNull()).groupBy(id_col).count().where("count > 1").select(id_col).checkpoint()
+    return kept.join(repeated, id_col, "left_anti").unionByName(kept.join(repeated, id_col, "left_semi").dropDuplicates([id_col, text_col]))

@@ -58,10 +58,10 @@ def test_components_equal_brute_force(spark, block):
 
 
 def test_no_texts_and_rows_without_an_id(spark):
-    docs = spark.createDataFrame([(None, "a b c d e f"), (1, "a b c d e f"), (1, "a b c d e f"), (2, "a b c d e f")], "doc_id long, text string")
+    docs = spark.createDataFrame([(None, "a b c d e f"), (1, "a b c d e f"), (1, "a b c d e f"), (2, "a b c d e f"), (None, "a b c d e f")], "doc_id long, text string")
     assert jaccard_join.similar_texts(docs.limit(0)).count() == 0
     kept = jaccard_join.drop_similar(docs)
-    assert sorted((r["doc_id"] or 0) for r in kept.collect()) == [0, 1, 1]
+    assert sorted((r["doc_id"] or 0) for r in kept.collect()) == [0, 0, 1]
 
 
 def test_components_of_a_long_chain(spark):
