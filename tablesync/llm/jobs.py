@@ -1,6 +1,6 @@
 """Ready jobs over a folder of corpus tables: `documents`, `labels`, `pages`, `embeddings` and `benchmark`.
 
-Each takes (spark, folder) and returns a DataFrame. Jobs that learn from labels leave out the documents
+Each takes (spark, folder), or the rows to work on, and returns a DataFrame. Jobs that learn from labels leave out the documents
 whose `held_out` is true, so that their results can be measured on those.
 """
 
@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablesync.llm import boilerplate, decontaminate, jaccard_join, language, packing, quality, token_totals, toxicity, vector_search, warc
+from tablesync.llm import (boilerplate, chat, decontaminate, jaccard_join, language, merkle, packing, phrases, quality, token_totals, toxicity,
+                           vector_search, warc)
 from tablesync.llm.tokens import tokenizer_file
 from tablesync.sinks.scratch import checkpoint_root, scratch_dir
 
@@ -83,10 +84,44 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     return language.identify_languages(docs, model).select("doc_id", held.alias("held_out"), "lang_pred", "score")
 
 
-def token_totals_by_source(spark: SparkSession, folder: str) -> DataFrame:
-    """Documents and tokens by source and language, from totals that start with all documents as one batch of inserts."""
-    docs = table(spark, folder, "documents").select("source", "lang", "text")
-    counted = token_totals.count_tokens(docs, tokenizer_file(f"{TOKENIZER}.json"))
-    totals = scratch_dir(spark, "token-totals")
-    token_totals.commit_batch(counted.withColumns({"op": F.lit("insert"), "tokenizer_version": F.lit(TOKENIZER)}), totals, "documents")
-    return token_totals.read_totals(spark, totals)
+def token_totals_by_source(spark: SparkSession, batches: dict[str, DataFrame], folder: str | None = None) -> DataFrame:
+    """Documents and tokens by source and language after the batches of changes, in their order.
+
+    Each batch has `source`, `lang`, `op` and `text`, and for revisions `old_text`. A batch whose id the totals in `folder` already
+    hold changes nothing; without a folder the totals start empty.
+    """
+    definition = tokenizer_file(f"{TOKENIZER}.json")
+    folder = folder or scratch_dir(spark, "token-totals")
+    for batch_id, changes in batches.items():
+        counted = token_totals.count_tokens(changes, definition)
+        if "old_text" in changes.columns:
+            counted = token_totals.count_tokens(counted.withColumnRenamed("tokens", "new_tokens"), definition, "old_text").withColumnsRenamed(
+                {"tokens": "old_tokens", "new_tokens": "tokens"})
+        token_totals.commit_batch(counted.withColumn("tokenizer_version", F.lit(TOKENIZER)), folder, batch_id)
+    return token_totals.read_totals(spark, folder)
+
+
+def document_manifest(docs: DataFrame, found: dict[str, Column]) -> DataFrame:
+    """The documents' digests in a Merkle manifest, and whether a copy of them still belongs to it.
+
+    The copy has the same values but for the columns in `found`, which gives theirs.
+    """
+    fields = ("doc_id", "source", "lang", "n_chars", "text")
+    digests = docs.select("doc_id", "lang", merkle.row_digest(*map(F.col, fields)).alias("own"), merkle.row_digest(*[found.get(c, F.col(c)) for c in fields]).alias("copy"))
+    proved = merkle.prove(digests, F.col("own")).withColumn("folded_root", merkle.fold(F.col("copy"), F.col("proof")))
+    return proved.select("doc_id", "leaf", "subroot", "root", merkle.proof_digest(F.col("proof")).alias("proof_sha256"), "folded_root",
+                         (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def formatted_conversations(turns: DataFrame) -> DataFrame:
+    """Format conversations as training windows, and tell of each what the windows say when read back."""
+    read = chat.read_windows(chat.format_windows(turns))
+    said = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
+    learned = F.array_join("learned", "")
+    return read.select("conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(said.cast("binary"), 256).alias("turns_sha256"),
+                       F.length(learned).cast("long").alias("loss_chars"), F.sha2(learned.cast("binary"), 256).alias("loss_sha256"), "formatted_chars")
+
+
+def common_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words belong together."""
+    return phrases.collocations(table(spark, folder, "documents"))
