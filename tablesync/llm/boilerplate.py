@@ -21,12 +21,19 @@ _MARGIN = 0.25
 #: A line has a steady neighbour on a side if the same one is there in this share of its places. In a group
 #: of near copies many neighbours are edited, so it is well below a half.
 _STEADY = 0.25
+_SPREAD = 32
 
 
 def _line(line: Column) -> Column:
     return F.xxhash64(F.trim(line))
 
 
+def _of_lines(places: DataFrame, lines: DataFrame, how: str = "inner") -> DataFrame:
+    """Join `places` to a short list of lines. A line that is nearly everywhere is dealt to _SPREAD tasks."""
+    spread = places.withColumn("part", F.pmod(F.xxhash64(*places.columns), F.lit(_SPREAD)))
+    return spread.join(lines.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(_SPREAD - 1).cast("long")))), ["line", "part"], how).drop("part")
+
+
 def shared_lines(docs: DataFrame, site_col: str = "source", text_col: str = "text", min_sites: int = 8) -> DataFrame:
     """(line): the hashes of the lines that are on at least `min_sites` sites.
 
@@ -38,7 +45,7 @@ def shared_lines(docs: DataFrame, site_col: str = "source", text_col: str = "tex
         F.col("sites") >= min_sites * (1 - _MARGIN)).checkpoint()
     sure = sketched.where(F.col("sites") > min_sites * (1 + _MARGIN)).select("line")
     close = sketched.where(F.col("sites") <= min_sites * (1 + _MARGIN)).select("line")
-    exact = lines.join(close, "line", "left_semi").distinct().groupBy("line").count().where(F.col("count") >= min_sites).select("line")
+    exact = _of_lines(lines, close, "left_semi").distinct().groupBy("line").count().where(F.col("count") >= min_sites).select("line")
     return sure.union(exact)
 
 
@@ -80,19 +87,22 @@ def remove_boilerplate(docs: DataFrame, id_col: str = "doc_id", site_col: str =
     checkpoint_root(docs.sparkSession)
     shared = shared_lines(docs, site_col, text_col, min_sites).checkpoint()
     every = F.split(F.col(text_col).cast("string"), "\n")
-    hashed = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("_doc"), F.transform(F.filter(every, lambda x: F.trim(x) != ""), _line).alias("line"))
+    hashed = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("doc"), F.transform(F.filter(every, lambda x: F.trim(x) != ""), _line).alias("line"))
     edge = F.array(F.lit(None).cast("long"))
-    lines = hashed.select("_doc", F.explode(F.arrays_zip("line", F.concat(edge, "line").alias("before"), F.concat(
-        F.slice("line", 2, F.size("line")), edge).alias("after"))).alias("place")).select("_doc", "place.*").where("line is not null")
-    places = lines.join(shared, "line").checkpoint()
+    lines = hashed.select("doc", F.explode(F.arrays_zip("line", F.concat(edge, "line").alias("before"), F.concat(
+        F.slice("line", 2, F.size("line")), edge).alias("after"))).alias("place")).select("doc", "place.*").where("line is not null")
+    places = _of_lines(lines, shared).checkpoint()
     notices = _notices(places, longest).withColumn("notice", F.col("line"))
-    found = places.select("_doc", "line").join(notices, "line", "left").groupBy("_doc").agg(
-        F.collect_set("line").alias("_lines"), F.collect_set("notice").alias("_notices"))
+    found = _of_lines(places.select("doc", "line"), notices, "left").groupBy("doc").agg(
+        F.collect_set("line").alias("lines"), F.collect_set("notice").alias("notices"))
+
+    rows = docs.select(F.col(id_col).alias("doc"), F.struct(*docs.columns).alias("row"), F.col(text_col).cast("string").alias("text")).join(found, "doc", "left")
 
     def without(lines: str) -> Column:
-        return F.when(F.col("_lines").isNotNull(), F.array_join(F.filter(every, lambda x: ~F.array_contains(lines, _line(x))), "\n"))
+        kept = F.filter(F.split("text", "\n"), lambda x: ~F.array_contains(lines, _line(x)))
+        return F.when(F.col("lines").isNotNull(), F.array_join(kept, "\n"))
 
-    text = (F.when(F.length("_rest") >= (1 - most) * F.length(text_col), F.col("_rest"))
-            .when(F.col("_own").rlike(r"\S"), F.col("_own")).otherwise(F.col(text_col)))
-    return (docs.join(found, docs[id_col] == found["_doc"], "left").withColumns({"_rest": without("_lines"), "_own": without("_notices")})
-            .withColumn(text_col, text).select(*docs.columns))
+    rows = rows.select("row", "text", without("lines").alias("rest"), without("notices").alias("own"))
+    text = (F.when(F.length("rest") >= (1 - most) * F.length("text"), F.col("rest"))
+            .when(F.col("own").rlike(r"\S"), F.col("own")).otherwise(F.col("text")))
+    return rows.select(*[text.alias(c) if c == text_col else F.col("row")[c].alias(c) for c in docs.columns])

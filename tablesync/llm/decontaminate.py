@@ -16,11 +16,11 @@ from pyspark.sql import functions as F
 #: of the masks still fits somewhere, from passages of 9 words on. This holds for 9, 12, 16 and 20 words, and a
 #: longer passage has a part of 12 to 23 words of which at most a quarter are replaced.
 MASKS = ("10111", "111001")
-#: Shorter items are compared as a whole only.
+#: Of a shorter item, every word must be there.
 SHORTEST = 9
 _SPAN = max(map(len, MASKS))
-#: Windows of the benchmark that are looked up in one pass over the documents; they are broadcast,
-#: at 40 bytes each. A larger benchmark takes several passes.
+#: Windows of the benchmark that are looked up in one pass over the documents. They are broadcast at some 40 bytes each,
+#: and the items' words beside them at 8 bytes. A larger benchmark takes several passes.
 SEEDS_PER_PASS = 1_000_000
 
 
@@ -30,13 +30,13 @@ def _words(text: Column) -> Column:
     return F.transform(F.filter(found, lambda w: w != ""), lambda w: F.xxhash64(w))
 
 
-def _windows(df: DataFrame, least: int = 1) -> DataFrame:
-    """A row for each window of `words` under each mask, with the window's place `at`, for texts of at least
-    `least` words. A text of fewer than SHORTEST words is also one window as a whole."""
+def _windows(df: DataFrame) -> DataFrame:
+    """A row for each window of `words` under each mask, with the window's place `at`. A text of fewer words than
+    the shortest mask is one window as a whole."""
     at = df.withColumn("at", F.explode(F.sequence(F.lit(0), F.greatest(F.size("words") - 1, F.lit(0)))))
-    seeds = [F.when((F.size("words") >= least) & (F.col("at") + len(mask) <= F.size("words")), F.xxhash64(F.lit(number), *[
+    seeds = [F.when(F.col("at") + len(mask) <= F.size("words"), F.xxhash64(F.lit(number), *[
         F.get("words", F.col("at") + k) for k, counts in enumerate(mask) if counts == "1"])) for number, mask in enumerate(MASKS)]
-    whole = F.when((F.col("at") == 0) & F.size("words").between(1, SHORTEST - 1), F.xxhash64("words"))
+    whole = F.when((F.col("at") == 0) & F.size("words").between(1, min(map(len, MASKS)) - 1), F.xxhash64("words"))
     return at.withColumn("seed", F.explode(F.array(*seeds, whole))).where("seed is not null")
 
 
@@ -44,10 +44,10 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
                   item_text_col: str = "text", window: int = 60, share: float = 0.75) -> DataFrame:
     """(`id_col`, `item_col`, matched, share): the documents that hold a benchmark item, and which.
 
-    `matched` counts the words that agree, `share` is their part of the words compared. A document holds an item if at least `share` of the item's words stand at their places in it. Of an
-    item of more than `window` words, a part of that length around a shared window is enough. Words are
-    runs of letters and digits without regard to case. An item of fewer than SHORTEST words is
-    held only by a document of the same words. Null and empty texts hold nothing and are held by
+    `matched` counts the words that agree, `share` is their part of the words compared. A document holds an item if at
+    least `share` of the item's words stand at their places in it. Of an item of more than `window` words, a part of that length
+    around a shared window is enough; of one of fewer than SHORTEST words, all must agree. Words are runs of letters and digits
+    without regard to case. An item of fewer than five words, which any text may contain, is held only by a document of the same words. Null and empty texts hold nothing and are held by
     nothing; rows without an id are left out. Repeated rows give one row; other columns are not looked at.
     """
     texts = docs.select(F.col(id_col).alias("doc"), _words(F.col(text_col)).alias("words")).where("doc is not null")
@@ -56,25 +56,30 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     total = items.agg(F.sum(F.size("words") * len(MASKS))).first()[0] or 0
     passes = -(-total // SEEDS_PER_PASS)
     # An item of up to `window` words is compared from its start, and a longer one never past its end.
-    start = F.greatest(F.lit(0), F.least(F.col("place") - (window - _SPAN) // 2, F.size("words") - window))
+    start = F.greatest(F.lit(0), F.least(F.col("at") - (window - _SPAN) // 2, F.size("words") - window))
     found = []
     for number in range(passes):
-        # The item's part that is compared travels with each of its windows.
-        now = _windows(items.where(F.pmod(F.xxhash64("item"), F.lit(passes)) == number), SHORTEST).withColumnRenamed("at", "place").withColumn("first", start)
-        seeds = now.select("seed", "item", F.slice("words", F.col("first") + 1, F.lit(window)).alias("part"), (F.col("place") - F.col("first")).alias("inner"))
-        hits = _windows(texts).join(F.broadcast(seeds), "seed")
+        now = items.where(F.pmod(F.xxhash64("item"), F.lit(passes)) == number).withColumn("text", F.xxhash64("item", "words"))
+        seeds = _windows(now).select("seed", "text", F.col("at").alias("place"), start.alias("first"))
+        parts = now.select("text", "item", F.col("words").alias("whole"))
+        hits = _windows(texts).join(F.broadcast(seeds), "seed").join(F.broadcast(parts), "text")
+        hits = hits.withColumns({"part": F.slice("whole", F.col("first") + 1, F.lit(window)), "inner": F.col("place") - F.col("first")})
         there = F.col("at") - F.col("inner")
         aligned = F.slice("words", F.greatest(there, F.lit(0)) + 1, F.size("part") + F.least(there, F.lit(0)))
         part = F.slice("part", F.greatest(-there, F.lit(0)) + 1, F.size("part"))
         same = F.size(F.filter(F.zip_with(aligned, part, lambda a, b: a == b), lambda x: x))
-        found.append(hits.select("doc", "item", same.alias("matched"), (same / F.size("part")).alias("share")))
+        found.append(hits.select("doc", "item", same.alias("matched"), (same / F.size("part")).alias("share"), F.size("part").alias("words")))
     if not found:
-        found.append(texts.join(items, F.lit(False)).select("doc", "item", F.lit(0).alias("matched"), F.lit(0.0).alias("share")))
+        found.append(texts.join(items, F.lit(False)).select("doc", "item", F.lit(0).alias("matched"), F.lit(0.0).alias("share"), F.lit(0).alias("words")))
     # The condition stands behind the sums: within the join it would keep Spark from compiling the scan of all windows.
-    best = reduce(DataFrame.union, found).groupBy("doc", "item").agg(F.max("matched").alias("matched"), F.max("share").alias("share"))
-    return best.where(F.col("share") >= share).select(F.col("doc").alias(id_col), F.col("item").alias(item_col), "matched", "share")
+    best = reduce(DataFrame.union, found).groupBy("doc", "item").agg(F.max("matched").alias("matched"), F.max("share").alias("share"), F.max("words").alias("words"))
+    return best.where(F.col("share") >= F.when(F.col("words") < SHORTEST, 1.0).otherwise(share)).select(F.col("doc").alias(id_col), F.col("item").alias(item_col), "matched", "share")
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
-    """The rows of `docs` that hold no benchmark item. Rows with a null id stay."""
-    return docs.join(find_passages(docs, benchmark, id_col, **options).select(id_col).distinct(), id_col, "left_anti")
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", **options) -> DataFrame:
+    """The rows of `docs` that hold no benchmark item, each judged by its own text, whatever its id.
+
+    Rows are told apart by where they are read, so `docs` must be a stored table."""
+    rows = docs.select(F.monotonically_increasing_id().alias("at"), F.struct(*docs.columns).alias("row"))
+    texts = docs.select(F.monotonically_increasing_id().alias("at"), F.col(text_col).alias("text"))
+    return rows.join(find_passages(texts, benchmark, "at", **options).select("at").distinct(), "at", "left_anti").select("row.*")

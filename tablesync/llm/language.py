@@ -13,7 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablesync.llm.shingles import mix, slices, text_bytes
@@ -50,9 +50,10 @@ def _grams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For slices of the texts: the four-byte n-grams of the lower-cased letters, and the number of
     each one's text within all texts. White space and other signs are blanks; texts begin and end with one."""
     none, blanks = (pa.scalar(x, pa.large_string()) for x in ("", "  "))
-    padded = pc.utf8_lower(pc.binary_join_element_wise(none, pc.fill_null(texts.cast(pa.large_string()), ""), none, blanks))
-    for first, last in slices(padded):
-        raw, starts = text_bytes(padded.slice(first, last - first))
+    texts = texts.cast(pa.large_string())
+    for first, last in slices(texts):
+        part = pc.fill_null(texts.slice(first, last - first), "")
+        raw, starts = text_bytes(pc.utf8_lower(pc.binary_join_element_wise(none, part, none, blanks)))
         raw = _CLEAN[raw].astype(np.uint32)
         grams = raw[:-3] | raw[1:-2] << 8 | raw[2:-1] << 16 | raw[3:] << 24
         owner = np.repeat(np.arange(first, last), np.diff(starts))[: len(grams)]
@@ -93,7 +94,8 @@ def fit_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "
         chance = F.create_map(*[F.lit(v) for x in languages for v in (x, min(1.0, texts_per_language / sizes[x]))])
         few = rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < chance[F.col("lang")] * (1 << 20))
         grams = few.mapInArrow(_counting, "lang string, gram long, texts long").groupBy("lang", "gram").agg(F.sum("texts").alias("texts"))
-        found = grams.where(F.col("texts") >= 2).toPandas()
+        # Of a language with one text, that text's n-grams are all there is.
+        found = grams.where((F.col("texts") >= 2) | F.col("lang").isin([x for x in languages if sizes[x] == 1])).toPandas()
         code = found["lang"].map({x: k for k, x in enumerate(languages)}).to_numpy(np.int64)
         read = np.array([min(texts_per_language, sizes[x]) for x in languages])
         often = found["texts"].to_numpy() / read[code]
@@ -106,29 +108,36 @@ def fit_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "
     return LanguageFilter(languages, slots)
 
 
-def _naming(model):
-    def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: LanguageFilter = model.value
-        wrong = known.false_positives()
-        for batch in batches:
-            texts = batch.column(1)
-            held = np.zeros((len(known.languages), len(texts)))
-            total = np.zeros(len(texts))
-            for grams, text in _grams(texts):
-                bits = known.containing(grams)
-                total += np.bincount(text, minlength=len(texts))
-                for k in range(len(held)):
-                    held[k] += np.bincount(text[bits >> np.uint64(k) & np.uint64(1) > 0], minlength=len(texts))
-            letters = pc.fill_null(pc.match_substring_regex(texts, r"\p{L}"), False).to_numpy(zero_copy_only=False)
-            if len(held):
-                held = np.maximum(0, held - total * wrong[:, None]) / (1 - np.minimum(wrong, 0.999))[:, None]
-                best, score = held.argmax(0), held.max(0) / np.maximum(1, total)
-                names = pa.array(known.languages).take(pa.array(best))
-                score = np.where(letters, np.minimum(1, score), 0.0)
-            else:
-                names, score, letters = pa.nulls(len(texts), pa.string()), np.zeros(len(texts)), np.zeros(len(texts), bool)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pc.if_else(pa.array(letters), names, UNDETERMINED), pa.array(score)], ["id", "lang_pred", "score"])
-    return name
+def _name(known: LanguageFilter, texts: pa.Array) -> tuple[pa.Array, pa.Array]:
+    """The language and score of each text."""
+    wrong = known.false_positives()
+    held = np.zeros((len(known.languages), len(texts)))
+    total = np.zeros(len(texts))
+    for grams, text in _grams(texts):
+        bits = known.containing(grams)
+        total += np.bincount(text, minlength=len(texts))
+        for k in range(len(held)):
+            held[k] += np.bincount(text[bits >> np.uint64(k) & np.uint64(1) > 0], minlength=len(texts))
+    letters = pc.fill_null(pc.match_substring_regex(texts, r"\p{L}"), False).to_numpy(zero_copy_only=False)
+    if len(held):
+        held = np.maximum(0, held - total * wrong[:, None]) / (1 - np.minimum(wrong, 0.999))[:, None]
+        best, score = held.argmax(0), held.max(0) / np.maximum(1, total)
+        names = pa.array(known.languages).take(pa.array(best))
+        score = np.where(letters, np.minimum(1, score), 0.0)
+    else:
+        names, score, letters = pa.nulls(len(texts), pa.string()), np.zeros(len(texts)), np.zeros(len(texts), bool)
+    return pc.if_else(pa.array(letters), names, UNDETERMINED), pa.array(score)
+
+
+def language_of(spark: SparkSession, text: Column, model: LanguageFilter) -> Column:
+    """The (lang_pred, score) of a text as a column, see `identify_languages`. Only the text leaves the JVM."""
+    shared = spark.sparkContext.broadcast(model)
+
+    def name(texts: pa.Array) -> pa.Array:
+        return pa.StructArray.from_arrays(list(_name(shared.value, texts)), ["lang_pred", "score"])
+
+    name.__annotations__ = {"texts": pa.Array, "return": pa.Array}
+    return F.arrow_udf(name, "lang_pred string, score double").asNondeterministic()(text.cast("string"))
 
 
 def identify_languages(docs: DataFrame, model: LanguageFilter, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -139,6 +148,11 @@ def identify_languages(docs: DataFrame, model: LanguageFilter, id_col: str = "do
     language has gives the language of most texts and 0. Other columns are not looked at.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def naming(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([batch.column(0), *_name(shared.value, batch.column(1))], ["id", "lang_pred", "score"])
+
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
-    return rows.mapInArrow(_naming(shared), f"id {kind}, lang_pred string, score double").withColumnRenamed("id", id_col)
+    return rows.mapInArrow(naming, f"id {kind}, lang_pred string, score double").withColumnRenamed("id", id_col)

@@ -16,7 +16,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablesync.llm.tokens import tokenizer
+from tablesync.llm.tokens import WordTokenizer, text_parts
 
 #: Tokens that a task packs at a time.
 WINDOW_TOKENS = 8 << 20
@@ -72,7 +72,7 @@ def assign(lengths: np.ndarray, capacity: int, linear: float = 1.0, quadratic: f
 
 def _packing(definition, capacity: int, end_id: int, linear: float, quadratic: float, window: int, id_type: pa.DataType):
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = tokenizer(definition.value)
+        encoder = WordTokenizer(definition.value)
         number = TaskContext.get().partitionId() << 32
         ids, tokens, lengths, held = [], [], [], 0
 
@@ -93,8 +93,7 @@ def _packing(definition, capacity: int, end_id: int, linear: float, quadratic: f
             number += sequences
 
         for batch in batches:
-            for at in range(0, batch.num_rows, 1000):
-                part = batch.slice(at, 1000)
+            for part in text_parts(batch, 1):
                 flat, size = encoder.encode(part.column(1))
                 ids.append(part.column(0).cast(id_type))
                 tokens.append(np.insert(flat, np.cumsum(size), end_id).astype("<u4"))

@@ -19,9 +19,9 @@ from tablesync.llm.shingles import slices, text_bytes
 from tablesync.sinks.scratch import stored
 
 #: Suffixes that a group holds, about. A prefix with more than an eighth of it is extended.
-GROUP_SUFFIXES = 2_000_000
+GROUP_SUFFIXES = 1_000_000
 #: Bytes of text, and words of a text, that a task counts at a time.
-_TEXT_BYTES, _WORDS = 8 << 20, 2_000_000
+_TEXT_BYTES, _WORDS = 4 << 20, 500_000
 # How bytes are read: A-Z in lower case, a tab as a blank, and all that ends a piece as a line break.
 _READ = np.arange(256, dtype=np.uint8)
 _READ[65:91] += 32

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablesync.llm.tokens import tokenizer
+from tablesync.llm.tokens import WordTokenizer, text_parts
 
 KEYS = ("source", "lang", "tokenizer_version")
 _COMMITS = "batch_id string, attempt string"
@@ -26,10 +26,9 @@ def count_tokens(docs: DataFrame, definition: str, text_col: str = "text") -> Da
     others = [c for c in docs.columns if c not in (text_col, "tokens")]
 
     def counting(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = tokenizer(shared.value)
+        encoder = WordTokenizer(shared.value)
         for batch in batches:
-            for at in range(0, batch.num_rows, 1000):
-                part = batch.slice(at, 1000)
+            for part in text_parts(batch, len(others)):
                 yield pa.RecordBatch.from_arrays([*part.columns[:-1], pa.array(encoder.count(part.column(len(others))))], [*others, "tokens"])
 
     rows = docs.select(*others, F.col(text_col).cast("string").alias(text_col))

@@ -1,19 +1,24 @@
 """Tokenizing whole texts in bulk with a public tokenizer file.
 
-Natural text repeats its words, so each Python worker tokenizes a word once and looks it up from then
-on. This holds for tokenizers that drop white space and so never join what it separates.
+Natural text repeats its words, so a task tokenizes a word once and looks it up from then on. This holds for tokenizers that
+drop white space and so never join what it separates.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-#: A worker forgets its words beyond this many, to bound its memory.
-MOST_WORDS = 1_500_000
+from tablesync.llm.shingles import slices
+
+#: A tokenizer forgets its words beyond this many, to bound its memory.
+MOST_WORDS = 1_000_000
+#: Bytes of text that are tokenized together; a longer text stands alone.
+PART_BYTES = 4 << 20
 
 
 class WordTokenizer:
@@ -31,6 +36,7 @@ class WordTokenizer:
         if one + two != both:
             raise ValueError("this tokenizer's tokens depend on white space")
         self._folds = self._ids("TOKEN") == self._ids("token")
+        self._special = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
         self._forget()
 
     def _ids(self, text: str) -> list[int]:
@@ -61,7 +67,8 @@ class WordTokenizer:
         """For each word of the texts its number, and for each text its first word, with the end at last."""
         # The replacement comes first: it writes a new array, and ascii_lower misreads slices of one.
         texts = pc.replace_substring(pc.fill_null(texts.cast(pa.large_string()), ""), "\n", " ")
-        if self._folds:
+        # Special tokens are found before a tokenizer lowers letters, so texts that would gain one are left as they are.
+        if self._folds and not any(pc.any(pc.match_substring(texts, t, ignore_case=True)).as_py() for t in self._special):
             texts = pc.ascii_lower(texts)
         words = pc.split_pattern(texts, " ")
         bounds = np.asarray(words.offsets)
@@ -90,16 +97,10 @@ class WordTokenizer:
         return self._known[at], np.diff(total[bounds])
 
 
-_LOADED: dict[int, WordTokenizer] = {}
-
-
-def tokenizer(definition: str) -> WordTokenizer:
-    """This worker's tokenizer of that definition, with the words that it has seen in earlier tasks."""
-    key = hash(definition)
-    if key not in _LOADED:
-        _LOADED.clear()
-        _LOADED[key] = WordTokenizer(definition)
-    return _LOADED[key]
+def text_parts(batch: pa.RecordBatch, column: int) -> Iterator[pa.RecordBatch]:
+    """The batch in parts of about PART_BYTES of text in that column."""
+    for first, last in slices(batch.column(column).cast(pa.large_string()), PART_BYTES):
+        yield batch.slice(first, last - first)
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:

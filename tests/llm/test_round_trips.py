@@ -11,7 +11,7 @@ from tablesync.llm import packing, token_totals, vector_search, warc
 from tablesync.llm.tokens import WordTokenizer, tokenizer_file
 from tablesync.sinks.scratch import scratch_dir
 
-TEXTS = [None, "", " \n\t", "It's 12 o'clock.", "É é \u00a0x", "word, " * 9000, "<|endoftext|>a b", "same text", "same text", "ΑΣ ΑΣ.", "a\x1cb"]
+TEXTS = [None, "", " \n\t", "It's 12 o'clock.", "É é \u00a0x", "word, " * 9000, "<|endoftext|>a b", "<|ENDOFTEXT|>A b", "same text", "same text", "ΑΣ ΑΣ.", "a\x1cb"]
 
 
 @pytest.fixture(scope="module")

@@ -82,7 +82,17 @@ def test_benchmark_passages_survive_replaced_words(spark):
     assert {(r["doc_id"], r["item_id"]) for r in found.collect()} == {(1, 1), (2, 1), (5, 2), (6, 3)}
     assert found.count() == 4
     assert decontaminate.find_passages(table, items.limit(0)).count() == 0
-    assert sorted(r["doc_id"] or 0 for r in decontaminate.drop_contaminated(table, items).collect()) == [0, 3, 4, 7, 8, 9]
+    # A clean text may share its id with a contaminated one.
+    clean = spark.createDataFrame([(2, "nothing here", "x")], table.schema)
+    assert sorted(r["doc_id"] or 0 for r in decontaminate.drop_contaminated(table.union(clean), items).collect()) == [2, 3, 4, 7, 8, 9]
+
+
+def test_short_benchmark_items_within_longer_texts(spark):
+    asked = "What is the capital city of France?"
+    texts = [f"{' '.join(text(1, 30))} {asked} {' '.join(text(2, 30))}", asked, asked.replace("city", "town"), "of France"]
+    items = spark.createDataFrame([(1, asked), (2, "of France")], "item_id long, text string")
+    found = decontaminate.find_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), items)
+    assert sorted((r["doc_id"], r["item_id"]) for r in found.collect()) == [(0, 1), (1, 1), (3, 2)]
 
 
 def test_short_items_with_a_quarter_of_the_words_replaced(spark):
