@@ -20,10 +20,10 @@ LEAST_LANGUAGE_SCORE = 0.2
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep documents in one of the corpus's languages, under the language found. Each row is judged by its own text, also without an id."""
-    rows = docs.select(F.struct(*docs.columns).alias("row"))
-    found = language.identify_languages(rows, language.fit_languages(docs), "row", "row.text")
-    return found.where((F.col("lang_pred") != language.UNDETERMINED) & (F.col("score") >= LEAST_LANGUAGE_SCORE)).select(
-        "row.*", "lang_pred").withColumn("lang", F.col("lang_pred")).select(*docs.columns)
+    found = language.language_of(spark, F.col("row.text"), language.fit_languages(docs))
+    rows = docs.select(F.struct(*docs.columns).alias("row")).withColumn("found", found)
+    known = (F.col("found.lang_pred") != language.UNDETERMINED) & (F.col("found.score") >= LEAST_LANGUAGE_SCORE)
+    return rows.where(known).select(*[F.col("found.lang_pred").alias(c) if c == "lang" else F.col("row")[c].alias(c) for c in docs.columns])
 
 
 def without_boilerplate(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
