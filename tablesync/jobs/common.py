@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablesync.sinks import tables as W
 from tablesync.sinks.scratch import checkpoint_root, scratch_dir
 from tablesync.sources.changes import DecodedChanges, decode_changes
 from tablesync.spec import ACCOUNT_LAYOUT
 
 LIVE_TABLE = "account_live"
 HISTORY_TABLE = "account_versions"
+LEDGER = "ledger"
 
 
 # Session settings the account jobs run with. Decoding builds wide projections of nested
@@ -72,3 +76,27 @@ def first_request(spark: SparkSession, base_dir: str, action: str, target: str |
     if not rows:
         raise ValueError(f"no {action} request" + (f" for {target}" if target else ""))
     return rows[0]
+
+
+def database(spark: SparkSession, name: str) -> str:
+    """A catalog database for stored tables, created under the shared folder when missing."""
+    if not spark.catalog.databaseExists(name):
+        W.ensure_database(spark, name, scratch_dir(spark, f"{name}-db"))
+    return name
+
+
+def run_database(spark: SparkSession) -> str:
+    """A database of its own for one run, so that runs never meet each other's tables."""
+    return database(spark, f"{LEDGER}_{uuid.uuid4().hex[:10]}")
+
+
+def unusable(missing: DataFrame, failed: DataFrame) -> DataFrame:
+    """(batch_id, reason, detail) of the batches that lack a column, `missing` (batch_id, detail), or else have a bad cell,
+    `failed` (batch_id, first_bad)."""
+    bad = failed.join(missing, "batch_id", "left_anti").select("batch_id", F.lit("bad_cell").alias("reason"), F.col("first_bad").alias("detail"))
+    return missing.select("batch_id", F.lit("missing_column").alias("reason"), "detail").unionByName(bad)
+
+
+def rejections(spark: SparkSession, outcomes) -> DataFrame:
+    """(batch_id, reason, detail) of the history batches that a sync rejected."""
+    return spark.createDataFrame([(o.batch_id, o.reason, o.detail) for o in outcomes if not o.ok], "batch_id bigint, reason string, detail string")

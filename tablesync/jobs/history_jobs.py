@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tablesync.jobs.common import HISTORY_TABLE, decoded, first_request, read_table, request, target_rows
 from tablesync.operators import history as H
 from tablesync.plans.history_sync import sync_history
+from tablesync.sources.changes import missing_times
 from tablesync.spec import ACCOUNT_LAYOUT, ACCOUNT_VERSIONS, DELETE, EARLIEST_START, REPLACE, UPDATE, conform, instant, minus_micro
 
 CHANGE_COLUMNS = ACCOUNT_LAYOUT.data_names
@@ -57,11 +58,11 @@ def apply_history_batch(spark: SparkSession, base_dir: str) -> DataFrame:
     return H.apply_batch(_table(spark, base_dir), _rows(spark, base_dir), SPEC, CHANGE_COLUMNS)
 
 
-def sync_history_report(spark: SparkSession, base_dir: str, effects: bool = False):
-    dec = decoded(spark, base_dir)
-    rows = target_rows(dec, HISTORY_TABLE)
-    table, outcomes = sync_history(_table(spark, base_dir), rows, SPEC, CHANGE_COLUMNS, effects=effects)
-    return table, outcomes, dec
+def sync_history_report(spark: SparkSession, base_dir: str):
+    """The synced history table, and the outcome of every batch that could be decoded."""
+    untimed = missing_times(read_table(spark, base_dir, "account_changes"), read_table(spark, base_dir, "batch_files"), HISTORY_TABLE)
+    rows = target_rows(decoded(spark, base_dir), HISTORY_TABLE).join(untimed, "batch_id", "left_anti")
+    return sync_history(_table(spark, base_dir), rows, SPEC, CHANGE_COLUMNS)
 
 
 def sync_history_table(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -70,25 +71,20 @@ def sync_history_table(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def history_batch_effects(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per history batch: versions added, closed, removed and changed, and the counts after."""
-    _, outcomes, dec = sync_history_report(spark, base_dir, effects=True)
-    fields = ["added", "removed", "closed", "changed", "n_active_after", "n_after"]
-    applied = spark.createDataFrame(
-        [(o.batch_id, o.ok, *[int(o.effects.get(f, 0)) if o.ok else 0 for f in fields]) for o in outcomes],
-        "batch_id bigint, ok boolean, " + ", ".join(f"{f} bigint" for f in fields))
+    """Per history batch: versions added, closed, removed and changed, and the counts after. A batch that failed or was
+    rejected leaves the counts as they were."""
+    _, outcomes = sync_history_report(spark, base_dir)
+    fields = ["added", "removed", "closed", "changed", "active", "rows"]
+    applied = spark.createDataFrame([(o.batch_id, o.ok, *[o.effects[f] for f in fields]) for o in outcomes],
+                                    "batch_id bigint, ok boolean, " + ", ".join(f"{f} bigint" for f in fields))
     manifest = read_table(spark, base_dir, "batch_files").filter(F.col("target_table") == HISTORY_TABLE)
     changes = read_table(spark, base_dir, "account_changes").select("batch_id").distinct()
-    batches = manifest.select("batch_id").distinct().join(changes, "batch_id", "left_semi")
-    failed = (batches.join(applied, "batch_id", "left_anti")
-              .select("batch_id", F.lit(False).alias("ok"), *[F.lit(0).cast("bigint").alias(f) for f in fields]))
-    # A failed batch keeps the counts of the table as it stood: carry them forward, from those at the start.
-    start = _table(spark, base_dir).agg(F.count_if("is_active").alias("n_active_after"), F.count(F.lit(1)).alias("n_after")).first()
-    out = applied.unionByName(failed)
+    batches = manifest.select("batch_id").distinct().join(changes, "batch_id", "left_semi").join(applied, "batch_id", "left").fillna(0, fields)
+    start = _table(spark, base_dir).agg(F.count_if("is_active").alias("active"), F.count(F.lit(1)).alias("rows")).first()
+    # One row per batch.
     w = Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    last_ok = F.last(F.when(F.col("ok"), F.struct("n_active_after", "n_after")), ignorenulls=True).over(w)
-    return out.select("batch_id", "ok", "added", "removed", "closed", "changed",
-                      F.when(F.col("ok"), F.col("n_active_after")).otherwise(F.coalesce(last_ok["n_active_after"], F.lit(start["n_active_after"]))).alias("n_active_after"),
-                      F.when(F.col("ok"), F.col("n_after")).otherwise(F.coalesce(last_ok["n_after"], F.lit(start["n_after"]))).alias("n_after"))
+    return batches.select("batch_id", F.coalesce("ok", F.lit(False)).alias("ok"), "added", "removed", "closed", "changed",
+                          (F.sum("active").over(w) + start["active"]).alias("n_active_after"), (F.sum("rows").over(w) + start["rows"]).alias("n_after"))
 
 
 def _timed_request(spark, base_dir, action):
@@ -152,8 +148,8 @@ def history_daily_balances(spark: SparkSession, base_dir: str, first: str = "202
     begin = F.greatest(F.to_date("valid_from") + F.when(F.col("valid_from") > F.to_date("valid_from").cast("timestamp_ntz"), 1).otherwise(0),
                        F.lit(first).cast("date"))
     end = F.least(F.to_date("valid_to"), F.lit(last).cast("date"))
-    days = (_table(spark, base_dir).select("account_id", "valid_from", "currency", "balance", begin.alias("begin"), end.alias("end"))
-            .filter(F.col("begin") <= F.col("end"))
+    days = (_table(spark, base_dir).select("account_id", "valid_from", "valid_to", "currency", "balance", begin.alias("begin"), end.alias("end"))
+            .filter(F.col("valid_to").isNotNull() & (F.col("begin") <= F.col("end")))
             .withColumn("day", F.explode(F.sequence("begin", "end"))))
     states = days.groupBy("account_id", "day").agg(F.max_by(F.struct("currency", "balance"), "valid_from").alias("s"))
     return (states.groupBy("day", F.col("s.currency").alias("currency"))

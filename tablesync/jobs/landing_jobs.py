@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablesync.jobs.common import HISTORY_TABLE, LIVE_TABLE, read_table
+from tablesync.jobs.common import HISTORY_TABLE, LIVE_TABLE, read_table, rejections, run_database, unusable
 from tablesync.operators import live
 from tablesync.plans.history_sync import sync_history
+from tablesync.sinks import tables as W
 from tablesync.sources import landing as L
 from tablesync.sources.changes import decode_changes
-from tablesync.spec import ACCOUNT_LAYOUT, ACCOUNT_LIVE, ACCOUNT_VERSIONS, DELETE, EARLIEST_START, REPLACE, UPDATE, conform
+from tablesync.spec import (ACCOUNT_LAYOUT, ACCOUNT_LIMITS, ACCOUNT_LIVE, ACCOUNT_VERSIONS, DELETE, EARLIEST_START, LIMIT_LAYOUT, REPLACE, UPDATE,
+                            conform)
 
 PARSED = ["file_name", "batch_id", "file_no", "line_no"] + L.CHANGE_COLUMNS
 
@@ -60,32 +62,41 @@ def _landing_rows(spark, base_dir, target):
     return files, parsed, manifest
 
 
-def sync_landing_to_live(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Apply the live batches in the landing zone to the live table, batch by batch."""
-    _, parsed, manifest = _landing_rows(spark, base_dir, LIVE_TABLE)
-    dec = decode_changes(parsed, manifest, ACCOUNT_LAYOUT, store=True)
-    table = conform(read_table(spark, base_dir, LIVE_TABLE), ACCOUNT_LIVE)
-    return live.sync_batches(table, dec.rows, ACCOUNT_LIVE, ACCOUNT_LAYOUT.data_names)
-
-
-def landing_history_changes(spark, base_dir):
-    """Decoded history rows from the landing zone, without batches whose files lack a
-    required column, plus the list of failed batches with the reason."""
-    files, parsed, manifest = _landing_rows(spark, base_dir, HISTORY_TABLE)
+def landing_changes(spark: SparkSession, base_dir: str, target: str) -> tuple[DataFrame, DataFrame]:
+    """The decoded rows of one table's batches in the landing zone, and the batches that can't be applied (batch_id, reason,
+    detail): 'missing_column' if a header lacks a column that its kind needs, else 'bad_cell'."""
+    files, parsed, manifest = _landing_rows(spark, base_dir, target)
     dec = decode_changes(parsed, manifest, ACCOUNT_LAYOUT, store=True)
     heads = header_report(files).filter(F.col("missing").isNotNull()).join(
         files.select("file_name", "batch_id", "file_no"), "file_name")
-    bad_heads = heads.groupBy("batch_id").agg(
-        F.min(F.struct("file_no", "missing")).alias("__m")).select(
-        "batch_id", F.concat(F.lit("missing column "), F.col("__m.missing")).alias("reason"))
-    rows = dec.rows.join(bad_heads, "batch_id", "left_anti")
-    failed = bad_heads.unionByName(dec.failed_batches.withColumnRenamed("first_bad", "reason"))
-    return rows, failed
+    missing = heads.groupBy("batch_id").agg(F.min_by("missing", "file_no").alias("detail"))
+    return dec.rows.join(missing, "batch_id", "left_anti"), unusable(missing, dec.failed_batches)
+
+
+def sync_landing_to_live(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Apply the live batches in the landing zone to the live table, batch by batch, and store it with the list of failed ones."""
+    rows, failed = landing_changes(spark, base_dir, LIVE_TABLE)
+    table = conform(read_table(spark, base_dir, LIVE_TABLE), ACCOUNT_LIVE)
+    out = live.sync_batches(table, rows, ACCOUNT_LIVE, ACCOUNT_LAYOUT.data_names)
+    return W.save_synced(spark, out, ACCOUNT_LIVE, W.qualified(LIVE_TABLE, run_database(spark)), failed)
 
 
 def sync_landing_to_history(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Apply the history batches in the landing zone to the history table, batch by batch."""
-    rows, _ = landing_history_changes(spark, base_dir)
+    """Apply the history batches in the landing zone to the history table, batch by batch, and store it with the list of failed ones."""
+    rows, failed = landing_changes(spark, base_dir, HISTORY_TABLE)
     table = conform(read_table(spark, base_dir, HISTORY_TABLE), ACCOUNT_VERSIONS)
-    out, _ = sync_history(table, rows, ACCOUNT_VERSIONS, ACCOUNT_LAYOUT.data_names)
-    return out
+    out, outcomes = sync_history(table, rows, ACCOUNT_VERSIONS, ACCOUNT_LAYOUT.data_names)
+    failed = failed.unionByName(rejections(spark, outcomes))
+    return W.save_synced(spark, out, ACCOUNT_VERSIONS, W.qualified(HISTORY_TABLE, run_database(spark)), failed)
+
+
+def sync_encrypted_limits(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Bring the spending limits up to date from encrypted change files, keyed by account and currency.
+
+    The keys stay in their column: no plan or log shows one. Stores the table under its key, with the list of failed batches."""
+    files = read_table(spark, base_dir, "limit_files").dropDuplicates(["batch_id", "file_no"]).withColumn("target_table", F.lit("account_limits"))
+    columns = LIMIT_LAYOUT.cell_names
+    parsed = L.parse_files(L.decrypt(files), columns).drop("file_name")
+    dec = decode_changes(parsed, files.drop("secret_key", "content"), LIMIT_LAYOUT, store=True)
+    out = live.sync_batches(conform(read_table(spark, base_dir, "account_limits"), ACCOUNT_LIMITS), dec.rows, ACCOUNT_LIMITS, LIMIT_LAYOUT.data_names)
+    return W.save_synced(spark, out, ACCOUNT_LIMITS, W.qualified("account_limits", run_database(spark)), dec.failed_batches)

@@ -6,9 +6,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablesync.jobs.common import HISTORY_TABLE, LIVE_TABLE, first_request, read_table, request
+from tablesync.jobs.common import HISTORY_TABLE, LIVE_TABLE, first_request, read_table, request, run_database
 from tablesync.operators import evolve as E
 from tablesync.operators import live, modes
+from tablesync.sinks import tables as W
 from tablesync.spec import ACCOUNT_LIVE, ACCOUNT_VERSIONS, SystemColumns, TableSpec, conform, instant
 
 
@@ -123,12 +124,11 @@ def rekey_key_violations(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def rekey_live(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rebuild the limits table, keyed by a surrogate id, under its upstream key of account and currency,
-    with a wider amount and a new region column; fails on NULL or repeated keys."""
+    with a wider amount and a new region column, and store it under that key; fails on NULL or repeated keys."""
     new = TableSpec.of([("account_id", "bigint"), ("currency", "string"), ("period", "string"), ("max_amount", "decimal(20,4)"),
                         ("updated_at", "timestamp_ntz"), ("region_code", "string")], ["account_id", "currency"])
     out = E.rekey(read_table(spark, base_dir, "account_limits"), new)
-    E.require_unique_keys(out, new.keys)
-    return out
+    return W.save_keyed_table(spark, out, new, W.qualified("account_limits", run_database(spark)))
 
 
 def change_column_type(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -142,10 +142,11 @@ def drop_live_columns(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def add_column_with_default(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Add a column with a default, which is stored with the table for later inserts."""
     r = _req(spark, base_dir, "add_column_with_default")
-    out, _ = E.add_column_with_default(_live(spark, base_dir), ACCOUNT_LIVE, r["column_name"], r["data_type"],
-                                       _value(r["value_text"]))
-    return out
+    out, spec = E.add_column_with_default(_live(spark, base_dir), ACCOUNT_LIVE, r["column_name"], r["data_type"],
+                                          _value(r["value_text"]))
+    return W.save_keyed_table(spark, out, spec, W.qualified(LIVE_TABLE, run_database(spark)))
 
 
 def rename_column(spark: SparkSession, base_dir: str) -> DataFrame:

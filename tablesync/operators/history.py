@@ -5,8 +5,9 @@ A history table holds one row per version: the business key, ``start`` (first in
 microsecond before its successor starts.
 
 Every operator reduces its changes to one row per key (or per key and start) before touching
-the table, and only the update chain uses a window: it is partitioned by the business key and
-sees only the active versions and the patches, never the whole history.
+the table, and only the update chain uses a window. It sees only the active versions and the
+patches, never the whole history. The chain of a key with many patches is cut into ranges of time,
+which are filled on their own after the last values of each were carried over to the next.
 
 Change rows carry ``op_start``, ``op_end`` and ``op_active`` besides the data cells, and an
 ``order`` struct giving arrival order.
@@ -20,6 +21,10 @@ from pyspark.sql import functions as F
 from tablesync.spec import DELETE, EARLIEST_START, REPLACE, UPDATE, TableSpec, instant, minus_micro
 
 OP_START, OP_END, OP_ACTIVE = "op_start", "op_end", "op_active"
+NOT_LATER, REPEATED = "start_not_later", "repeated_start"
+#: A key with more patches than this has its chain cut into _RANGES ranges of about as many patches each.
+LONG_CHAIN = 1000
+_RANGES = 64
 
 
 def arrival_order(df: DataFrame) -> DataFrame:
@@ -72,16 +77,15 @@ def active_counts(table: DataFrame, keys_df: DataFrame, spec: TableSpec) -> Data
 
 
 def update_rejections(table: DataFrame, patches: DataFrame, spec: TableSpec) -> DataFrame:
-    """Patches that make a history update invalid: a start not after the key's single active
-    version, or two patches of one key with one start."""
+    """Patches that make a history update invalid, with the reason: a start not after the key's active version
+    (NOT_LATER), or two patches of one key with one start (REPEATED). Keys without exactly one active version have
+    their patches passed over, so they make nothing invalid."""
     keys = list(spec.keys)
     p = _patches(patches, spec)
-    pk = p.select(*keys).distinct()
-    act = active_counts(table, pk, spec).filter(F.col("__n_active") == 1)
-    early = (p.join(act, keys).filter(F.col(OP_START) <= F.col("__act_start"))
-             .select(*keys, F.col(OP_START), F.lit("start_not_after_active").alias("reason")))
+    p = p.join(active_counts(table, p.select(*keys).distinct(), spec).filter(F.col("__n_active") == 1), keys)
+    early = p.filter(F.col(OP_START) <= F.col("__act_start")).select(*keys, F.col(OP_START), F.lit(NOT_LATER).alias("reason"))
     dup = (p.groupBy(*keys, OP_START).count().filter(F.col("count") > 1)
-           .select(*keys, F.col(OP_START), F.lit("duplicate_start").alias("reason")))
+           .select(*keys, F.col(OP_START), F.lit(REPEATED).alias("reason")))
     return early.unionByName(dup)
 
 
@@ -96,16 +100,28 @@ def dropped_patches(table: DataFrame, patches: DataFrame, spec: TableSpec) -> Da
             .filter(F.col("n_active") != 1))
 
 
+def _in_ranges(patches: DataFrame, keys: list[str]) -> DataFrame:
+    """Patches with the number of their range within the key's chain: 0 for keys with at most LONG_CHAIN patches."""
+    at = F.unix_micros(F.col(OP_START).cast("timestamp"))
+    busy = patches.groupBy(*keys).count().filter(F.col("count") > LONG_CHAIN).select(*keys)
+    bounds = patches.join(busy, keys).groupBy(*keys).agg(
+        F.percentile_approx(at, [k / _RANGES for k in range(1, _RANGES)], 10000).alias("__bounds"))
+    number = F.size(F.filter(F.coalesce("__bounds", F.array().cast("array<bigint>")), lambda b: b < at))
+    return patches.join(bounds, keys, "left").withColumn("__range", number).drop("__bounds")
+
+
 def update(table: DataFrame, patches: DataFrame, spec: TableSpec, change_columns,
-           check: bool = True) -> DataFrame:
+           check: bool = True, long_chains: bool = True) -> DataFrame:
     """Each patch adds a version copied from the previous one, with its listed cells set
     (``op_end`` and ``op_active`` set the end and the flag), and closes its predecessor one
     microsecond before its start. Patches apply per key in start order, starting from the
     key's single active version; the chain stops after a version that is not active. Keys
     with no or several active versions are left alone. With ``check``, a patch whose start is
-    not after the active version's, or two patches with one key and start, fail the job."""
+    not after the active version's, or two patches with one key and start, fail the job.
+    Without ``long_chains`` the caller vouches that no key has more than LONG_CHAIN patches."""
     keys, s = list(spec.keys), spec.system
     data = _data_columns(spec)
+    filled_columns = data + [s.end, s.active]
     settable = [c for c in change_columns if c in data]
     p = _patches(patches, spec)
     counts = active_counts(table, p.select(*keys).distinct(), spec)
@@ -120,8 +136,8 @@ def update(table: DataFrame, patches: DataFrame, spec: TableSpec, change_columns
         return F.struct(F.col(c).alias("v"))
 
     seed_rows = seed.select(
-        *keys, F.col(s.start).alias("__start"), F.lit(0).alias("__is_patch"),
-        *[wrap(c).alias(c) for c in data], wrap(s.end).alias(s.end), wrap(s.active).alias(s.active))
+        *keys, F.col(s.start).alias("__start"), F.lit(0).alias("__is_patch"), F.lit(0).alias("__range"),
+        *[wrap(c).alias(c) for c in filled_columns])
 
     def listed(c):
         return F.array_contains("modified", c)
@@ -133,28 +149,46 @@ def update(table: DataFrame, patches: DataFrame, spec: TableSpec, change_columns
             F.lit("history update: patch start "), F.col(OP_START).cast("string"),
             F.lit(" is not after the active version's start")))).otherwise(F.lit(True)))
         pj = pj.filter(F.col("__ok"))
+    pj = _in_ranges(pj, keys) if long_chains else pj.withColumn("__range", F.lit(0))
     patch_rows = pj.select(
-        *keys, F.col(OP_START).alias("__start"), F.lit(1).alias("__is_patch"),
+        *keys, F.col(OP_START).alias("__start"), F.lit(1).alias("__is_patch"), "__range",
         *[F.when(listed(c), wrap(c)).alias(c) if c in settable else F.lit(None).cast(f"struct<v:{spec.types[c]}>").alias(c)
           for c in data],
         F.when(listed(OP_END), F.struct(F.col(OP_END).alias("v"))).alias(s.end),
         F.when(listed(OP_ACTIVE), F.struct(F.col(OP_ACTIVE).alias("v"))).alias(s.active))
 
     chain = seed_rows.unionByName(patch_rows)
-    w = Window.partitionBy(*keys).orderBy("__start", "__is_patch")
+    place = F.struct("__start", "__is_patch")
+    # The first version that is not active ends the chain.
+    stops = F.when(F.col(s.active).isNotNull() & ~F.coalesce(F.col(s.active)["v"], F.lit(False)), F.col("__start"))
+    w = Window.partitionBy(*keys, "__range").orderBy("__start", "__is_patch")
     run = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    filled = chain.select(
-        *keys, "__start", "__is_patch",
-        *[F.last(c, ignorenulls=True).over(run)["v"].alias(c) for c in data + [s.end, s.active]],
-        F.lead("__start").over(w).alias("__next"),
-        F.lag("__start").over(w).alias("__prev"))
+    following = F.lead("__start").over(w)
+    if long_chains:
+        ends = chain.groupBy(*keys, "__range").agg(
+            F.min("__start").alias("__first"), F.min(stops).alias("__stops"),
+            *[F.max_by(c, F.when(F.col(c).isNotNull(), place)).alias(c) for c in filled_columns])
+        ranges = Window.partitionBy(*keys).orderBy("__range")
+        earlier = ranges.rowsBetween(Window.unboundedPreceding, -1)
+        carried = ends.select(*keys, "__range", F.lead("__first").over(ranges).alias("__following"),
+                              F.min("__stops").over(Window.partitionBy(*keys)).alias("__stop"),
+                              *[F.last(c, ignorenulls=True).over(earlier).alias(f"__carried_{c}") for c in filled_columns])
+        chain = chain.join(carried, keys + ["__range"])
+        following = F.coalesce(following, F.col("__following"))
+    else:
+        chain = chain.withColumn("__stop", F.min(stops).over(Window.partitionBy(*keys)))
+
+    def latest(c):
+        here = F.last(c, ignorenulls=True).over(run)
+        return (F.coalesce(here, F.col(f"__carried_{c}")) if long_chains else here)["v"].alias(c)
+
+    filled = chain.select(*keys, "__start", "__stop", *[latest(c) for c in filled_columns],
+                          following.alias("__next"), F.lag("__start").over(w).alias("__prev"))
     if check:
         filled = filled.filter(F.when(F.col("__prev") == F.col("__start"), F.raise_error(
             F.lit("history update: two patches of one key share a start"))).otherwise(F.lit(True)))
-    alive = F.coalesce(F.col(s.active), F.lit(False))
-    stopped = F.sum(F.when(~alive, 1).otherwise(0)).over(w.rowsBetween(Window.unboundedPreceding, -1))
-    kept = filled.withColumn("__stopped", F.coalesce(stopped, F.lit(0))).filter(F.col("__stopped") == 0)
-    closes = alive & F.col("__next").isNotNull()
+    kept = filled.filter(F.col("__stop").isNull() | (F.col("__start") <= F.col("__stop")))
+    closes = F.coalesce(F.col(s.active), F.lit(False)) & F.col("__next").isNotNull()
     versions = kept.select(*[
         F.col("__start").alias(n) if n == s.start
         else F.when(closes, minus_micro(F.col("__next"))).otherwise(F.col(s.end)).alias(n) if n == s.end
@@ -197,14 +231,14 @@ def close_deleted(table: DataFrame, deletes: DataFrame, spec: TableSpec) -> Data
 
 
 def apply_batch(table: DataFrame, changes: DataFrame, spec: TableSpec, change_columns,
-                check: bool = True) -> DataFrame:
+                check: bool = True, long_chains: bool = True) -> DataFrame:
     """One history batch: rewind, then updates, then upserts, then deletes. A key rewound in
     the first step has no active version left, so its updates in the same batch are dropped;
     a replace row is what opens its next version."""
     spec.require_key()
     changes = arrival_order(changes)
     t = rewind(table, changes, spec)
-    t = update(t, changes, spec, change_columns, check=check)
+    t = update(t, changes, spec, change_columns, check, long_chains)
     t = upsert(t, changes, spec, change_columns)
     return close_deleted(t, changes, spec)
 

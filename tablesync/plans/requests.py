@@ -33,8 +33,10 @@ def _value(text):
 
 
 def _respec(df: DataFrame, spec: TableSpec, mode=None, keys=None) -> TableSpec:
-    return TableSpec.from_schema(df.schema, keys if keys is not None else spec.keys, mode or spec.mode,
-                                 system=spec.system)
+    """The definition of a table after a change: columns that are still there keep their defaults."""
+    columns = [(f.name, f.dataType.simpleString()) for f in df.schema.fields]
+    defaults = {c: v for c, v in spec.defaults if c in df.columns}
+    return TableSpec.of(columns, keys if keys is not None else spec.keys, mode or spec.mode, defaults, spec.system)
 
 
 def apply_request(state: TableState, r) -> TableState:

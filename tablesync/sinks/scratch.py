@@ -36,3 +36,14 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
 def scratch_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the checkpoint root for one purpose of one run."""
     return f"{checkpoint_root(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    at = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return at.getFileSystem(spark._jsc.hadoopConfiguration()).exists(at)
+
+
+def remove(spark: SparkSession, folder: str) -> None:
+    """Remove a folder below one that `scratch_dir` gave in this run."""
+    at = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    at.getFileSystem(spark._jsc.hadoopConfiguration()).delete(at, True)

@@ -9,16 +9,18 @@ assumes a single writer per table.
 
 from __future__ import annotations
 
+import json
 import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tablesync.operators.evolve import require_unique_keys
-from tablesync.spec import TableSpec, conform
+from tablesync.spec import HISTORY, TableSpec, conform
 
 KEYS_PROP = "tablesync.keys"
 MODE_PROP = "tablesync.mode"
+DEFAULTS_PROP = "tablesync.defaults"
 _NAME = re.compile(r"^[a-z0-9_]+$")
 
 
@@ -58,16 +60,31 @@ def stored_keys(spark: SparkSession, name: str) -> list[str]:
     return [k for k in v.split(",") if k]
 
 
+def stored_spec(spark: SparkSession, name: str) -> TableSpec:
+    """The definition recorded with a stored table."""
+    props = properties(spark, name)
+    spec = TableSpec.from_schema(spark.table(name).schema, [], props[MODE_PROP])
+    keys = [k for k in stored_keys(spark, name) if spec.mode != HISTORY or k != spec.system.start]
+    return TableSpec.of(spec.columns, keys, spec.mode, json.loads(props.get(DEFAULTS_PROP, "{}")), spec.system)
+
+
+def save_synced(spark: SparkSession, df: DataFrame, spec: TableSpec, name: str, failed: DataFrame) -> DataFrame:
+    """Store a synced table, and the list of batches that were not applied (batch_id, reason, ...) beside it as `<name>_failed_batches`."""
+    failed.write.format("parquet").saveAsTable(f"{name}_failed_batches")
+    return save_keyed_table(spark, df, spec, name)
+
+
 def save_keyed_table(spark: SparkSession, df: DataFrame, spec: TableSpec, name: str,
                      mode: str = "errorifexists", extra_props: dict | None = None) -> DataFrame:
     """Write rows under the declared definition: columns in spec order, cast to the declared
     types, the key checked for NULLs and repeats first (no table is created if it fails),
-    and key and mode recorded with the table."""
+    and key, mode and column defaults recorded with the table."""
     spec.require_key()
     rows = conform(df, spec)
     require_unique_keys(rows, spec.stored_keys)
     rows.write.mode(mode).format("parquet").saveAsTable(name)
     set_properties(spark, name, {KEYS_PROP: ",".join(spec.stored_keys), MODE_PROP: spec.mode,
+                                 DEFAULTS_PROP: json.dumps(dict(spec.defaults), default=str).replace("'", "\\'"),
                                  **(extra_props or {})})
     return spark.table(name)
 

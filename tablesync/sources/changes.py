@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tablesync.functions import decode as D
 from tablesync.sinks.scratch import stored
-from tablesync.spec import ACCOUNT_LAYOUT, REPLACE, UPDATE, ChangeLayout
+from tablesync.spec import ACCOUNT_LAYOUT, DELETE, REPLACE, UPDATE, ChangeLayout
 
 PLACE = ["batch_id", "file_no", "line_no"]
 FILE_KEY = ["batch_id", "file_no"]
@@ -93,7 +93,7 @@ def _bad_cell_structs(layout: ChangeLayout):
         if reason is not None:
             bad = (state == D.VALUE) & F.col(_typed_col(name)).isNull()
             items.append(F.when(bad, entry(F.lit(reason))))
-        if name == layout.key:
+        if name in dict(layout.keys):
             null_key = (F.col("file_kind") == REPLACE) & state.isin(D.NULL, D.ABSENT)
             items.append(F.when(null_key, entry(F.lit(D.NULL_KEY))))
     return F.array_compact(F.array(*items))
@@ -116,7 +116,7 @@ def decode_changes(changes: DataFrame, manifest: DataFrame,
     NULL, unmodified and absent cells), ``modified`` (names of cells given a value or NULL,
     in table order), the row's place, file kind, target table and delivery time.
     ``bad_cells`` lists each cell that fails to decode with its reason, and a ``null_key``
-    row for each replace row without a key. ``failed_batches`` has one row per batch with a
+    row for each replace row whose key is the null marker; one whose key is absent fails its batch as well, but has no cell to list. ``failed_batches`` has one row per batch with a
     bad cell and names its first one (smallest file, line and column position).
     With ``store`` the decoded cells are written once, so that the three views don't each decode them.
     """
@@ -134,7 +134,7 @@ def decode_changes(changes: DataFrame, manifest: DataFrame,
     failed = (bad.groupBy("batch_id")
               .agg(F.min(F.struct("file_no", "line_no", "pos", "column_name", "reason")).alias("first"))
               .select("batch_id", F.concat_ws(":", "first.column_name", "first.reason").alias("first_bad")))
-    bad_cells = (bad.dropDuplicates(PLACE + ["column_name", "reason"])
+    bad_cells = (bad.filter(F.col("raw_text").isNotNull()).dropDuplicates(PLACE + ["column_name", "reason"])
                  .select(*PLACE, "column_name", "raw_text", "reason"))
 
     rows = (distinct_rows(cells.drop("__bad"))
@@ -142,6 +142,17 @@ def decode_changes(changes: DataFrame, manifest: DataFrame,
     return DecodedChanges(rows, bad_cells, failed)
 
 
+def missing_times(changes: DataFrame, manifest: DataFrame, target: str,
+                  layout: ChangeLayout = ACCOUNT_LAYOUT) -> DataFrame:
+    """(batch_id, missing): the batches for the history table ``target`` with a row that lacks its version's start, or in
+    delete files its end, and the first such column. Their rows can't be placed in time, so they mustn't be applied."""
+    rows = with_manifest(changes.select(*PLACE, layout.op_start, layout.op_end), manifest).filter(F.col("target_table") == target)
+    needed = F.when(F.col("file_kind") == DELETE, F.when(F.col(layout.op_end).isNull(), layout.op_end)).otherwise(
+        F.when(F.col(layout.op_start).isNull(), layout.op_start))
+    return (rows.select("batch_id", "file_no", "line_no", needed.alias("missing")).filter("missing is not null")
+            .groupBy("batch_id").agg(F.min_by("missing", F.struct("file_no", "line_no")).alias("missing")))
+
+
 def cell_states(changes: DataFrame, manifest: DataFrame,
                 layout: ChangeLayout = ACCOUNT_LAYOUT) -> DataFrame:
     """One row per distinct change row and change cell, with the cell's state and its text

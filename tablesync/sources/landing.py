@@ -42,6 +42,20 @@ def parsed_schema(columns=CHANGE_COLUMNS) -> str:
             + ", ".join(f"{c} string" for c in columns))
 
 
+def _all_frames(data: bytes) -> bytes:
+    """A zstd file may hold several frames, one after another; the last one must be whole."""
+    import zstandard
+
+    parts = []
+    while data:
+        frame = zstandard.ZstdDecompressor().decompressobj()
+        parts.append(frame.decompress(data))
+        if not frame.eof:
+            raise ValueError("the file ends within a frame")
+        data = frame.unused_data
+    return b"".join(parts)
+
+
 def decompress(data: bytes, codec: str, name: str) -> bytes:
     """Bytes of a file after its codec; failure names the file."""
     try:
@@ -50,8 +64,7 @@ def decompress(data: bytes, codec: str, name: str) -> bytes:
         if codec == "gzip":
             return gzip.decompress(data)
         if codec == "zstd":
-            import zstandard
-            return zstandard.ZstdDecompressor().decompressobj().decompress(data)
+            return _all_frames(data)
     except Exception as e:
         raise ValueError(f"cannot decompress {name} as {codec}: {e}") from e
     raise ValueError(f"unknown codec {codec!r} for {name}")
@@ -151,16 +164,17 @@ def read_landing(landing: DataFrame, manifest: DataFrame, codecs=CODECS) -> Data
     return parse_files(files)
 
 
-def decrypt(files: DataFrame, keys: DataFrame) -> DataFrame:
+def decrypt(files: DataFrame, keys: DataFrame | None = None) -> DataFrame:
     """Replace ``content`` with its AES-CBC decryption under the file's own key.
 
-    ``keys`` is a (file_name, key) table. A file without a key, shorter than the 16-byte IV,
+    ``keys`` is a (file_name, key) table; without it, ``files`` has the keys as ``secret_key``. A file without a key, shorter than the 16-byte IV,
     or that does not decrypt under its key fails the job, naming the file.
     """
     plain = F.expr("try_aes_decrypt(content, __key, 'CBC', 'PKCS')")
     err = F.raise_error(F.concat(F.lit("cannot decrypt "), F.col("file_name")))
-    return (files.join(keys.select("file_name", F.col("key").alias("__key")), "file_name", "left")
-            .withColumn("content", F.when(plain.isNull() | (F.length("content") < 16), err).otherwise(plain))
+    keyed = (files.withColumnRenamed("secret_key", "__key") if keys is None
+             else files.join(keys.select("file_name", F.col("key").alias("__key")), "file_name", "left"))
+    return (keyed.withColumn("content", F.when(plain.isNull() | (F.length("content") < 16), err).otherwise(plain))
             .drop("__key"))
 
 

@@ -126,11 +126,11 @@ def conform(df: DataFrame, spec: TableSpec) -> DataFrame:
 class ChangeLayout:
     """Where the cells of a change row land in the target tables.
 
-    `key` is the business key cell, `data` the data cells in table order with their Spark types,
-    and the three `op_*` cells carry a history version's start, end and active flag.
+    `key` names the business key's cell, an integer, or lists the cells of a longer key with their Spark types. `data`
+    lists the data cells in table order with theirs, and the three `op_*` cells carry a history version's start, end and active flag.
     """
 
-    key: str
+    key: str | tuple[tuple[str, str], ...]
     data: tuple[tuple[str, str], ...]
     op_start: str = "op_start"
     op_end: str = "op_end"
@@ -140,10 +140,14 @@ class ChangeLayout:
     def data_names(self) -> list[str]:
         return [n for n, _ in self.data]
 
+    @property
+    def keys(self) -> list[tuple[str, str]]:
+        return [(self.key, "bigint")] if isinstance(self.key, str) else list(self.key)
+
     @property
     def cells(self) -> list[tuple[str, str]]:
         """Every change cell with its decoded type, in table order."""
-        return ([(self.key, "bigint")] + list(self.data)
+        return (self.keys + list(self.data)
                 + [(self.op_start, "timestamp_ntz"), (self.op_end, "timestamp_ntz"),
                    (self.op_active, "boolean")])
 
@@ -166,6 +170,13 @@ ACCOUNT_LIVE = TableSpec.of(
     ["account_id"], SOFT_DELETE,
 )
 
+LIMIT_LAYOUT = ChangeLayout(
+    key=(("account_id", "bigint"), ("currency", "string")),
+    data=(("max_amount", "decimal(18,2)"), ("period", "string"), ("updated_at", "timestamp_ntz")),
+)
+
+ACCOUNT_LIMITS = TableSpec.of(LIMIT_LAYOUT.keys + list(LIMIT_LAYOUT.data), ["account_id", "currency"])
+
 ACCOUNT_VERSIONS = TableSpec.of(
     [("account_id", "bigint"), ("valid_from", "timestamp_ntz"), ("valid_to", "timestamp_ntz"),
      ("is_active", "boolean"), ("holder", "string"), ("tier", "string"),

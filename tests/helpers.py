@@ -10,12 +10,6 @@ from tablesync.spec import ChangeLayout, TableSpec
 UNM, NUL = "unm", "NULL"
 MAX = dt.datetime(9999, 12, 31, 23, 59, 59, 999999)
 MIN = dt.datetime(1000, 1, 1)
-US = dt.timedelta(microseconds=1)
-
-
-def d(n, hour=20, minute=57):
-    """``dN`` of the history cases: 2005-05-N 20:57:00."""
-    return dt.datetime(2005, 5, n, hour, minute)
 
 
 def layout(key="id", data=(("a", "int"), ("b", "int"))):

@@ -146,8 +146,8 @@ def sync_live(table, rows, order="sync"):
 
 
 def _history_batch(versions, rows, data_cols):
-    """Apply one history batch in place; returns False (and leaves versions as they were)
-    when its updates are rejected."""
+    """Apply one history batch in place and return the number of patches passed over. When its updates are
+    rejected, versions stay as they were, and the reason and the smallest account it holds for are returned."""
     by = defaultdict(list)
     for r in rows:
         by[r["file_kind"]].append(r)
@@ -180,15 +180,14 @@ def _history_batch(versions, rows, data_cols):
     for r in by["update"]:
         if r["account_id"] is not None and r["op_start"] is not None:
             patches[r["account_id"]].append(r)
-    for k, ps in patches.items():
-        starts = [p["op_start"] for p in ps]
-        if len(set(starts)) != len(starts):
-            restore()
-            return False
-        act = [v for v in versions.get(k, []) if v["is_active"] is True]
-        if len(act) == 1 and any(p["op_start"] <= act[0]["valid_from"] for p in ps):
-            restore()
-            return False
+    active = {k: [v for v in versions.get(k, []) if v["is_active"] is True] for k in patches}
+    single = {k: (ps, vs[0]["valid_from"]) for k, ps in patches.items() if len(vs := active[k]) == 1}
+    late = [k for k, (ps, start) in single.items() if any(p["op_start"] <= start for p in ps)]
+    repeated = [k for k, (ps, _) in single.items() if len({p["op_start"] for p in ps}) != len(ps)]
+    if late or repeated:
+        restore()
+        return ("start_not_later", str(min(late))) if late else ("repeated_start", str(min(repeated)))
+    dropped = sum(r["account_id"] not in single for r in by["update"])
     for k, ps in patches.items():
         act = [v for v in versions.get(k, []) if v["is_active"] is True]
         if len(act) != 1:
@@ -232,7 +231,20 @@ def _history_batch(versions, rows, data_cols):
             if v["is_active"] is True:
                 v["valid_to"] = e
                 v["is_active"] = False
-    return True
+    return dropped
+
+
+def missing_times(changes, manifest):
+    """History batches with a change row that lacks the time its kind needs, with the first such column."""
+    files = {(m["batch_id"], m["file_no"]): m for m in manifest if m["target_table"] == "account_versions"}
+    found = {}
+    for c in changes:
+        f = files.get((c["batch_id"], c["file_no"]))
+        need = f and ("op_end" if f["file_kind"] == "delete" else "op_start")
+        if need and c[need] is None:
+            place = (c["file_no"], c["line_no"], need)
+            found[c["batch_id"]] = min(found.get(c["batch_id"], place), place)
+    return {b: place[2] for b, place in found.items()}
 
 
 def sync_history(table, rows, one_batch=False):

@@ -1,203 +1,131 @@
-"""History-table operators on small inputs."""
+"""History operators and the history sync on random small tables, against the row-by-row model, and a few cases by hand."""
 
 from __future__ import annotations
 
 import datetime as dt
+import random
+from collections import defaultdict
 
 import pytest
 
 from tablesync.operators import history as H
-from tablesync.spec import HISTORY, SystemColumns, TableSpec
-
-from .helpers import MAX, UNM, US, d, decoded_rows, layout, rows_of
-
-SYS = SystemColumns(start="start", end="end", active="active")
-SPEC = TableSpec.of([("id", "int"), ("data", "string"), ("active", "boolean"), ("start", "timestamp_ntz"),
-                     ("end", "timestamp_ntz")], ["id"], HISTORY, system=SYS)
-LAY = layout(data=(("data", "string"),))
-COLS = ["data"]
-BASE = [(1, "d", False, d(23), d(24) - US), (1, "a", True, d(24), MAX),
-        (2, "e", False, d(23), d(24) - US), (2, "b", True, d(24), MAX),
-        (3, "c", True, d(24), MAX)]
-
-
-def iso(t):
-    return t.strftime("%Y-%m-%dT%H:%M:%S.%fZ")
-
-
-def _table(spark, rows=BASE):
-    return spark.createDataFrame(rows, "id int, data string, active boolean, start timestamp_ntz, end timestamp_ntz")
-
-
-def _rows(spark, files):
-    return decoded_rows(spark, LAY, files).rows
-
-
-def test_rewind(spark):
-    ch = _rows(spark, [(1, 0, "earliest_start", [
-        {"id": "1", "op_start": iso(d(23) + dt.timedelta(hours=1))}, {"id": "2", "op_start": iso(d(26))},
-        {"id": "5", "op_start": iso(d(26))}])])
-    out = rows_of(H.rewind(_table(spark), ch, SPEC))
-    assert out == sorted([(1, "d", False, d(23), d(24) - US), (2, "e", False, d(23), d(24) - US),
-                          (2, "b", False, d(24), d(26) - US), (3, "c", True, d(24), MAX)])
-
-
-def test_rewind_repeated_key_smallest_deletes_first_closes(spark):
-    t = _table(spark, [(1, "a", False, d(20), d(22) - US), (1, "b", True, d(22), MAX)])
-    ch = _rows(spark, [(1, 0, "earliest_start", [{"id": "1", "op_start": iso(d(25))},
-                                                  {"id": "1", "op_start": iso(d(22))}])])
-    assert rows_of(H.rewind(t, ch, SPEC)) == [(1, "a", False, d(20), d(22) - US)]
-    ch2 = _rows(spark, [(1, 0, "earliest_start", [{"id": "1", "op_start": iso(d(26))},
-                                                   {"id": "1", "op_start": iso(d(25))}])])
-    assert rows_of(H.rewind(t, ch2, SPEC)) == [(1, "a", False, d(20), d(22) - US), (1, "b", False, d(22), d(26) - US)]
-
-
-def test_update_adds_versions(spark):
-    ch = _rows(spark, [(1, 0, "update", [{"id": "1", "data": "f", "op_start": iso(d(25))},
-                                         {"id": "2", "data": UNM, "op_start": iso(d(26))},
-                                         {"id": "5", "data": UNM, "op_start": iso(d(26))}])])
-    out = rows_of(H.update(_table(spark), ch, SPEC, COLS))
-    want = sorted([(1, "d", False, d(23), d(24) - US), (1, "a", False, d(24), d(25) - US), (1, "f", True, d(25), MAX),
-                   (2, "e", False, d(23), d(24) - US), (2, "b", False, d(24), d(26) - US), (2, "b", True, d(26), MAX),
-                   (3, "c", True, d(24), MAX)])
-    assert out == want
-
-
-def test_update_out_of_order_chain(spark):
-    t = _table(spark, [(1, "a", True, d(24), MAX)])
-    ch = _rows(spark, [(1, 0, "update", [{"id": "1", "data": "f", "op_start": iso(d(27))},
-                                         {"id": "1", "data": UNM, "op_start": iso(d(26))},
-                                         {"id": "1", "data": "ff", "op_start": iso(d(25))}])])
-    assert rows_of(H.update(t, ch, SPEC, COLS)) == [
-        (1, "a", False, d(24), d(25) - US), (1, "f", True, d(27), MAX),
-        (1, "ff", False, d(25), d(26) - US), (1, "ff", False, d(26), d(27) - US)]
-
-
-def test_update_patch_closing_the_chain(spark):
-    t = _table(spark, [(1, "a", True, d(24), MAX)])
-    ch = _rows(spark, [(1, 0, "update", [{"id": "1", "data": "x", "op_start": iso(d(25)), "op_active": "false"},
-                                         {"id": "1", "data": "y", "op_start": iso(d(26))}])])
-    assert rows_of(H.update(t, ch, SPEC, COLS)) == [(1, "a", False, d(24), d(25) - US), (1, "x", False, d(25), MAX)]
-
-
-def test_update_rejects_start_not_after_active(spark):
-    ch = _rows(spark, [(1, 0, "update", [{"id": "1", "data": "x", "op_start": iso(d(24))}])])
-    with pytest.raises(Exception):
-        H.update(_table(spark), ch, SPEC, COLS).collect()
-    assert H.update_rejections(_table(spark), ch, SPEC).count() == 1
-
-
-def test_update_rejects_duplicate_start(spark):
-    ch = _rows(spark, [(1, 0, "update", [{"id": "1", "data": "x", "op_start": iso(d(26))},
-                                         {"id": "1", "data": "y", "op_start": iso(d(26))}])])
-    with pytest.raises(Exception):
-        H.update(_table(spark), ch, SPEC, COLS).collect()
-
-
-def test_update_skips_keys_without_single_active(spark):
-    t = _table(spark, [(1, "a", True, d(24), MAX), (1, "b", True, d(25), MAX), (2, "c", False, d(24), d(25))])
-    ch = _rows(spark, [(1, 0, "update", [{"id": "1", "data": "x", "op_start": iso(d(26))},
-                                         {"id": "2", "data": "y", "op_start": iso(d(26))}])])
-    assert rows_of(H.update(t, ch, SPEC, COLS)) == rows_of(t)
-    assert H.dropped_patches(t, ch, SPEC).count() == 2
-
-
-def test_close_deleted(spark):
-    ch = _rows(spark, [(1, 0, "delete", [{"id": "1", "op_end": iso(d(25))}, {"id": "2", "op_end": iso(d(26))},
-                                         {"id": "5", "op_end": iso(d(26))}, {"id": "1", "op_end": iso(d(28))}])])
-    out = rows_of(H.close_deleted(_table(spark), ch, SPEC))
-    assert (1, "a", False, d(24), d(25)) in out and (2, "b", False, d(24), d(26)) in out
-    assert (3, "c", True, d(24), MAX) in out and len(out) == 5
-
-
-def test_upsert_replaces_by_start(spark):
-    ch = _rows(spark, [(1, 0, "replace", [
-        {"id": "1", "data": "z", "op_start": iso(d(24)), "op_end": iso(MAX), "op_active": "1"},
-        {"id": "9", "data": "n", "op_start": iso(d(20)), "op_end": iso(MAX), "op_active": "TRUE"}])])
-    out = rows_of(H.upsert(_table(spark), ch, SPEC, COLS))
-    assert (1, "z", True, d(24), MAX) in out and (1, "a", True, d(24), MAX) not in out
-    assert (9, "n", True, d(20), MAX) in out and len(out) == 6
-
-
-def test_apply_batch_rewound_key_loses_updates(spark):
-    ch = _rows(spark, [(1, 0, "earliest_start", [{"id": "3", "op_start": iso(d(24))}]),
-                       (1, 1, "update", [{"id": "3", "data": "q", "op_start": iso(d(26))}])])
-    out = rows_of(H.apply_batch(_table(spark), ch, SPEC, COLS))
-    assert [r for r in out if r[0] == 3] == []
-
-
-def y(n):
-    return dt.datetime(2000 + n, 1, 1, 1, 1, 1)
-
-
-OPEN = dt.datetime(9999, 12, 31, 11, 59, 59, 999999)
-SPEC_A = TableSpec.of([("a", "int"), ("start", "timestamp_ntz"), ("end", "timestamp_ntz"), ("active", "boolean")],
-                      ["a"], HISTORY, system=SYS)
-
-
-def test_add_column_at_time(spark):
-    t = spark.createDataFrame([(1, y(20), y(21), False), (2, y(20), OPEN, True)],
-                              "a int, start timestamp_ntz, end timestamp_ntz, active boolean")
-    out = H.add_column(t, SPEC_A, "b", "int", 3, y(21))
-    assert out.columns[-1] == "b"
-    assert rows_of(out, "a", "b", "start", "end", "active") == [
-        (1, None, y(20), y(21), False), (2, None, y(20), y(21) - US, False), (2, 3, y(21), OPEN, True)]
-    same = H.add_column(t.filter("a = 2"), SPEC_A, "b", "int", 3, y(20))
-    assert rows_of(same, "a", "b", "start", "end", "active") == [(2, 3, y(20), OPEN, True)]
-    with pytest.raises(ValueError):
-        H.add_column(t, SPEC_A, "b", "int", 3, y(1))
-    empty = H.add_column(t.limit(0), SPEC_A, "b", "int", 3, y(1))
-    assert empty.count() == 0 and "b" in empty.columns
-
-
-def test_drop_column_at_time(spark):
-    t = spark.createDataFrame([(1, 1, y(20), y(21), False), (2, 2, y(20), OPEN, True)],
-                              "a int, b int, start timestamp_ntz, end timestamp_ntz, active boolean")
-    out = H.drop_column(t, SPEC_A, "b", y(21))
-    assert rows_of(out, "a", "b", "start", "end", "active") == [
-        (1, 1, y(20), y(21), False), (2, None, y(21), OPEN, True), (2, 2, y(20), y(21) - US, False)]
-    same = H.drop_column(t.filter("a = 2"), SPEC_A, "b", y(20))
-    assert rows_of(same, "a", "b", "start", "end", "active") == [(2, None, y(20), OPEN, True)]
-    with pytest.raises(ValueError):
-        H.drop_column(t, SPEC_A, "b", y(1))
-
-
-def test_sync_skips_rejected_batch_and_applies_later_ones(spark):
-    from tablesync.plans import history_sync as HS
-    ch = _rows(spark, [
-        (1, 0, "update", [{"id": "1", "data": "x", "op_start": iso(d(26))}]),
-        (2, 0, "update", [{"id": "1", "data": "y", "op_start": iso(d(25))},
-                          {"id": "3", "data": "z", "op_start": iso(d(27))}]),
-        (3, 0, "update", [{"id": "3", "data": "w", "op_start": iso(d(28))}])])
-    assert sorted(r["batch_id"] for r in HS.possible_rejections(_table(spark), ch, SPEC).collect()) == [2]
-    out, outcomes = HS.sync_history(_table(spark), ch, SPEC, COLS)
-    assert [(o.batch_id, o.ok, o.reason) for o in outcomes] == [
-        (1, True, None), (2, False, "start_not_after_active"), (3, True, None)]
-    assert rows_of(out.select(*BASE_COLS)) == sorted([
-        (1, "d", False, d(23), d(24) - US), (1, "a", False, d(24), d(26) - US), (1, "x", True, d(26), MAX),
-        (2, "e", False, d(23), d(24) - US), (2, "b", True, d(24), MAX),
-        (3, "c", False, d(24), d(28) - US), (3, "w", True, d(28), MAX)])
-
-
-def test_sync_checks_flagged_batch_that_passes(spark):
-    from tablesync.plans import history_sync as HS
-    # Batch 2's patch is not later than the start batch 1 made, so the batch is checked; but
-    # batch 1 also closed that version, so there is no active version to reject against and
-    # the patch has nothing to copy.
-    ch = _rows(spark, [
-        (1, 0, "update", [{"id": "1", "data": "x", "op_start": iso(d(26))}]),
-        (1, 1, "delete", [{"id": "1", "op_end": iso(d(29))}]),
-        (2, 0, "update", [{"id": "1", "data": "y", "op_start": iso(d(25))}])])
-    assert [r["batch_id"] for r in HS.possible_rejections(_table(spark), ch, SPEC).collect()] == [2]
-    out, outcomes = HS.sync_history(_table(spark), ch, SPEC, COLS)
-    assert [(o.batch_id, o.ok) for o in outcomes] == [(1, True), (2, True)]
-    assert rows_of(out.filter("id = 1").select(*BASE_COLS)) == sorted([
-        (1, "d", False, d(23), d(24) - US), (1, "a", False, d(24), d(26) - US), (1, "x", False, d(26), d(29))])
-
-
-BASE_COLS = ["id", "data", "active", "start", "end"]
-
-
-def test_drop_column_without_a_name_fails(spark):
-    with pytest.raises(ValueError, match="must name a column"):
-        H.drop_column(_table(spark), SPEC, None, d(30))
+from tablesync.plans.history_sync import sync_history
+from tablesync.spec import DELETE, EARLIEST_START, HISTORY, REPLACE, UPDATE, TableSpec
+
+from . import models as M
+from .helpers import rows_of
+
+COLUMNS = [("account_id", "bigint"), ("valid_from", "timestamp_ntz"), ("valid_to", "timestamp_ntz"), ("is_active", "boolean"),
+           ("tier", "string"), ("balance", "int"), ("synced_at", "timestamp_ntz")]
+SPEC = TableSpec.of(COLUMNS, ["account_id"], HISTORY)
+DATA = ["tier", "balance"]
+CHANGES = ("batch_id bigint, file_no int, line_no int, file_kind string, account_id bigint, tier string, balance int, "
+           "op_start timestamp_ntz, op_end timestamp_ntz, op_active boolean, modified array<string>")
+OPEN = dt.datetime(9999, 12, 31, 23, 59, 59, 999999)
+
+
+def hour(n):
+    return dt.datetime(2031, 2, 1) + dt.timedelta(hours=n)
+
+
+def random_table(draw):
+    rows = []
+    for account in range(1, 9):
+        starts = sorted(draw.sample(range(40), draw.randrange(1, 5)))
+        for start, end in zip(starts, [*starts[1:], None]):
+            last = end is None
+            rows.append((account, hour(start), OPEN if last else hour(end) - M.US, draw.random() < (0.85 if last else 0.08), draw.choice("abc"), start, hour(start)))
+    return rows
+
+
+def random_changes(draw, batch, kinds, spread=60):
+    rows = []
+    for line in range(draw.randrange(5, 25)):
+        kind = draw.choice(kinds)
+        start = hour(draw.randrange(30 + 12 * batch, 30 + 12 * batch + spread))
+        listed = [c for c in DATA if draw.random() < 0.6] + (["op_active"] if kind == UPDATE and draw.random() < 0.1 else [])
+        values = {c: v for c, v in (("tier", draw.choice(["x", "y", None])), ("balance", draw.randrange(100))) if kind == REPLACE or c in listed}
+        rows.append((batch, 0, line, kind, draw.choice([*range(1, 11), None] if kind != REPLACE else range(1, 11)), values.get("tier"), values.get("balance"),
+                     None if kind == DELETE else start, start if kind in (DELETE, REPLACE) else None,
+                     draw.random() < 0.8 if kind == REPLACE else False if "op_active" in listed else None, listed))
+    return rows
+
+
+def modelled(table, batches):
+    """The table after the batches by the model, and what it says of each."""
+    versions = defaultdict(list)
+    for row in table:
+        versions[row[0]].append(dict(zip([n for n, _ in COLUMNS], row)))
+    names = [c.split(" ")[0] for c in CHANGES.split(", ")]
+    outcomes = {}
+    for batch in batches:
+        rows = [dict(zip(names, r)) | {"place": r[:3]} for r in batch]
+        outcomes[batch[0][0]] = M._history_batch(versions, rows, DATA)
+    return sorted((tuple(v[n] for n, _ in COLUMNS) for vs in versions.values() for v in vs), key=str), outcomes
+
+
+def found(df):
+    return sorted((tuple(r) for r in df.select(*SPEC.names).collect()), key=str)
+
+
+@pytest.mark.parametrize("kinds", [[EARLIEST_START], [UPDATE], [REPLACE], [DELETE], [EARLIEST_START, UPDATE, REPLACE, DELETE]])
+def test_one_batch_equals_model(spark, monkeypatch, kinds):
+    monkeypatch.setattr(H, "LONG_CHAIN", 2)
+    tried = 0
+    for seed in range(20):
+        draw = random.Random(seed)
+        table, changes = random_table(draw), random_changes(draw, 1, kinds, 3000)
+        want, outcomes = modelled(table, [changes])
+        rows = spark.createDataFrame(changes, CHANGES)
+        if not isinstance(outcomes[1], int):
+            continue
+        assert found(H.apply_batch(spark.createDataFrame(table, SPEC_DDL), rows, SPEC, DATA)) == want
+        tried += 1
+        if tried == 2:
+            return
+    pytest.fail("every batch was rejected")
+
+
+SPEC_DDL = ", ".join(f"{n} {t}" for n, t in COLUMNS)
+
+
+@pytest.mark.parametrize("seed", [1, 2])
+def test_sync_equals_model(spark, seed):
+    draw = random.Random(seed)
+    table = random_table(draw)
+    batches = [random_changes(draw, b, [EARLIEST_START, UPDATE, UPDATE, REPLACE, DELETE]) for b in range(1, 8)]
+    want, outcomes = modelled(table, batches)
+    out, told = sync_history(spark.createDataFrame(table, SPEC_DDL), spark.createDataFrame([r for b in batches for r in b], CHANGES), SPEC, DATA)
+    assert {o.batch_id: o.effects["dropped"] if o.ok else (o.reason, o.detail) for o in told} == outcomes
+    assert found(out) == want
+    assert {o.ok for o in told} == {True, False}
+    assert len(table) + sum(o.effects["rows"] for o in told) == len(want)
+
+
+def test_sync_without_changes(spark):
+    table = spark.createDataFrame(random_table(random.Random(5)), SPEC_DDL)
+    out, told = sync_history(table, spark.createDataFrame([], CHANGES), SPEC, DATA)
+    assert found(out) == found(table) and told == []
+
+
+def test_invalid_updates_fail_outside_a_sync(spark):
+    table = spark.createDataFrame([(1, hour(5), OPEN, True, "a", 1, None)], SPEC_DDL)
+    for starts in ([5], [7, 7]):
+        rows = spark.createDataFrame([(1, 0, k, UPDATE, 1, "b", None, hour(n), None, None, ["tier"]) for k, n in enumerate(starts)], CHANGES)
+        assert H.update_rejections(table, rows, SPEC).count() == 1
+        with pytest.raises(Exception, match="history update"):
+            H.update(table, rows, SPEC, DATA).collect()
+
+
+def test_timed_column_changes(spark):
+    table = spark.createDataFrame([(1, hour(0), hour(9), False, "a", 1, None), (1, hour(10), OPEN, True, "b", 2, None), (2, hour(20), OPEN, True, None, 3, None)], SPEC_DDL)
+    added = H.add_column(table, SPEC, "fee", "int", "4", hour(20))
+    assert rows_of(added, "account_id", "valid_from", "valid_to", "is_active", "fee") == [
+        (1, hour(0), hour(9), False, None), (1, hour(10), hour(20) - M.US, False, None), (1, hour(20), OPEN, True, 4), (2, hour(20), OPEN, True, 4)]
+    dropped = H.drop_column(table, SPEC, "tier", hour(30))
+    assert rows_of(dropped, "account_id", "valid_from", "is_active", "tier") == [
+        (1, hour(0), False, "a"), (1, hour(10), False, "b"), (1, hour(30), True, None), (2, hour(20), True, None)]
+    for column, at in (("tier", 19), (None, 30), ("unknown", 30)):
+        with pytest.raises(ValueError):
+            H.drop_column(table, SPEC, column, hour(at))
+    assert H.add_column(table.limit(0), SPEC, "fee", "int", "4", hour(0)).columns[-1] == "fee"

@@ -34,6 +34,14 @@ def data(request, spark):
     return d, rows, failed
 
 
+@pytest.fixture(scope="module")
+def history_rows(spark, data):
+    """The rows of history batches that have all their times."""
+    d, rows, _ = data
+    missing = M.missing_times(_dicts(read_table(spark, d, "account_changes")), _dicts(read_table(spark, d, "batch_files")))
+    return {p: r for p, r in rows.items() if p[0] not in missing}
+
+
 def test_decode_matches_model(spark, data):
     d, rows, failed = data
     df = feed_jobs.decode_change_types(spark, d)
@@ -70,8 +78,8 @@ def test_apply_live_batch_matches_model(spark, data):
     assert norm(got) == norm(want)
 
 
-def test_sync_history_matches_model(spark, data):
-    d, rows, _ = data
+def test_sync_history_matches_model(spark, data, history_rows):
+    d, rows = data[0], history_rows
     table = _dicts(read_table(spark, d, "account_versions"))
     want, _ = M.sync_history(table, rows)
     got = _dicts(history_jobs.sync_history_table(spark, d))
@@ -79,13 +87,13 @@ def test_sync_history_matches_model(spark, data):
     assert _canon(got, cols) == _canon(want, cols)
 
 
-def test_history_batch_effects_match_model(spark, data):
-    d, rows, _ = data
+def test_history_batch_effects_match_model(spark, data, history_rows):
+    d, rows = data[0], history_rows
     table = _dicts(read_table(spark, d, "account_versions"))
     want_rows, outcomes = M.sync_history(table, rows)
     eff = {r["batch_id"]: r for r in _dicts(history_jobs.history_batch_effects(spark, d))}
     for b, ok in outcomes.items():
-        assert eff[b]["ok"] == ok, b
+        assert eff[b]["ok"] == isinstance(ok, int), b
     last = eff[max(eff)]
     assert last["n_after"] == len(want_rows)
     assert last["n_active_after"] == sum(1 for v in want_rows if v["is_active"] is True)

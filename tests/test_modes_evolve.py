@@ -1,4 +1,4 @@
-"""Mode conversions, schema evolution and key checks on small inputs."""
+"""Conversions between table modes and schema changes, on a table of library loans."""
 
 from __future__ import annotations
 
@@ -9,132 +9,76 @@ import pytest
 
 from tablesync.operators import evolve as E
 from tablesync.operators import modes
-from tablesync.spec import SystemColumns, TableSpec
+from tablesync.spec import MAX_TS, MIN_TS, TableSpec
 
 from .helpers import MAX, MIN, rows_of
 
-SYS = SystemColumns(start="start", end="end", active="active", synced="synced", deleted="deleted")
-OPEN = dt.datetime(9999, 12, 31, 11, 59, 59, 999999)
+LOANS = "card int, title string, lost boolean, seen timestamp_ntz"
+SPEC = TableSpec.of([tuple(c.split(" ")) for c in LOANS.split(", ")], ["card"])
 
 
-def y(n):
-    return dt.datetime(2000 + n, 1, 1, 1, 1, 1)
+def month(n):
+    return dt.datetime(2031, n, 9, 7, 30)
 
 
-def test_live_to_soft_delete(spark):
-    t = spark.createDataFrame([(1,), (2,)], "a int")
-    assert rows_of(modes.live_to_soft_delete(t, "deleted")) == [(1, False), (2, False)]
+@pytest.fixture(scope="module")
+def loans(spark):
+    return spark.createDataFrame([(31, "Emma", False, month(3)), (32, "Dune", True, month(8)), (33, "Ulysses", None, None)], LOANS)
 
 
-def test_live_to_history_and_back_is_identity(spark):
-    t = spark.createDataFrame([(1,), (2,)], "a int")
-    h = modes.live_to_history(t, y(20), SYS)
-    assert rows_of(h) == [(1, y(20), MAX, True), (2, y(20), MAX, True)]
-    assert rows_of(modes.history_to_live(h, ["a"], system=SYS)) == rows_of(t)
-    assert rows_of(modes.soft_delete_to_live(modes.live_to_soft_delete(t, "deleted"), "deleted")) == rows_of(t)
+def test_between_live_and_other_modes(loans):
+    assert set(modes.live_to_soft_delete(loans.drop("lost"), "lost").select("lost").distinct().collect()) == {(False,)}
+    history = modes.live_to_history(loans, month(5))
+    assert rows_of(history, "card", "valid_from", "valid_to", "is_active") == [(c, month(5), MAX, True) for c in (31, 32, 33)]
+    assert rows_of(modes.history_to_live(history, ["card"])) == rows_of(loans)
+    assert rows_of(modes.soft_delete_to_live(loans, "lost")) == [(31, "Emma", month(3)), (33, "Ulysses", None)]
 
 
-def test_soft_delete_to_live_keeps_null_flags(spark):
-    t = spark.createDataFrame([(1, False), (2, True), (3, None)], "a int, deleted boolean")
-    assert rows_of(modes.soft_delete_to_live(t, "deleted")) == [(1,), (3,)]
+def test_soft_deleted_rows_become_closed_versions(loans):
+    out = modes.soft_delete_to_history(loans, "lost", "seen")
+    assert rows_of(out, "card", "valid_from", "valid_to", "is_active") == [(31, month(8), MAX, True), (32, MIN, MIN, False), (33, month(8), MAX, True)]
+    assert (MAX_TS[:4], MIN_TS[:4]) == ("9999", "1000") and "lost" not in out.columns
 
 
-def test_soft_delete_to_history(spark):
-    t = spark.createDataFrame([(1, y(20), False), (2, y(22), True), (3, None, None)],
-                              "a int, synced timestamp_ntz, deleted boolean")
-    out = rows_of(modes.soft_delete_to_history(t, "deleted", "synced", SYS))
-    assert out == [(1, y(20), y(22), MAX, True), (2, y(22), MIN, MIN, False), (3, None, y(22), MAX, True)]
+def test_latest_versions_count(spark):
+    versions = [(31, "Emma", month(1), month(2), False), (31, "Persuasion", month(3), month(4), False), (32, "Dune", month(1), MAX, True), (33, "Ulysses", month(2), MAX, None)]
+    history = spark.createDataFrame(versions, "card int, title string, valid_from timestamp_ntz, valid_to timestamp_ntz, is_active boolean")
+    assert rows_of(modes.history_to_live(history, ["card"])) == [(32, "Dune")]
+    assert rows_of(modes.history_to_live(history, ["card"], keep_deleted_rows=True)) == [(31, "Persuasion"), (32, "Dune"), (33, "Ulysses")]
+    assert rows_of(modes.history_to_soft_delete(history, ["card"], "gone")) == [(31, "Persuasion", True), (32, "Dune", False), (33, "Ulysses", True)]
+    assert modes.history_to_soft_delete(history, [], "gone").count() == len(versions)
 
 
-def _hist(spark, rows):
-    return spark.createDataFrame(rows, "a int, start timestamp_ntz, end timestamp_ntz, active boolean")
+def test_new_definitions(loans):
+    wider = TableSpec.of([("card", "int"), ("title", "string"), ("seen", "date"), ("shelf", "string")], ["card"])
+    assert [(p.column_name, p.action) for p in E.plan_change(SPEC, wider)] == [("card", "keep"), ("title", "keep"), ("lost", "drop"), ("seen", "retype"), ("shelf", "add")]
+    assert E.evolve_schema(loans, SPEC, wider).dtypes == [("card", "int"), ("title", "string"), ("lost", "boolean"), ("seen", "date"), ("shelf", "string")]
+    assert "lost" not in E.evolve_schema(loans, SPEC, wider, drop_columns=True).columns
+    by_title = TableSpec.of([("title", "string"), ("card", "bigint"), ("shelf", "string")], ["title"])
+    assert rows_of(E.evolve_schema(loans, SPEC, by_title)) == [("Dune", 32, None), ("Emma", 31, None), ("Ulysses", 33, None)]
 
 
-def test_history_to_live(spark):
-    t = _hist(spark, [(1, y(20), y(21), False), (2, y(20), OPEN, True)])
-    assert rows_of(modes.history_to_live(t, ["a"], system=SYS)) == [(2,)]
-    assert rows_of(modes.history_to_live(t, ["a"], keep_deleted_rows=True, system=SYS)) == [(1,), (2,)]
+def test_keys_are_checked(loans, spark):
+    twice = loans.union(loans.filter("card = 32")).union(spark.createDataFrame([(None, "Emma", None, None)], LOANS))
+    assert rows_of(E.key_violations(twice, ["card"])) == [(None, 1, True), (32, 2, False)]
+    with pytest.raises(ValueError, match="NULL or repeated"):
+        E.require_unique_keys(twice, ["card"])
+    for change in (lambda: E.drop_columns(loans, SPEC, ["card"]), lambda: E.change_column_type(loans, SPEC, "card", "bigint")):
+        with pytest.raises(ValueError, match="rekey"):
+            change()
 
 
-def test_history_to_live_keep_deleted_takes_latest_version(spark):
-    t = spark.createDataFrame([(1, "old", y(20), y(21), False), (1, "new", y(21), y(22), False)],
-                              "a int, v string, start timestamp_ntz, end timestamp_ntz, active boolean")
-    assert rows_of(modes.history_to_live(t, ["a"], keep_deleted_rows=True, system=SYS)) == [(1, "new")]
-
-
-def test_history_to_soft_delete(spark):
-    t = _hist(spark, [(1, y(20), y(21), False), (1, y(21), OPEN, True), (2, y(20), OPEN, True), (3, y(20), y(21), False)])
-    assert rows_of(modes.history_to_soft_delete(t, ["a"], "deleted", SYS)) == [(1, False), (2, False), (3, True)]
-    t2 = _hist(spark, [(1, y(20), y(21), False), (1, y(21), OPEN, True), (2, y(22), OPEN, True), (3, y(23), y(21), False)])
-    assert rows_of(modes.history_to_soft_delete(t2, [], "deleted", SYS)) == [(1, False), (1, True), (2, False), (3, True)]
-
-
-SPEC_AB = TableSpec.of([("a", "int"), ("b", "int")], [])
-
-
-def test_evolve_retypes_and_appends(spark):
-    t = spark.createDataFrame([(5, 6)], "a int, b int")
-    new = TableSpec.of([("a", "string"), ("b", "bigint"), ("c", "bigint")], [])
-    out = E.evolve_schema(t, SPEC_AB, new)
-    assert out.dtypes == [("a", "string"), ("b", "bigint"), ("c", "bigint")]
-    assert rows_of(out) == [("5", 6, None)]
-    same = E.evolve_schema(t, SPEC_AB, TableSpec.of([("a", "int")], []))
-    assert same.columns == ["a", "b"]
-    dropped = E.evolve_schema(t, SPEC_AB, TableSpec.of([("a", "int")], []), drop_columns=True)
-    assert dropped.columns == ["a"]
-
-
-def test_change_column_type_decimal(spark):
-    t = spark.createDataFrame([(decimal.Decimal("5.123"),)], "a decimal(38,30)")
-    out = E.change_column_type(t, TableSpec.of([("a", "decimal(38,30)")], []), "a", "decimal(10,5)")
-    assert out.collect()[0][0] == decimal.Decimal("5.12300")
-    too_big = spark.createDataFrame([(decimal.Decimal("123456.78"),)], "a decimal(18,2)")
-    with pytest.raises(Exception):
-        E.change_column_type(too_big, TableSpec.of([("a", "decimal(18,2)")], []), "a", "decimal(6,2)").collect()
-
-
-def test_rekey_and_violations(spark):
-    t = spark.createDataFrame([(1,), (2,)], "a int")
-    out = E.rekey(t, TableSpec.of([("a", "bigint"), ("b", "bigint")], ["a"]))
-    assert out.dtypes == [("a", "bigint"), ("b", "bigint")] and rows_of(out) == [(1, None), (2, None)]
-    dup = spark.createDataFrame([(1, "x"), (1, "x"), (2, None), (3, "y")], "a int, c string")
-    assert rows_of(E.key_violations(dup, ["a", "c"])) == [(1, "x", 2, False), (2, None, 1, True)]
-    with pytest.raises(ValueError):
-        E.require_unique_keys(dup, ["a", "c"])
-
-
-def test_add_rename_copy_set(spark):
-    t = spark.createDataFrame([(decimal.Decimal("123"),), (decimal.Decimal("124"),)], "a decimal(8,4)")
-    spec = TableSpec.of([("a", "decimal(8,4)")], [])
-    added, spec2 = E.add_column_with_default(t, spec, "b", "int", "1")
-    assert rows_of(added, "b") == [(1,), (1,)] and spec2.default_of("b") == "1"
-    renamed, spec3 = E.rename_column(t, TableSpec.of([("a", "decimal(8,4)")], ["a"]), "a", "z")
-    assert renamed.columns == ["z"] and spec3.keys == ("z",)
-    with pytest.raises(ValueError):
-        E.rename_column(t, spec, "missing", "q")
-    copied = E.copy_column(t, "a", "b")
-    assert copied.dtypes == [("a", "decimal(8,4)"), ("b", "decimal(8,4)")]
-    with pytest.raises(ValueError):
-        E.copy_column(t, "missing", "b")
-    s = spark.createDataFrame([(1,), (2,), (3,)], "a int")
-    assert rows_of(E.set_column_value(s, "a", "4")) == [(4,), (4,), (4,)]
-    assert rows_of(E.set_column_value(s, "a", None)) == [(None,)] * 3
-    with pytest.raises(ValueError):
-        E.set_column_value(s, "missing", "4")
-
-
-def test_drop_key_column_is_a_rekey(spark):
-    t = spark.createDataFrame([(1, 2)], "a int, b int")
-    with pytest.raises(ValueError):
-        E.drop_columns(t, TableSpec.of([("a", "int"), ("b", "int")], ["b"]), ["b"])
-    assert E.drop_columns(t, SPEC_AB, ["b"]).columns == ["a"]
-
-
-def test_plan_change(spark):
-    old = TableSpec.of([("a", "int"), ("b", "int"), ("k", "int")], ["k"])
-    new = TableSpec.of([("a", "bigint"), ("k", "int"), ("c", "string")], ["k"])
-    assert [(p.column_name, p.action) for p in E.plan_change(old, new)] == [
-        ("a", "retype"), ("b", "drop"), ("k", "keep"), ("c", "add")]
-    rekeyed = TableSpec.of([("a", "int"), ("b", "int"), ("k", "bigint")], ["k"])
-    assert ("k", "rekey") in [(p.column_name, p.action) for p in E.plan_change(old, rekeyed)]
-
+def test_single_columns(loans, spark):
+    fined, spec = E.add_column_with_default(loans, SPEC, "fine", "decimal(6,2)", "1.5")
+    assert {r[0] for r in fined.select("fine").collect()} == {decimal.Decimal("1.50")} and spec.default_of("fine") == "1.5"
+    renamed, spec = E.rename_column(loans, SPEC, "card", "reader")
+    assert renamed.columns[0] == "reader" and spec.keys == ("reader",)
+    assert rows_of(E.copy_column(loans, "title", "named"), "named") == [("Dune",), ("Emma",), ("Ulysses",)]
+    assert {r[0] for r in E.set_column_value(loans, "seen", "2031-01-09 07:30:00").select("seen").collect()} == {month(1)}
+    assert {r[0] for r in E.set_column_value(loans, "seen", None).select("seen").collect()} == {None}
+    assert E.drop_columns(loans, SPEC, ["lost"]).columns == ["card", "title", "seen"]
+    for change in (lambda: E.rename_column(loans, SPEC, "shelf", "x"), lambda: E.copy_column(loans, "shelf", "x"), lambda: E.set_column_value(loans, "shelf", "x")):
+        with pytest.raises(ValueError, match="does not exist"):
+            change()
+    with pytest.raises(Exception, match="does not fit"):
+        E.change_column_type(loans, SPEC, "title", "int").collect()

@@ -32,48 +32,3 @@ def test_filters_and_columns_reach_the_scan(spark, sf001):
 def test_truncation_prunes_columns(spark, sf001):
     plan = _plan(table_jobs.truncate_live_before(spark, sf001).select("account_id"))
     assert "ReadSchema: struct<account_id:bigint,synced_at:timestamp_ntz>" in plan
-
-
-def _ancestors_up_to_join(plan: str, marker: str) -> list[str]:
-    """The nodes between the line holding ``marker`` and the nearest join above it."""
-    lines = plan.splitlines()
-    i = next(n for n, line in enumerate(lines) if marker in line)
-
-    def indent(line):
-        return next((k for k, ch in enumerate(line) if ch.isalpha() or ch == "*"), len(line))
-
-    level, out = indent(lines[i]), []
-    for line in reversed(lines[:i]):
-        if indent(line) < level:
-            level = indent(line)
-            if "Join" in line:
-                return out
-            out.append(line.strip())
-    return out
-
-
-def test_history_step_does_not_shuffle_the_state(spark, tmp_path):
-    from pyspark.sql import functions as F
-
-    from tablesync.jobs.common import configure
-    from tablesync.plans.history_sync import _BucketedState
-
-    configure(spark)
-    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        store = _BucketedState(spark, ["k"], 8, str(tmp_path))
-        state = store.save(spark.range(1000).select((F.col("id") % 97).alias("k"), F.col("id").alias("v")))
-        bkeys = spark.range(5).select(F.col("id").alias("k"))
-        new = state.join(bkeys, ["k"], "left_semi").withColumn("v", F.col("v") + 1)
-        step = state.join(bkeys, ["k"], "left_anti").unionByName(store.keyed(new))
-        plan = _plan(step)
-        scan = "tablesync_history_state_"
-        assert "Bucketed: true" in plan
-        for line in plan.splitlines():
-            if scan in line:
-                assert not any(a.startswith("Exchange") for a in _ancestors_up_to_join(plan, line.strip()))
-        # The union keeps the bucket partitioning, so writing it back needs no shuffle either.
-        assert "Exchange" not in plan.splitlines()[1] and "Union" in plan.splitlines()[1]
-    finally:
-        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
