@@ -170,7 +170,9 @@ def count_phrases(docs: DataFrame, text_col: str = "text", lang_col: str = "lang
     groups = 1 + 2 * total // group_suffixes
     dealt = rows.mapInArrow(_dealing(frequent, frequent_pairs), "lang string, prefix string, split boolean, first string, second string, third string, n binary")
     dealt = dealt.withColumn("group", F.pmod(F.xxhash64("lang", "prefix"), F.lit(groups))).drop("prefix")
-    nodes = dealt.groupBy("group").applyInArrow(_growing(least), "lang string, first string, second string, third string, n long")
+    # As many tasks as the groups need, so that a task reads no more when the texts grow.
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), groups // 4)
+    nodes = dealt.repartition(tasks, "group").groupBy("group").applyInArrow(_growing(least), "lang string, first string, second string, third string, n long")
     return words, stored(nodes.unionByName(split.withColumn("third", F.lit(None).cast("string"))), "phrases")
 
 
