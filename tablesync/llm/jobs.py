@@ -93,10 +93,8 @@ def token_totals_by_source(spark: SparkSession, batches: dict[str, DataFrame], f
     definition = tokenizer_file(f"{TOKENIZER}.json")
     folder = folder or scratch_dir(spark, "token-totals")
     for batch_id, changes in batches.items():
-        counted = token_totals.count_tokens(changes, definition)
-        if "old_text" in changes.columns:
-            counted = token_totals.count_tokens(counted.withColumnRenamed("tokens", "new_tokens"), definition, "old_text").withColumnsRenamed(
-                {"tokens": "old_tokens", "new_tokens": "tokens"})
+        texts = {"text": "tokens"} | ({"old_text": "old_tokens"} if "old_text" in changes.columns else {})
+        counted = token_totals.count_tokens(changes, definition, texts)
         token_totals.commit_batch(counted.withColumn("tokenizer_version", F.lit(TOKENIZER)), folder, batch_id)
     return token_totals.read_totals(spark, folder)
 

@@ -20,19 +20,21 @@ _COMMITS = "batch_id string, attempt string"
 _SUMS = "attempt string, source string, lang string, tokenizer_version string, documents long, tokens long"
 
 
-def count_tokens(docs: DataFrame, definition: str, text_col: str = "text") -> DataFrame:
-    """`docs` with `tokens` in place of the text: the number of tokens of the whole text, 0 for a null one."""
+def count_tokens(docs: DataFrame, definition: str, texts: dict[str, str] | None = None) -> DataFrame:
+    """`docs` with the number of tokens in place of each text, 0 for a null one. `texts` names the columns and their counts; it is `text` and `tokens` unless given."""
+    texts = texts or {"text": "tokens"}
     shared = docs.sparkSession.sparkContext.broadcast(definition)
-    others = [c for c in docs.columns if c not in (text_col, "tokens")]
+    others = [c for c in docs.columns if c not in (*texts, *texts.values())]
 
     def counting(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = WordTokenizer(shared.value)
         for batch in batches:
             for part in text_parts(batch, len(others)):
-                yield pa.RecordBatch.from_arrays([*part.columns[:-1], pa.array(encoder.count(part.column(len(others))))], [*others, "tokens"])
+                counts = [pa.array(encoder.count(c)) for c in part.columns[len(others) :]]
+                yield pa.RecordBatch.from_arrays([*part.columns[: len(others)], *counts], [*others, *texts.values()])
 
-    rows = docs.select(*others, F.col(text_col).cast("string").alias(text_col))
-    return rows.mapInArrow(counting, docs.select(*others).withColumn("tokens", F.lit(0).cast("long")).schema)
+    rows = docs.select(*others, *[F.col(c).cast("string").alias(c) for c in texts])
+    return rows.mapInArrow(counting, docs.select(*others, *[F.lit(0).cast("long").alias(c) for c in texts.values()]).schema)
 
 
 def commit_batch(changes: DataFrame, folder: str, batch_id: str) -> bool:

@@ -68,8 +68,10 @@ class WordTokenizer:
         # The replacement comes first: it writes a new array, and ascii_lower misreads slices of one.
         texts = pc.replace_substring(pc.fill_null(texts.cast(pa.large_string()), ""), "\n", " ")
         # Special tokens are found before a tokenizer lowers letters, so texts that would gain one are left as they are.
-        if self._folds and not any(pc.any(pc.match_substring(texts, t, ignore_case=True)).as_py() for t in self._special):
-            texts = pc.ascii_lower(texts)
+        if self._folds:
+            lower = pc.ascii_lower(texts)
+            if not any(pc.any(pc.match_substring(lower, t.lower())).as_py() for t in self._special):
+                texts = lower
         words = pc.split_pattern(texts, " ")
         bounds = np.asarray(words.offsets)
         coded = words.flatten().dictionary_encode()
