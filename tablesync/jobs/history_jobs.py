@@ -120,6 +120,13 @@ def history_as_of(spark: SparkSession, base_dir: str) -> DataFrame:
     return H.as_of(_table(spark, base_dir), SPEC, AS_OF)
 
 
+def limit_account_states(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each spending limit beside its account as it stood when the limit was last set."""
+    limits = read_table(spark, base_dir, "account_limits").select("account_id", "currency", "limit_id", "max_amount", "updated_at")
+    return H.as_of_each(limits, "updated_at", _table(spark, base_dir), SPEC, ["account_id", "currency"],
+                        {"version_from": "valid_from", "holder": "holder", "tier": "tier", "balance": "balance", "account_currency": "currency"})
+
+
 def _state_at(at: str):
     """When a version is valid at a moment, its start; so the greatest one is the state then."""
     return F.when(instant(at).between(F.col("valid_from"), F.col("valid_to")), F.col("valid_from"))
@@ -168,9 +175,8 @@ def active_version_violations(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def history_continuity_check(spark: SparkSession, base_dir: str) -> DataFrame:
     """Gaps and overlaps between consecutive versions of each account."""
-    t = _table(spark, base_dir)
-    w = Window.partitionBy("account_id").orderBy("valid_from")
-    nxt = t.select("account_id", "valid_from", "valid_to", F.lead("valid_from").over(w).alias("next_valid_from"))
+    t = _table(spark, base_dir).select("account_id", "valid_from", "valid_to")
+    nxt = H.with_next_start(t, SPEC, "next_valid_from")
     expected = minus_micro(F.col("next_valid_from"))
     return (nxt.filter(F.col("next_valid_from").isNotNull()
                        & ~F.col("valid_to").eqNullSafe(expected))
@@ -220,6 +226,13 @@ WHERE next_valid_from IS NOT NULL
   AND (valid_to IS NULL OR valid_to <> next_valid_from - INTERVAL 1 MICROSECOND)
 """
 
+LIMIT_ACCOUNT_STATES_SQL = """
+SELECT l.account_id, l.currency, l.limit_id, l.max_amount, l.updated_at, v.valid_from AS version_from, v.holder, v.tier, v.balance,
+       v.currency AS account_currency
+FROM account_limits l LEFT JOIN account_versions v ON v.account_id = l.account_id AND l.updated_at BETWEEN v.valid_from AND v.valid_to
+QUALIFY row_number() OVER (PARTITION BY l.account_id, l.currency ORDER BY v.valid_from DESC NULLS LAST) = 1
+"""
+
 VERSIONS_PER_ACCOUNT_SQL = """
 WITH p AS (SELECT account_id, count(*) AS n, bool_or(coalesce(is_active, false)) AS has_active
            FROM account_versions GROUP BY account_id)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablesync.functions.decode import parse_value
 from tablesync.jobs.common import HISTORY_TABLE, LIVE_TABLE, read_table, rejections, run_database, unusable
 from tablesync.operators import live
 from tablesync.plans.history_sync import sync_history
@@ -90,13 +91,31 @@ def sync_landing_to_history(spark: SparkSession, base_dir: str) -> DataFrame:
     return W.save_synced(spark, out, ACCOUNT_VERSIONS, W.qualified(HISTORY_TABLE, run_database(spark)), failed)
 
 
+def _limit_files(spark, base_dir, kind=None):
+    """The limits' change files, one row each, and their parsed rows. The secret keys stay in their column: no plan or log shows one."""
+    files = read_table(spark, base_dir, "limit_files").dropDuplicates(["batch_id", "file_no"]).withColumn("target_table", F.lit("account_limits"))
+    if kind is not None:
+        files = files.filter(F.col("file_kind") == kind)
+    return files, L.parse_files(L.decrypt(files), LIMIT_LAYOUT.cell_names).drop("file_name")
+
+
+def delete_limits_any_case(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Apply the limits' delete files as a store does that ignores case in text keys, so that 'eur' removes 'EUR'.
+
+    `n_alike` counts the remaining limits that such a store can't tell apart: above 1, the table can't move there as it is."""
+    files, parsed = _limit_files(spark, base_dir, DELETE)
+    markers = files.select("batch_id", "file_no", "file_kind", "null_marker")
+    deletes = parsed.join(markers, ["batch_id", "file_no"]).select(
+        "file_kind", *[F.when(F.col(k) != F.col("null_marker"), parse_value(F.col(k), t)).alias(k) for k, t in LIMIT_LAYOUT.keys])
+    limits = read_table(spark, base_dir, "account_limits")
+    return live.count_alike(live.delete_by_key(limits, deletes, ACCOUNT_LIMITS, ignore_case=True), ACCOUNT_LIMITS, "n_alike")
+
+
 def sync_encrypted_limits(spark: SparkSession, base_dir: str) -> DataFrame:
     """Bring the spending limits up to date from encrypted change files, keyed by account and currency.
 
-    The keys stay in their column: no plan or log shows one. Stores the table under its key, with the list of failed batches."""
-    files = read_table(spark, base_dir, "limit_files").dropDuplicates(["batch_id", "file_no"]).withColumn("target_table", F.lit("account_limits"))
-    columns = LIMIT_LAYOUT.cell_names
-    parsed = L.parse_files(L.decrypt(files), columns).drop("file_name")
+    Stores the table under its key, with the list of failed batches."""
+    files, parsed = _limit_files(spark, base_dir)
     dec = decode_changes(parsed, files.drop("secret_key", "content"), LIMIT_LAYOUT, store=True)
     out = live.sync_batches(conform(read_table(spark, base_dir, "account_limits"), ACCOUNT_LIMITS), dec.rows, ACCOUNT_LIMITS, LIMIT_LAYOUT.data_names)
     return W.save_synced(spark, out, ACCOUNT_LIMITS, W.qualified("account_limits", run_database(spark)), dec.failed_batches)

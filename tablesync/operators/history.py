@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablesync.spec import DELETE, EARLIEST_START, REPLACE, UPDATE, TableSpec, instant, minus_micro
+from tablesync.spec import DELETE, EARLIEST_START, REPLACE, UPDATE, TableSpec, instant, max_ts, minus_micro
 
 OP_START, OP_END, OP_ACTIVE = "op_start", "op_end", "op_active"
 NOT_LATER, REPEATED = "start_not_later", "repeated_start"
@@ -299,3 +299,44 @@ def as_of(table: DataFrame, spec: TableSpec, at) -> DataFrame:
     s = spec.system
     at_c = instant(at)
     return table.filter((F.col(s.start) <= at_c) & (F.col(s.end) >= at_c))
+
+
+def with_next_start(table: DataFrame, spec: TableSpec, name: str) -> DataFrame:
+    """Add the start of the key's next version, NULL for its last one.
+
+    A window holds one month of a key's versions; the first start of each month is carried over to the one before, so
+    that a key with very many versions isn't one task's work."""
+    keys, s = list(spec.keys), spec.system
+    dated = table.withColumn("__month", F.trunc(s.start, "month"))
+    months = (dated.groupBy(*keys, "__month").agg(F.min(s.start).alias("__first"))
+              .select(*keys, "__month", F.lead("__first").over(Window.partitionBy(*keys).orderBy("__month")).alias("__later")))
+    within = F.lead(s.start).over(Window.partitionBy(*keys, "__month").orderBy(s.start))
+    return dated.join(months, keys + ["__month"]).select(*table.columns, F.coalesce(within, "__later").alias(name))
+
+
+def repair(table: DataFrame, spec: TableSpec) -> DataFrame:
+    """Mend ends and flags so that no versions of a key overlap and at most its last one is active.
+
+    A version ends before the next one starts. A key's last version is active if its end is open, that is NULL or on the
+    last day that tables hold, and closed otherwise, whatever its flag said. Gaps stay: a key may be deleted and return."""
+    s = spec.system
+    following, end = F.col("__next"), F.col(s.end)
+    limit = minus_micro(following)
+    is_open = following.isNull() & (end.isNull() | (F.to_date(end) == F.to_date(max_ts())))
+    mended = {s.end: F.when(is_open, max_ts()).when(following.isNotNull() & (end.isNull() | (end > limit)), limit).otherwise(end),
+              s.active: is_open}
+    return with_next_start(table, spec, "__next").select(*[mended.get(c, F.col(c)).alias(c) for c in table.columns])
+
+
+def as_of_each(moments: DataFrame, at: str, table: DataFrame, spec: TableSpec, id_columns, columns: dict[str, str]) -> DataFrame:
+    """Each row of `moments` beside its key's version at the row's own time `at`, both ends inclusive.
+
+    `id_columns` tell the rows of `moments` apart and include the key. `columns` gives the columns to add, each with the version's column
+    that it shows; they are NULL where no version holds. Of several versions that hold, the one that started last counts."""
+    keys, s = list(spec.keys), spec.system
+    asked = moments.select(*id_columns, F.col(at).alias("__at"))
+    versions = table.select(*keys, F.col(s.start).alias("__start"), F.col(s.end).alias("__end"),
+                            F.struct(*[F.col(shown).alias(c) for c, shown in columns.items()]).alias("__version"))
+    held = (asked.join(versions, keys).filter(F.col("__at").between(F.col("__start"), F.col("__end")))
+            .groupBy(*id_columns).agg(F.max_by("__version", "__start").alias("__version")))
+    return moments.join(held, list(id_columns), "left").select(*moments.columns, *[F.col("__version")[c].alias(c) for c in columns])

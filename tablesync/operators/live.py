@@ -17,7 +17,7 @@ turn equals this per-key reduction.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablesync.spec import DELETE, REPLACE, UPDATE, TableSpec
@@ -114,11 +114,26 @@ def partial_update(table: DataFrame, patches: DataFrame, spec: TableSpec, change
     return fold_changes(table, _only(patches, UPDATE), spec, change_columns)
 
 
-def delete_by_key(table: DataFrame, deletes: DataFrame, spec: TableSpec) -> DataFrame:
-    """Remove rows whose key a delete row names. NULL and unknown keys match nothing."""
+def any_case(spec: TableSpec) -> dict:
+    """The key's columns as a store compares them that ignores case in text."""
+    return {k: F.lower(k) if spec.types[k] == "string" else F.col(k) for k in spec.keys}
+
+
+def delete_by_key(table: DataFrame, deletes: DataFrame, spec: TableSpec, ignore_case: bool = False) -> DataFrame:
+    """Remove rows whose key a delete row names. NULL and unknown keys match nothing. Text keys must be equal to the
+    letter, or with ``ignore_case`` in lower case; white space and accents count either way."""
     keys = list(spec.keys)
-    gone = _only(deletes, DELETE).filter(_key_cond(keys)).select(*keys).distinct()
-    return table.join(gone, keys, "left_anti").select(*table.columns)
+    gone = _only(deletes, DELETE).filter(_key_cond(keys))
+    if not ignore_case:
+        return table.join(gone.select(*keys).distinct(), keys, "left_anti").select(*table.columns)
+    compared = {f"__{k}": c for k, c in any_case(spec).items()}
+    named = gone.select(*[c.alias(n) for n, c in compared.items()]).distinct()
+    return table.withColumns(compared).join(named, list(compared), "left_anti").select(*table.columns)
+
+
+def count_alike(table: DataFrame, spec: TableSpec, name: str) -> DataFrame:
+    """Add how many rows have the row's key when case is ignored, itself included."""
+    return table.withColumn(name, F.count(F.lit(1)).over(Window.partitionBy(*any_case(spec).values())))
 
 
 def soft_delete_by_key(table: DataFrame, deletes: DataFrame, spec: TableSpec) -> DataFrame:

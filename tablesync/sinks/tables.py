@@ -21,6 +21,7 @@ from tablesync.spec import HISTORY, TableSpec, conform
 KEYS_PROP = "tablesync.keys"
 MODE_PROP = "tablesync.mode"
 DEFAULTS_PROP = "tablesync.defaults"
+JSON_PROP = "tablesync.json_columns"
 _NAME = re.compile(r"^[a-z0-9_]+$")
 
 

@@ -11,11 +11,13 @@ one after another, each with its own phases.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tablesync.operators import live
+from tablesync.operators import live, states
 from tablesync.plans.history_sync import sync_history
 from tablesync.sinks import tables as W
 from tablesync.sources.changes import PLACE, decode_changes, distinct_rows, with_manifest
@@ -100,6 +102,41 @@ def history_batch_writer(table: str, spec: TableSpec, manifest: DataFrame, targe
     return apply
 
 
+def committed_changes(spark: SparkSession, log: str) -> DataFrame:
+    """The rows of a change log that belong to finished micro-batches."""
+    return spark.table(log).join(spark.table(f"{log}_commits").select("attempt"), "attempt", "left_semi").drop("attempt")
+
+
+def create_change_log(spark: SparkSession, log: str, spec: TableSpec, layout: ChangeLayout = ACCOUNT_LAYOUT) -> None:
+    """Create an empty change log, and the table that says which of its parts count."""
+    columns = [("batch_id", "bigint"), *[(k, spec.types[k]) for k in spec.keys], ("op", "string"), ("changed_columns", "array<string>"),
+               *[(c, t) for c, t in layout.data], ("attempt", "string")]
+    spark.createDataFrame([], ", ".join(f"{c} {t}" for c, t in columns)).write.partitionBy("attempt").format("parquet").saveAsTable(log)
+    spark.createDataFrame([], "micro string, attempt string").write.format("parquet").saveAsTable(f"{log}_commits")
+
+
+def change_log_writer(log: str, table: DataFrame, spec: TableSpec, manifest: DataFrame, target: str,
+                      layout: ChangeLayout = ACCOUNT_LAYOUT, failures_table: str | None = None):
+    """The ``foreachBatch`` function that logs what each batch really changed in a live table.
+
+    The table itself is never written: a key's state is its row in `table`, the state at the stream's start, or its last
+    row in the log. Each try at a micro-batch writes a part of its own, which counts once the last step has noted it. A
+    stop before that leaves a part that nobody reads, and a micro-batch that was noted is passed over."""
+    def apply(batch: DataFrame, micro_id: int) -> None:
+        spark, micro, attempt = batch.sparkSession, _mark(batch.sparkSession, micro_id), uuid.uuid4().hex
+        if not spark.table(f"{log}_commits").filter(F.col("micro") == micro).isEmpty():
+            return
+        dec = decode_changes(batch, manifest, layout, store=True)
+        rows = dec.rows.filter(F.col("target_table") == target)
+        named, keys = rows.select(*spec.keys).distinct(), list(spec.keys)
+        now = states.replay_log(table.join(named, keys, "left_semi"), committed_changes(spark, log).join(named, keys, "left_semi"), spec, layout.data_names)
+        changed = states.batch_changes(now, rows, spec, layout.data_names)
+        changed.withColumn("attempt", F.lit(attempt)).write.mode("append").partitionBy("attempt").format("parquet").saveAsTable(log)
+        _record_failures(spark, dec.failed_batches, failures_table)
+        spark.createDataFrame([(micro, attempt)], "micro string, attempt string").coalesce(1).write.mode("append").format("parquet").saveAsTable(f"{log}_commits")
+    return apply
+
+
 def start_sync(stream: DataFrame, writer, checkpoint: str, available_now: bool = True,
                name: str | None = None) -> StreamingQuery:
     w = stream.writeStream.foreachBatch(writer).option("checkpointLocation", checkpoint)
