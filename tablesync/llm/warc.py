@@ -15,12 +15,19 @@ import uuid
 import zlib
 from collections.abc import Iterator
 
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tablesync.sinks.scratch import stored
+
+#: A task writes about this many bytes of payload at least, and at most _FILES_A_TASK times the size of a file; in between, a _TASKS-th of all.
+_LEAST_TASK_BYTES, _TASKS, _FILES_A_TASK = 4 << 20, 64, 8
+_NO_PAGE = -(1 << 63)
 _MANIFEST = "file string, records long, bytes long, sha1 string"
 _RECORD = "page_id long, url string, payload_bytes long, payload_digest string, record_type string, refers_to long, payload binary"
 
@@ -87,6 +94,21 @@ def _writing(folder: str, most: int, date: str):
     return write
 
 
+def _bounds(rows: DataFrame, file_bytes: int) -> np.ndarray:
+    """The first page of each task, from exact sums of bytes, so that they depend on the pages alone.
+
+    Pages are sorted over sampled ranges, but a page's place in the running sum is the same for any ranges."""
+    sizes = rows.groupBy("page").agg(F.sum(F.octet_length("html") + 500).alias("bytes"))
+    sizes = stored(sizes.repartitionByRange("page").withColumn("range", F.spark_partition_id()), "page-sizes")
+    # One row per range.
+    ranges = sizes.groupBy("range").agg(F.sum("bytes").alias("all")).withColumn("until", F.sum("all").over(Window.orderBy("range")))
+    total = ranges.agg(F.max("until")).first()[0] or 0
+    task = min(max(_LEAST_TASK_BYTES, total // _TASKS), _FILES_A_TASK * file_bytes)
+    here = F.sum("bytes").over(Window.partitionBy("range").orderBy("page")) - F.col("bytes")
+    placed = sizes.withColumn("here", here).join(ranges, "range").select("page", F.floor((F.col("until") - F.col("all") + F.col("here")) / task).alias("task"))
+    return np.array(sorted(r["page"] for r in placed.groupBy("task").agg(F.min("page").alias("page")).where("page is not null").collect()), np.int64)
+
+
 def write_archive(pages: DataFrame, folder: str, id_col: str = "page_id", url_col: str = "url", html_col: str = "html",
                   file_bytes: int = 64 << 20, revisit_bytes: int = 1000, date: str = "1970-01-01T00:00:00Z") -> DataFrame:
     """Write a record for every page into a new folder; returns the manifest (file, records, bytes, sha1).
@@ -105,9 +127,15 @@ def write_archive(pages: DataFrame, folder: str, id_col: str = "page_id", url_co
     copies = large.join(first, "digest").where("not page <=> refers").select(
         "page", F.lit(None).cast("string").alias("url"), F.lit(None).cast("string").alias("html"), "digest", "refers").distinct()
     spark = pages.sparkSession
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    # Which pages are revisits arrives in the same order as the pages, ahead of each, so that payloads move once.
-    ordered = rows.union(copies).repartitionByRange(parts, "page").sortWithinPartitions("page", F.col("refers").isNull(), "digest", "url")
+    bounds = _bounds(rows, file_bytes)
+
+    @F.pandas_udf("int")
+    def task_of(page: pd.Series) -> pd.Series:
+        return pd.Series(np.searchsorted(bounds, page.to_numpy(), "right"))
+
+    # Rows without a page come first, in a task of their own. Which pages are revisits arrives in the same order as the pages, ahead of each, so that payloads move once.
+    dealt = rows.union(copies).withColumn("task", task_of(F.coalesce("page", F.lit(_NO_PAGE)))).repartitionById(len(bounds) + 1, "task").drop("task")
+    ordered = dealt.sortWithinPartitions("page", F.col("refers").isNull(), "digest", "url")
     ordered.mapInArrow(_writing(folder, file_bytes, date), _MANIFEST).write.parquet(f"{folder}/manifest")
     return spark.read.schema(_MANIFEST).parquet(f"{folder}/manifest")
 

@@ -43,6 +43,18 @@ def test_costs_are_even():
     assert max(costs) < 1.35 * min(costs)
 
 
+def test_archives_of_the_same_pages_are_alike_file_by_file(spark):
+    pages = spark.range(40000).selectExpr("id * id as page_id", "concat('http://a/', id) as url", "repeat(sha1(string(id)), 1 + id % 40) as html")
+    manifests, partitions = [], spark.conf.get("spark.sql.shuffle.partitions")
+    for count, dealt in ((partitions, pages), ("5", pages.repartition(3, "url"))):
+        spark.conf.set("spark.sql.shuffle.partitions", count)
+        folder = scratch_dir(spark, "archive")
+        manifests.append([r.asDict() for r in warc.write_archive(dealt, folder, file_bytes=1 << 20).orderBy("file").collect()])
+    spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    assert manifests[0] == manifests[1] and len({m["file"][:11] for m in manifests[0]}) > 3
+    assert sum(m["records"] for m in manifests[0]) == 40000
+
+
 def test_archive_round_trip(spark):
     big = "x" * 1500
     pages = [(1, "http://a/", big), (2, "http://b/\r\n", big), (3, None, big), (4, "u", "small"), (5, "u", "small"), (6, "u", None), (None, "n", "ä" * 800), (9, "n", "ä" * 800), (7, "u", ""), (7, "u", "")]
