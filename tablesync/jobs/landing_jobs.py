@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tablesync.functions.decode import parse_value
-from tablesync.jobs.common import HISTORY_TABLE, LIVE_TABLE, read_table, rejections, run_database, unusable
+from tablesync.jobs.common import HISTORY_TABLE, LIVE_TABLE, configure, read_table, rejections, run_database, unusable
 from tablesync.operators import live
 from tablesync.plans.history_sync import sync_history
 from tablesync.sinks import tables as W
@@ -14,6 +15,8 @@ from tablesync.sources import landing as L
 from tablesync.sources.changes import decode_changes
 from tablesync.spec import (ACCOUNT_LAYOUT, ACCOUNT_LIMITS, ACCOUNT_LIVE, ACCOUNT_VERSIONS, DELETE, EARLIEST_START, LIMIT_LAYOUT, REPLACE, UPDATE,
                             conform)
+from tablesync.streaming.landing import landing_folder_writer
+from tablesync.streaming.sync import start_sync
 
 PARSED = ["file_name", "batch_id", "file_no", "line_no"] + L.CHANGE_COLUMNS
 
@@ -56,24 +59,37 @@ def check_change_headers(spark: SparkSession, base_dir: str) -> DataFrame:
     return header_report(L.with_codec(landing, manifest))
 
 
-def _landing_rows(spark, base_dir, target):
-    landing, manifest = _inputs(spark, base_dir)
-    files = L.with_codec(landing, manifest).filter(F.col("target_table") == target)
-    parsed = L.parse_files(files).drop("file_name")
-    return files, parsed, manifest
-
-
-def landing_changes(spark: SparkSession, base_dir: str, target: str) -> tuple[DataFrame, DataFrame]:
-    """The decoded rows of one table's batches in the landing zone, and the batches that can't be applied (batch_id, reason,
-    detail): 'missing_column' if a header lacks a column that its kind needs, else 'bad_cell'."""
-    files, parsed, manifest = _landing_rows(spark, base_dir, target)
-    dec = decode_changes(parsed, manifest, ACCOUNT_LAYOUT, store=True)
+def file_changes(files: DataFrame, manifest: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The decoded rows of change files, and the batches that can't be applied (batch_id, reason, detail): 'missing_column' if a
+    header lacks a column that its kind needs, else 'bad_cell'. `files` has the files' content and their manifest entries."""
+    dec = decode_changes(L.parse_files(files).drop("file_name"), manifest, ACCOUNT_LAYOUT, store=True)
     heads = header_report(files).filter(F.col("missing").isNotNull()).join(
         files.select("file_name", "batch_id", "file_no"), "file_name")
     missing = heads.groupBy("batch_id").agg(F.min_by("missing", "file_no").alias("detail"))
     return dec.rows.join(missing, "batch_id", "left_anti"), unusable(missing, dec.failed_batches)
 
 
+def landing_changes(spark: SparkSession, base_dir: str, target: str) -> tuple[DataFrame, DataFrame]:
+    """The decoded rows of one table's batches in the landing zone, and the batches that can't be applied."""
+    landing, manifest = _inputs(spark, base_dir)
+    return file_changes(L.with_codec(landing, manifest).filter(F.col("target_table") == target), manifest)
+
+
+def follow_landing_folder(spark: SparkSession, folder: str, manifest: DataFrame, table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Keep the stored live table `table` current as change files arrive below `folder` under the manifest's names.
+
+    Failed batches are listed in `<table>_failed_batches`. With `available_now` the stream ends when it has taken all files there are."""
+    configure(spark)
+    own = manifest.filter(F.col("target_table") == LIVE_TABLE)
+
+    def apply(current: DataFrame, files: DataFrame) -> tuple[DataFrame, DataFrame]:
+        rows, failed = file_changes(files, own)
+        return live.sync_batches(current, rows, ACCOUNT_LIVE, ACCOUNT_LAYOUT.data_names), failed
+
+    writer = landing_folder_writer(table, folder, own, apply)
+    return start_sync(L.folder_files(spark, folder, stream=True).select("file_name"), writer, checkpoint, available_now)
+
+
 def sync_landing_to_live(spark: SparkSession, base_dir: str) -> DataFrame:
     """Apply the live batches in the landing zone to the live table, batch by batch, and store it with the list of failed ones."""
     rows, failed = landing_changes(spark, base_dir, LIVE_TABLE)

@@ -45,7 +45,7 @@ def already_applied(spark: SparkSession, table: str, micro_id: int) -> bool:
     return query == _mark(spark, micro_id).rpartition(":")[0] and micro_id <= int(last)
 
 
-def _record_failures(spark: SparkSession, failures: DataFrame, failures_table: str | None):
+def record_failures(spark: SparkSession, failures: DataFrame, failures_table: str | None):
     """Add failed batches that are not listed yet, so that a replay doesn't list them again."""
     if failures_table is not None:
         if spark.catalog.tableExists(failures_table):
@@ -64,7 +64,7 @@ def live_batch_writer(table: str, spec: TableSpec, manifest: DataFrame, target:
         try:
             dec = decode_changes(batch, manifest, layout)
             rows = dec.rows.filter(F.col("target_table") == target)
-            _record_failures(spark, dec.failed_batches, failures_table)
+            record_failures(spark, dec.failed_batches, failures_table)
             W.rewrite_table(spark, table,
                             lambda t: live.sync_batches(t, rows, spec, layout.data_names),
                             extra_props={LAST_BATCH_PROP: _mark(spark, micro_id)})
@@ -91,11 +91,11 @@ def history_batch_writer(table: str, spec: TableSpec, manifest: DataFrame, targe
                 outcomes.extend(res)
                 return out
 
-            _record_failures(spark, dec.failed_batches, failures_table)
+            record_failures(spark, dec.failed_batches, failures_table)
             W.rewrite_table(spark, table, transform, extra_props={LAST_BATCH_PROP: _mark(spark, micro_id)})
             rejected = [(o.batch_id, o.reason) for o in outcomes if not o.ok]
             if rejected and failures_table is not None:
-                _record_failures(spark, spark.createDataFrame(rejected, "batch_id bigint, first_bad string"),
+                record_failures(spark, spark.createDataFrame(rejected, "batch_id bigint, first_bad string"),
                                  failures_table)
         finally:
             batch.unpersist()
@@ -132,7 +132,7 @@ def change_log_writer(log: str, table: DataFrame, spec: TableSpec, manifest: Dat
         now = states.replay_log(table.join(named, keys, "left_semi"), committed_changes(spark, log).join(named, keys, "left_semi"), spec, layout.data_names)
         changed = states.batch_changes(now, rows, spec, layout.data_names)
         changed.withColumn("attempt", F.lit(attempt)).write.mode("append").partitionBy("attempt").format("parquet").saveAsTable(log)
-        _record_failures(spark, dec.failed_batches, failures_table)
+        record_failures(spark, dec.failed_batches, failures_table)
         spark.createDataFrame([(micro, attempt)], "micro string, attempt string").coalesce(1).write.mode("append").format("parquet").saveAsTable(f"{log}_commits")
     return apply
 

@@ -98,7 +98,7 @@ def test_limits_follow_their_files_one_row_at_a_time(spark, sf001):
     for b in sorted({f["batch_id"] for f in files}):
         rows, bad = [], False
         for f in sorted((f for f in files if f["batch_id"] == b), key=lambda f: (phase[f["file_kind"]], f["file_no"])):
-            for cells in csv.DictReader(io.StringIO(L.decompress(bytes(f["content"]), f["codec"], "").decode(), newline="")):
+            for cells in csv.DictReader(io.StringIO(L.open_plain(bytes(f["content"]), f["codec"]).read().decode(), newline="")):
                 cells = {c: v for c, v in cells.items() if f["file_kind"] != "update" or v != f["unmodified_marker"]}
                 typed = {c: None if v == f["null_marker"] else M.parse({"max_amount": "balance"}.get(c, c), v) for c, v in cells.items()}
                 bad |= bool(cells) and any(typed[c] is None and v != f["null_marker"] for c, v in cells.items())
@@ -118,7 +118,7 @@ def test_limits_follow_their_files_one_row_at_a_time(spark, sf001):
 
 def test_zstd_files_are_read_to_their_end():
     one, two = (zstandard.ZstdCompressor().compress(x * 1000) for x in (b"a,b\n", b"1,2\n"))
-    assert L.decompress(one + two, "zstd", "x.zst") == b"a,b\n" * 1000 + b"1,2\n" * 1000
+    assert L.open_plain(one + two, "zstd").read() == b"a,b\n" * 1000 + b"1,2\n" * 1000
     for cut in (one + two[:-5], one[: len(one) // 2]):
-        with pytest.raises(ValueError, match="x.zst"):
-            L.decompress(cut, "zstd", "x.zst")
+        with pytest.raises(ValueError, match="ends within a frame"):
+            list(L.csv_batches(cut, "zstd", ["a", "b"]))

@@ -9,7 +9,7 @@ import pytest
 from tablesync.jobs.store_jobs import run_database
 from tablesync.operators import history, live, modes
 from tablesync.sinks import tables as W
-from tablesync.sources.landing import parse_csv, read_change_files
+from tablesync.sources.landing import csv_batches, read_change_files
 from tablesync.spec import TableSpec
 from tests.helpers import decoded_rows, layout, live_spec, rows_of
 
@@ -29,13 +29,13 @@ def test_soft_delete_sync_flags_and_clears(spark):
 
 
 def test_blank_record_of_a_one_column_file_is_an_empty_key():
-    _, table = parse_csv(b"account_id\n1\n\n2\n", ["account_id"])
-    assert table["account_id"].to_pylist() == ["1", "", "2"]
+    rows, = csv_batches(b"account_id\n1\n\n2\n", "none", ["account_id"])
+    assert rows["account_id"].to_pylist() == ["1", "", "2"]
 
 
 def test_cell_longer_than_a_parser_block():
-    _, table = parse_csv(b"account_id,note\n1," + b"x" * (20 << 20) + b"\n", ["account_id", "note"])
-    assert len(table["note"][0].as_py()) == 20 << 20
+    rows, = csv_batches(b"account_id,note\n1," + b"x" * (20 << 20) + b"\n", "none", ["account_id", "note"])
+    assert len(rows["note"][0].as_py()) == 20 << 20
 
 
 @pytest.mark.parametrize("prefix", ["", "file:", "file://"])

@@ -37,9 +37,26 @@ def test_codecs_come_from_the_manifest(spark):
     assert sorted(r["file_name"] for r in out.collect()) == ["g.csv", "plain.csv.gz", "z.csv"]
 
 
-def test_bad_compression_names_the_file(spark):
+@pytest.mark.parametrize("content, codec", [(b"not gzip", "gzip"), (gzip.compress(b"id,a\n1,2\n")[:-6], "gzip"),
+                                            (zstandard.ZstdCompressor().compress(b"id,a\n1,2\n")[:-3], "zstd"), (b"id,a\n1,2,3\n", "none")])
+def test_unreadable_file_is_named(spark, content, codec):
     with pytest.raises(Exception, match="broken.gz"):
-        L.parse_files(_files(spark, [("broken.gz", b"not gzip", "gzip")]), COLS).collect()
+        L.parse_files(_files(spark, [("broken.gz", content, codec)]), COLS).collect()
+
+
+@pytest.mark.parametrize("codec, pack", [("none", bytes), ("gzip", gzip.compress), ("zstd", zstandard.ZstdCompressor().compress)])
+def test_records_across_blocks(codec, pack):
+    # Every fifth record has a line break within quotes, and one is longer than a block.
+    notes = [f"note\n{i}," if i % 5 == 0 else f"note {i}" for i in range(500)]
+    notes[300] = "x\n" * 900
+    text = "a,id\r\n" + "".join(f'"{n}",{i}\n' + "\n" * (i % 3) for i, n in enumerate(notes))
+    batches = list(L.csv_batches(pack(text.encode()), codec, COLS, block=256))
+    assert len(batches) > 10
+    assert [(r["id"], r["a"], r["b"]) for b in batches for r in b.to_pylist()] == [(str(i), n, None) for i, n in enumerate(notes)]
+
+
+def test_files_without_records():
+    assert [list(L.csv_batches(data, "none", COLS)) for data in (b"", b"id,a\n", b"id,a")] == [[], [], []]
 
 
 def _encrypt(spark, files):

@@ -95,7 +95,7 @@ def test_change_log_counts_each_micro_batch_once(spark, monkeypatch):
         raise InterruptedError
 
     with monkeypatch.context() as broken, pytest.raises(InterruptedError):
-        broken.setattr(S, "_record_failures", stop)
+        broken.setattr(S, "record_failures", stop)
         write(changes.filter("batch_id > 3"), 1)
     write(changes.filter("batch_id > 3"), 1)
     want = states.batch_changes(table, decoded_rows(spark, lay, files).rows, spec, ["a", "b"])
@@ -135,7 +135,7 @@ def test_deletes_heed_case_unless_asked_not_to(spark):
 def test_limits_are_deleted_in_any_case(spark, sf001):
     gone = set()
     for f in L.decrypt(read_table(spark, sf001, "limit_files").filter("file_kind = 'delete'")).collect():
-        for cells in csv.DictReader(io.StringIO(L.decompress(bytes(f["content"]), f["codec"], "").decode(), newline="")):
+        for cells in csv.DictReader(io.StringIO(L.open_plain(bytes(f["content"]), f["codec"]).read().decode(), newline="")):
             if cells["currency"] != f["null_marker"] and re.fullmatch(r"[+-]?[0-9]+", cells["account_id"].strip()):
                 gone.add((int(cells["account_id"]), cells["currency"].lower()))
     keys = [(r["account_id"], r["currency"]) for r in read_table(spark, sf001, "account_limits").collect()]
