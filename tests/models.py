@@ -80,6 +80,19 @@ def parse(name, s):
     return s
 
 
+def bad_cells(changes, manifest):
+    """The places and columns of cells that don't decode, and of replace rows' keys that are the null marker."""
+    files, found = {(m["batch_id"], m["file_no"]): m for m in manifest}, set()
+    for c in changes:
+        f = files[(c["batch_id"], c["file_no"])]
+        markers = [f["null_marker"]] + ([f["unmodified_marker"]] if f["file_kind"] == "update" else [])
+        bad = [n for n in CELLS if c[n] is not None and c[n] not in markers and parse(n, c[n]) is None]
+        if f["file_kind"] == "replace" and c["account_id"] == f["null_marker"]:
+            bad.append("account_id")
+        found |= {(c["batch_id"], c["file_no"], c["line_no"], n) for n in bad}
+    return found
+
+
 def decode(changes, manifest):
     """(rows, failed) where rows maps place -> decoded dict for batches that decode cleanly."""
     files = {(m["batch_id"], m["file_no"]): m for m in manifest}

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tablesync.jobs import feed_jobs, history_jobs, live_jobs
-from tablesync.jobs.common import read_table
+from tablesync.jobs.common import decoded, read_table
 
 from . import models as M
 
@@ -54,8 +54,15 @@ def test_decode_matches_model(spark, data):
 
 def test_failed_batches_match_model(spark, data):
     d, _, failed = data
-    got = {r["batch_id"] for r in feed_jobs.bad_change_cells(spark, d).select("batch_id").distinct().collect()}
-    assert got == set(failed)
+    assert {r["batch_id"] for r in decoded(spark, d).failed_batches.collect()} == set(failed)
+
+
+def test_bad_cells_match_model(spark, data):
+    # A replace row without a key fails its batch as well, but has no cell to list.
+    d, _, failed = data
+    got = [(r["batch_id"], r["file_no"], r["line_no"], r["column_name"]) for r in feed_jobs.bad_change_cells(spark, d).collect()]
+    want = M.bad_cells(_dicts(read_table(spark, d, "account_changes")), _dicts(read_table(spark, d, "batch_files")))
+    assert len(got) == len(want) and set(got) == want and {place[0] for place in got} <= set(failed)
 
 
 def test_sync_live_matches_model(spark, data):
