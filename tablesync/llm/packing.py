@@ -20,6 +20,8 @@ from tablesync.llm.tokens import WordTokenizer, text_parts
 
 #: Tokens that a task packs at a time.
 WINDOW_TOKENS = 8 << 20
+#: Pieces that a task hands on at a time. Python and the JVM each hold a copy of their tokens, 16 KB for a full sequence.
+PIECES_AT_ONCE = 500
 
 _PIECES = ("start long, length long, doc_tokens long, sequence_id long, offset long, tokens binary")
 
@@ -83,8 +85,8 @@ def _packing(definition, capacity: int, end_id: int, linear: float, quadratic: f
             begins = np.cumsum(size) - size
             pieces, sequences = assign(size, capacity, linear, quadratic)
             pieces = pieces[np.lexsort((pieces[:, 4], pieces[:, 3]))]
-            for k in range(0, len(pieces), 5000):
-                doc, start, length, sequence, offset = pieces[k : k + 5000].T
+            for k in range(0, len(pieces), PIECES_AT_ONCE):
+                doc, start, length, sequence, offset = pieces[k : k + PIECES_AT_ONCE].T
                 first = begins[doc] + start
                 yield pa.RecordBatch.from_arrays([
                     names.take(pa.array(doc)), *map(pa.array, (start, length, size[doc], sequence + number, offset)),

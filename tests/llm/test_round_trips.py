@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import hashlib
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tablesync.llm import packing, token_totals, vector_search, warc
@@ -19,6 +21,14 @@ def definition():
     return tokenizer_file("word_bpe_49k.json")
 
 
+def test_pieces_are_handed_on_in_small_batches(monkeypatch, definition):
+    monkeypatch.setattr(packing, "TaskContext", SimpleNamespace(get=lambda: SimpleNamespace(partitionId=lambda: 0)))
+    pack = packing._packing(SimpleNamespace(value=definition), 4096, 2, 1.0, 1 / 1024, packing.WINDOW_TOKENS, pa.int64())
+    batches = list(pack([pa.record_batch([pa.array(range(1200)), pa.array(["word"] * 1200)], ["id", "text"])]))
+    assert len(set(x for b in batches for x in b.column(0).to_pylist())) == 1200
+    assert max(b.num_rows for b in batches) <= packing.PIECES_AT_ONCE <= 500
+
+
 def test_packed_pieces_give_back_every_token(spark, definition):
     docs = spark.createDataFrame([(k, t, 0) for k, t in enumerate(TEXTS)], "doc_id long, text string, offset int")
     rows = packing.pack_documents(docs.coalesce(2), definition, capacity=512, window=5000).collect()
