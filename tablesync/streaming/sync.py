@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tablesync.operators import live, states
 from tablesync.plans.history_sync import sync_history
 from tablesync.sinks import tables as W
-from tablesync.sources.changes import PLACE, decode_changes, distinct_rows, with_manifest
+from tablesync.sources.changes import PLACE, DecodedChanges, decode_changes, distinct_rows, with_manifest
 from tablesync.spec import ACCOUNT_LAYOUT, ChangeLayout, TableSpec
 
 LAST_BATCH_PROP = "tablesync.last_micro_batch"
@@ -53,6 +53,12 @@ def record_failures(spark: SparkSession, failures: DataFrame, failures_table: st
         failures.write.mode("append").format("parquet").saveAsTable(failures_table)
 
 
+def _decoded(batch: DataFrame, manifest: DataFrame, layout: ChangeLayout) -> DecodedChanges:
+    """A micro-batch's changes, decoded once. It may have arrived in a single file, which one task reads, so its rows are
+    dealt out to all tasks first."""
+    return decode_changes(batch.repartition(*PLACE), manifest, layout, store=True)
+
+
 def live_batch_writer(table: str, spec: TableSpec, manifest: DataFrame, target: str,
                       layout: ChangeLayout = ACCOUNT_LAYOUT, failures_table: str | None = None):
     """The ``foreachBatch`` function that applies a micro-batch to a stored live table."""
@@ -60,16 +66,12 @@ def live_batch_writer(table: str, spec: TableSpec, manifest: DataFrame, target:
         spark = batch.sparkSession
         if already_applied(spark, table, micro_id):
             return
-        batch = batch.persist()
-        try:
-            dec = decode_changes(batch, manifest, layout)
-            rows = dec.rows.filter(F.col("target_table") == target)
-            record_failures(spark, dec.failed_batches, failures_table)
-            W.rewrite_table(spark, table,
-                            lambda t: live.sync_batches(t, rows, spec, layout.data_names),
-                            extra_props={LAST_BATCH_PROP: _mark(spark, micro_id)})
-        finally:
-            batch.unpersist()
+        dec = _decoded(batch, manifest, layout)
+        rows = dec.rows.filter(F.col("target_table") == target)
+        record_failures(spark, dec.failed_batches, failures_table)
+        W.rewrite_table(spark, table,
+                        lambda t: live.sync_batches(t, rows, spec, layout.data_names),
+                        extra_props={LAST_BATCH_PROP: _mark(spark, micro_id)})
     return apply
 
 
@@ -80,25 +82,21 @@ def history_batch_writer(table: str, spec: TableSpec, manifest: DataFrame, targe
         spark = batch.sparkSession
         if already_applied(spark, table, micro_id):
             return
-        batch = batch.persist()
-        try:
-            dec = decode_changes(batch, manifest, layout)
-            rows = dec.rows.filter(F.col("target_table") == target)
-            outcomes = []
-
-            def transform(t):
-                out, res = sync_history(t, rows, spec, layout.data_names)
-                outcomes.extend(res)
-                return out
-
-            record_failures(spark, dec.failed_batches, failures_table)
-            W.rewrite_table(spark, table, transform, extra_props={LAST_BATCH_PROP: _mark(spark, micro_id)})
-            rejected = [(o.batch_id, o.reason) for o in outcomes if not o.ok]
-            if rejected and failures_table is not None:
-                record_failures(spark, spark.createDataFrame(rejected, "batch_id bigint, first_bad string"),
-                                 failures_table)
-        finally:
-            batch.unpersist()
+        dec = _decoded(batch, manifest, layout)
+        rows = dec.rows.filter(F.col("target_table") == target)
+        outcomes = []
+
+        def transform(t):
+            out, res = sync_history(t, rows, spec, layout.data_names)
+            outcomes.extend(res)
+            return out
+
+        record_failures(spark, dec.failed_batches, failures_table)
+        W.rewrite_table(spark, table, transform, extra_props={LAST_BATCH_PROP: _mark(spark, micro_id)})
+        rejected = [(o.batch_id, o.reason) for o in outcomes if not o.ok]
+        if rejected and failures_table is not None:
+            record_failures(spark, spark.createDataFrame(rejected, "batch_id bigint, first_bad string"),
+                             failures_table)
     return apply
 
 
@@ -126,7 +124,7 @@ def change_log_writer(log: str, table: DataFrame, spec: TableSpec, manifest: Dat
         spark, micro, attempt = batch.sparkSession, _mark(batch.sparkSession, micro_id), uuid.uuid4().hex
         if not spark.table(f"{log}_commits").filter(F.col("micro") == micro).isEmpty():
             return
-        dec = decode_changes(batch, manifest, layout, store=True)
+        dec = _decoded(batch, manifest, layout)
         rows = dec.rows.filter(F.col("target_table") == target)
         named, keys = rows.select(*spec.keys).distinct(), list(spec.keys)
         now = states.replay_log(table.join(named, keys, "left_semi"), committed_changes(spark, log).join(named, keys, "left_semi"), spec, layout.data_names)

@@ -60,3 +60,18 @@ def test_live_stream_restart_and_replay(spark):
     S.start_sync(S.read_change_stream(spark, other, changes.schema), writer, scratch_dir(spark, "ckpt")).awaitTermination()
     spark.catalog.refreshTable(name)
     assert (77, 1, 2) in rows_of(spark.table(name))
+
+
+def test_a_micro_batch_is_dealt_out_and_decoded_once(spark, monkeypatch):
+    lay, given = layout(), []
+    changes, manifest = change_frame(spark, lay, FILES)
+    name = W.qualified("t", run_database(spark))
+    W.save_keyed_table(spark, spark.createDataFrame([(5, 5, 5)], "id int, a int, b int"), live_spec(), name)
+
+    def decode(batch, *args, store=False, f=S.decode_changes):
+        given.append((batch._jdf.queryExecution().optimizedPlan().toString(), store))
+        return f(batch, *args, store=store)
+
+    monkeypatch.setattr(S, "decode_changes", decode)
+    S.live_batch_writer(name, live_spec(), manifest, "t", lay)(changes.coalesce(1), 0)
+    assert len(given) == 1 and given[0][0].startswith("RepartitionByExpression") and given[0][1]
