@@ -9,6 +9,7 @@ from collections import defaultdict
 import pytest
 
 from tablesync.operators import history as H
+from tablesync.plans import history_sync
 from tablesync.plans.history_sync import sync_history
 from tablesync.spec import DELETE, EARLIEST_START, HISTORY, REPLACE, UPDATE, TableSpec
 
@@ -129,3 +130,23 @@ def test_timed_column_changes(spark):
         with pytest.raises(ValueError):
             H.drop_column(table, SPEC, column, hour(at))
     assert H.add_column(table.limit(0), SPEC, "fee", "int", "4", hour(0)).columns[-1] == "fee"
+
+
+def _update(batch, line, account, start):
+    return (batch, 0, line, UPDATE, account, None, start, hour(start), None, None, ["balance"])
+
+
+def test_many_rejected_batches_take_few_passes(spark, monkeypatch):
+    """Account n starts at hour 10. Each batch from 1 to 20 is rejected for an account of its own, and would have moved account 50 on."""
+    table = [(n, hour(10), OPEN, True, "a", n, hour(10)) for n in [*range(1, 21), 50]]
+    rows = [r for n in range(1, 21) for r in (_update(n, 1, n, 5), _update(n, 2, 50, 40 + n))]
+    # Only as the ones before were rejected, batch 21 applies; only as it applied, batch 22 is rejected.
+    rows += [_update(21, 1, 50, 30), _update(22, 1, 50, 29), _update(23, 1, 50, 31)]
+    written = []
+    monkeypatch.setattr(history_sync, "stored", lambda df, purpose, f=history_sync.stored: written.append(purpose) or f(df, purpose))
+    out, told = sync_history(spark.createDataFrame(table, SPEC_DDL), spark.createDataFrame(rows, CHANGES), SPEC, DATA)
+    assert [o.batch_id for o in told if o.ok] == [21, 23]
+    assert {(o.reason, o.detail) for o in told if o.batch_id == 22} == {(H.NOT_LATER, "50")}
+    assert rows_of(out.filter("account_id = 50"), "valid_from", "balance") == [(hour(10), 50), (hour(30), 30), (hour(31), 31)]
+    assert out.filter("account_id < 50").count() == 20
+    assert len(written) < 16
