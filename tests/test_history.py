@@ -5,10 +5,12 @@ from __future__ import annotations
 import datetime as dt
 import random
 from collections import defaultdict
+from decimal import Decimal
 
 import pytest
 
 from tablesync.operators import history as H
+from tablesync.jobs import history_jobs
 from tablesync.plans import history_sync
 from tablesync.plans.history_sync import sync_history
 from tablesync.spec import DELETE, EARLIEST_START, HISTORY, REPLACE, UPDATE, TableSpec
@@ -150,3 +152,39 @@ def test_many_rejected_batches_take_few_passes(spark, monkeypatch):
     assert rows_of(out.filter("account_id = 50"), "valid_from", "balance") == [(hour(10), 50), (hour(30), 30), (hour(31), 31)]
     assert out.filter("account_id < 50").count() == 20
     assert len(written) < 16
+
+
+def _shuffled_rows(plan):
+    found = plan.metrics().get("shuffleRecordsWritten")
+    below = plan.children()
+    return (found.get().value() if found.isDefined() else 0) + sum(_shuffled_rows(below.apply(k)) for k in range(below.size()))
+
+
+def test_daily_balances_day_by_day(spark, tmp_path):
+    draw, day = random.Random(5), lambda n: dt.datetime(2025, 2, 20) + dt.timedelta(days=n)
+    rows = [(100 + n, day(0), OPEN, True, "EUR", Decimal(n)) for n in range(40)]
+    for account in range(30):
+        for start in sorted(draw.sample(range(0, 380), 4)):
+            begin = day(start) + dt.timedelta(hours=draw.choice([0, 7]))
+            end = draw.choice([None, begin + dt.timedelta(hours=draw.randrange(0, 4000)), day(start + 90) - M.US])
+            rows.append((account, begin, end, False, draw.choice(["EUR", "eur", None]), draw.choice([None, Decimal(draw.randrange(-500, 500))])))
+    columns = "account_id bigint, valid_from timestamp_ntz, valid_to timestamp_ntz, is_active boolean, currency string, balance decimal(18,2)"
+    others = {c: t for c, t in history_jobs.SPEC.columns if c not in columns}
+    spark.createDataFrame(rows, columns).selectExpr("*", *[f"cast(null as {t}) {c}" for c, t in others.items()]).write.parquet(f"{tmp_path}/account_versions.parquet")
+    want = {}
+    for n in range(9, 374):
+        states = {}
+        for r in sorted(rows, key=lambda r: r[1]):
+            if r[2] is not None and r[1] <= day(n) <= r[2]:
+                states[r[0]] = r[4:]
+        for currency, balance in states.values():
+            accounts, total = want.get((day(n).date(), currency), (0, None))
+            want[day(n).date(), currency] = accounts + 1, total if balance is None else (total or 0) + balance
+    found = history_jobs.history_daily_balances(spark, str(tmp_path))
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        assert {(r["day"], r["currency"]): (r["n_accounts"], r["total_balance"]) for r in found.collect()} == want
+        # Forty accounts with one version each for the whole year, which is 14,600 days.
+        assert _shuffled_rows(found._jdf.queryExecution().executedPlan()) < 14_600
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
