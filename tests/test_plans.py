@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tablesync.jobs import feed_jobs, history_jobs, live_jobs, table_jobs
+from tablesync.jobs.common import read_table
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInArrow", "MapInPandas", "FlatMapGroupsInPandas")
 
@@ -32,3 +33,12 @@ def test_filters_and_columns_reach_the_scan(spark, sf001):
 def test_truncation_prunes_columns(spark, sf001):
     plan = _plan(table_jobs.truncate_live_before(spark, sf001).select("account_id"))
     assert "ReadSchema: struct<account_id:bigint,synced_at:timestamp_ntz>" in plan
+
+
+def test_tasks_read_a_bounded_part_of_a_table(spark, tmp_path):
+    spark.range(5_000_000).selectExpr("xxhash64(id) as id").coalesce(1).write.parquet(f"{tmp_path}/t.parquet")
+    spark.conf.set("spark.sql.files.minPartitionNum", "1")
+    try:
+        assert read_table(spark, str(tmp_path), "t").rdd.getNumPartitions() > 1
+    finally:
+        spark.conf.unset("spark.sql.files.minPartitionNum")
