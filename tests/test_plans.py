@@ -42,3 +42,9 @@ def test_tasks_read_a_bounded_part_of_a_table(spark, tmp_path):
         assert read_table(spark, str(tmp_path), "t").rdd.getNumPartitions() > 1
     finally:
         spark.conf.unset("spark.sql.files.minPartitionNum")
+
+
+def test_batch_counts_sort_changes_without_their_files_columns(spark, sf001):
+    plan = feed_jobs.batch_change_counts(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    copies = next(line for line in plan.splitlines() if "Aggregate [batch_id" in line and "line_no" in line)
+    assert "account_id" in copies and "file_kind" not in copies and "delivered_at" not in copies
