@@ -6,6 +6,8 @@ import pytest
 
 from tablesync.jobs import feed_jobs, history_jobs, live_jobs, table_jobs
 from tablesync.jobs.common import read_table
+from tablesync.spec import ACCOUNT_LAYOUT
+from tests.helpers import NUL, change_frame, rows_of
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInArrow", "MapInPandas", "FlatMapGroupsInPandas")
 
@@ -44,7 +46,12 @@ def test_tasks_read_a_bounded_part_of_a_table(spark, tmp_path):
         spark.conf.unset("spark.sql.files.minPartitionNum")
 
 
-def test_batch_counts_sort_changes_without_their_files_columns(spark, sf001):
-    plan = feed_jobs.batch_change_counts(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+def test_batch_counts_sort_changes_without_their_files_columns(spark, tmp_path):
+    changes, manifest = change_frame(spark, ACCOUNT_LAYOUT, [(1, 1, "replace", [{"account_id": "7"}, {"account_id": " 7"}, {"account_id": NUL}])])
+    changes.unionByName(changes.filter("line_no = 1")).write.parquet(f"{tmp_path}/account_changes.parquet")
+    manifest.write.parquet(f"{tmp_path}/batch_files.parquet")
+    counts = feed_jobs.batch_change_counts(spark, str(tmp_path))
+    assert rows_of(counts, "batch_id", "file_kind", "n_rows", "n_redelivered", "n_accounts") == [(1, "replace", 3, 1, 1)]
+    plan = counts._jdf.queryExecution().optimizedPlan().toString()
     copies = next(line for line in plan.splitlines() if "Aggregate [batch_id" in line and "line_no" in line)
     assert "account_id" in copies and "file_kind" not in copies and "delivered_at" not in copies
