@@ -160,6 +160,25 @@ def _shuffled_rows(plan):
     return (found.get().value() if found.isDefined() else 0) + sum(_shuffled_rows(below.apply(k)) for k in range(below.size()))
 
 
+def test_a_rewind_looks_only_at_the_versions_it_drops():
+    class Start(int):
+        compared = 0
+
+        def __ge__(self, other):
+            Start.compared += 1
+            return int(self) >= int(other)
+
+    key = history_sync._Key((1,))
+    for at in range(1000):
+        key.put(Start(at), (at, False, []))
+    for batch in range(900):
+        key.begin(batch)
+        key.rewound = Start(999 - batch), Start(999 - batch)
+        key.rewind()
+    assert sorted(key.versions) == list(range(100))
+    assert Start.compared < 10_000
+
+
 def test_daily_balances_day_by_day(spark, tmp_path):
     draw, day = random.Random(5), lambda n: dt.datetime(2025, 2, 20) + dt.timedelta(days=n)
     rows = [(100 + n, day(0), OPEN, True, "EUR", Decimal(n)) for n in range(40)]
