@@ -22,6 +22,9 @@ _SPAN = max(map(len, MASKS))
 #: Windows of the benchmark that are looked up in one pass over the documents. They are broadcast at some 40 bytes each,
 #: and the items' words beside them at 8 bytes. A larger benchmark takes several passes.
 SEEDS_PER_PASS = 1_000_000
+#: Words of a document that are looked up at a time. Each hit carries its surroundings, and Spark holds all hits of a row at once,
+#: so with whole documents memory would grow with the square of their length.
+BLOCK = 256
 
 
 def _words(text: Column) -> Column:
@@ -30,10 +33,22 @@ def _words(text: Column) -> Column:
     return F.transform(F.filter(found, lambda w: w != ""), lambda w: F.xxhash64(w))
 
 
-def _windows(df: DataFrame) -> DataFrame:
-    """A row for each window of `words` under each mask, with the window's place `at`. A text of fewer words than
-    the shortest mask is one window as a whole."""
-    at = df.withColumn("at", F.explode(F.sequence(F.lit(0), F.greatest(F.size("words") - 1, F.lit(0)))))
+def _blocks(texts: DataFrame, window: int) -> DataFrame:
+    """`texts` cut into blocks of BLOCK words. `words` also has the words around a block that comparisons reach, `skip` of them before it."""
+    around = window + _SPAN
+
+    def block(start: Column) -> Column:
+        skip = F.least(start, F.lit(around))
+        return F.struct(F.slice("words", start - skip + 1, skip + BLOCK + around).alias("words"), skip.alias("skip"))
+
+    starts = F.sequence(F.lit(0), F.greatest(F.size("words") - 1, F.lit(0)), F.lit(BLOCK))
+    return texts.select("doc", F.explode(F.transform(starts, block)).alias("block")).select("doc", "block.words", "block.skip")
+
+
+def _windows(df: DataFrame, first: Column, last: Column) -> DataFrame:
+    """A row for each window of `words` under each mask that starts from word `first` to `last`, with the window's place `at`. A text
+    of fewer words than the shortest mask is one window as a whole."""
+    at = df.withColumn("at", F.explode(F.sequence(first, F.greatest(F.least(last, F.size("words") - 1), first))))
     seeds = [F.when(F.col("at") + len(mask) <= F.size("words"), F.xxhash64(F.lit(number), *[
         F.get("words", F.col("at") + k) for k, counts in enumerate(mask) if counts == "1"])) for number, mask in enumerate(MASKS)]
     whole = F.when((F.col("at") == 0) & F.size("words").between(1, min(map(len, MASKS)) - 1), F.xxhash64("words"))
@@ -57,12 +72,13 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     passes = -(-total // SEEDS_PER_PASS)
     # An item of up to `window` words is compared from its start, and a longer one never past its end.
     start = F.greatest(F.lit(0), F.least(F.col("at") - (window - _SPAN) // 2, F.size("words") - window))
+    blocks = _windows(_blocks(texts, window), F.col("skip"), F.col("skip") + BLOCK - 1)
     found = []
     for number in range(passes):
         now = items.where(F.pmod(F.xxhash64("item"), F.lit(passes)) == number).withColumn("text", F.xxhash64("item", "words"))
-        seeds = _windows(now).select("seed", "text", F.col("at").alias("place"), start.alias("first"))
+        seeds = _windows(now, F.lit(0), F.size("words") - 1).select("seed", "text", F.col("at").alias("place"), start.alias("first"))
         parts = now.select("text", "item", F.col("words").alias("whole"))
-        hits = _windows(texts).join(F.broadcast(seeds), "seed").join(F.broadcast(parts), "text")
+        hits = blocks.join(F.broadcast(seeds), "seed").join(F.broadcast(parts), "text")
         hits = hits.withColumns({"part": F.slice("whole", F.col("first") + 1, F.lit(window)), "inner": F.col("place") - F.col("first")})
         there = F.col("at") - F.col("inner")
         aligned = F.slice("words", F.greatest(there, F.lit(0)) + 1, F.size("part") + F.least(there, F.lit(0)))

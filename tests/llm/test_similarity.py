@@ -149,3 +149,12 @@ def test_equal_texts_have_one_digest_wherever_they_stand(spark):
     found = jaccard_join.sketches(spark.createDataFrame(rows, "doc_id long, text string"), "doc_id", "text", 5, 75).collect()
     assert len({bytes(r["digest"]) for r in found if r["id"] % 3 == 0}) == 1
     assert len({bytes(r["digest"]) for r in found}) == 61
+
+
+def test_benchmark_passages_anywhere_in_long_documents(spark):
+    """Made-up words. The item stands across every place where a document might be cut, and in one document it comes again and again."""
+    item = [f"w{k}" for k in range(60)]
+    docs = [(n, " ".join([f"a{k}" for k in range(n)] + item + [f"b{k}" for k in range(300)])) for n in range(190, 262, 3)]
+    docs.append((1, " ".join(item * 1000)))
+    found = decontaminate.find_passages(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame([(5, " ".join(item))], "item_id long, text string"))
+    assert sorted(map(tuple, found.collect())) == sorted((n, 5, 60, 1.0) for n, _ in docs)
