@@ -105,6 +105,12 @@ def test_sync_equals_model(spark, seed):
     assert len(table) + sum(o.effects["rows"] for o in told) == len(want)
 
 
+def test_sync_of_busy_keys_equals_model(spark, monkeypatch):
+    """Versions that no later change reaches leave the fold early."""
+    monkeypatch.setattr(history_sync, "BUSY", 3)
+    test_sync_equals_model(spark, 1)
+
+
 def test_sync_without_changes(spark):
     table = spark.createDataFrame(random_table(random.Random(5)), SPEC_DDL)
     out, told = sync_history(table, spark.createDataFrame([], CHANGES), SPEC, DATA)
