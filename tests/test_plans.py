@@ -46,6 +46,16 @@ def test_tasks_read_a_bounded_part_of_a_table(spark, tmp_path):
         spark.conf.unset("spark.sql.files.minPartitionNum")
 
 
+def test_large_shuffles_have_more_parts_than_the_session_sets(spark, tmp_path):
+    spark.range(8_000_000).selectExpr("xxhash64(id) as id").write.parquet(f"{tmp_path}/t.parquet")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "1")
+    try:
+        assert read_table(spark, str(tmp_path), "t").repartition("id").rdd.getNumPartitions() > 1
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
 def test_batch_counts_sort_changes_without_their_files_columns(spark, tmp_path):
     changes, manifest = change_frame(spark, ACCOUNT_LAYOUT, [(1, 1, "replace", [{"account_id": "7"}, {"account_id": " 7"}, {"account_id": NUL}])])
     changes.unionByName(changes.filter("line_no = 1")).write.parquet(f"{tmp_path}/account_changes.parquet")
