@@ -59,7 +59,8 @@ def landing_folder_writer(table: str, folder: str, manifest: DataFrame, apply: C
         names = batch.select("file_name")
         if spark.catalog.tableExists(arrived):
             names = names.join(spark.table(arrived), "file_name", "left_anti")
-        names.coalesce(1).write.mode("append").format("parquet").saveAsTable(arrived)
+        # Not coalesce: one task would then join the parts one after another and hold the memory of each.
+        names.repartition(1).write.mode("append").format("parquet").saveAsTable(arrived)
         spark.catalog.refreshTable(arrived)
         # Only batches with a file that arrived since the last whole one.
         batches = (waiting(spark).groupBy("batch_id").agg(F.count("here").alias("n_here"), F.count(F.lit(1)).alias("n"))
