@@ -28,6 +28,12 @@ def test_times(spark):
                    dt.datetime(9999, 12, 31, 23, 59, 59, 999000), None]
 
 
+def test_a_time_is_matched_once_and_never_rewritten(spark):
+    parsed = spark.createDataFrame([("x",)], "s string").select(D.parse_time(F.col("s")).alias("t"))
+    text = parsed._jdf.queryExecution().analyzed().toString().lower()
+    assert text.count("rlike") == 1 and "regexp_replace" not in text
+
+
 def test_base64_is_strict(spark):
     got = _eval(spark, ["YQ==", "YQ", "Y Q==", "", "MTIzNDU2Nzg=", "not base64!"], D.parse_base64)
     assert [None if g is None else bytes(g) for g in got] == [b"a", None, None, b"", b"12345678", None]

@@ -213,3 +213,11 @@ def test_daily_balances_day_by_day(spark, tmp_path):
         assert _shuffled_rows(found._jdf.queryExecution().executedPlan()) < 14_600
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
+def test_times_after_the_year_9999_pass_through_the_sync(spark):
+    table = spark.sql("SELECT 1L account_id, TIMESTAMP_NTZ'2031-02-01' valid_from, TIMESTAMP_NTZ'9999-12-31 23:59:59.999999' valid_to, true is_active, "
+                      "'a' tier, 1 balance, TIMESTAMP_NTZ'+12000-01-01' synced_at")
+    changes = spark.createDataFrame([(1, 0, 1, UPDATE, 1, None, 7, hour(5), None, None, ["balance"])], CHANGES)
+    out, _ = sync_history(table, changes, SPEC, DATA)
+    assert sorted(tuple(r) for r in out.selectExpr("tier", "balance", "is_active", "year(synced_at)").collect()) == [("a", 1, False, 12000), ("a", 7, True, 12000)]
