@@ -20,12 +20,16 @@ def _columns(spec: TableSpec, change_columns) -> list[str]:
     return [c for c in change_columns if c in spec.types and c not in spec.keys]
 
 
-def batch_states(table: DataFrame, changes: DataFrame, spec: TableSpec, change_columns) -> DataFrame:
-    """(keys, batch_id, before, after) for each key and batch that names it: structs of the change columns as they
+def reduce_batches(changes: DataFrame, spec: TableSpec, change_columns) -> DataFrame:
+    """One row for each key and batch that names it, with what the batch does to the key. Copies of a change count once."""
+    return reduce_changes(sync_order(changes), replace(spec, keys=(*spec.keys, "batch_id")), _columns(spec, change_columns))
+
+
+def batch_states(table: DataFrame, reduced: DataFrame, spec: TableSpec, change_columns) -> DataFrame:
+    """(keys, batch_id, before, after) for each row of `reduce_batches`: structs of the change columns as they
     were before and after the batch, NULL where the table lacks the key. Batches apply as in `live.sync_batches`."""
     spec.require_key()
     keys, cols = list(spec.keys), _columns(spec, change_columns)
-    reduced = reduce_changes(sync_order(changes), replace(spec, keys=(*keys, "batch_id")), cols)
     base = table.select(*keys, F.struct(*cols).alias("__base"))
     by_batch = Window.partitionBy(*keys).orderBy("batch_id")
     so_far = by_batch.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -41,6 +45,11 @@ def batch_states(table: DataFrame, changes: DataFrame, spec: TableSpec, change_c
 
 
 def batch_changes(table: DataFrame, changes: DataFrame, spec: TableSpec, change_columns) -> DataFrame:
+    """`reduced_changes` of decoded change rows."""
+    return reduced_changes(table, reduce_batches(changes, spec, change_columns), spec, change_columns)
+
+
+def reduced_changes(table: DataFrame, reduced: DataFrame, spec: TableSpec, change_columns) -> DataFrame:
     """A log of what each batch really changed: (batch_id, keys, op, changed_columns, change columns).
 
     `op` is insert, update or delete; `changed_columns` is filled for updates only. The change columns hold the whole row
@@ -49,7 +58,7 @@ def batch_changes(table: DataFrame, changes: DataFrame, spec: TableSpec, change_
     b, a = F.col("before"), F.col("after")
     op = F.when(b.isNull(), "insert").when(a.isNull(), DELETE).otherwise("update")
     differ = F.array_compact(F.array(*[F.when(b.isNotNull() & a.isNotNull() & ~b[c].eqNullSafe(a[c]), F.lit(c)) for c in cols]))
-    return (batch_states(table, changes, spec, cols).filter(~b.eqNullSafe(a))
+    return (batch_states(table, reduced, spec, cols).filter(~b.eqNullSafe(a))
             .select("batch_id", *spec.keys, op.alias("op"), differ.alias("changed_columns"), *[a[c].alias(c) for c in cols]))
 
 
@@ -69,7 +78,7 @@ def feed_to_history(table: DataFrame, changes: DataFrame, effective: DataFrame,
     moment only the last one's state shows. There is one version per unbroken stretch of time with equal values, under the
     history columns of `spec.system`; what was there from the start begins at the earliest time that tables hold."""
     keys, cols, s = list(spec.keys), _columns(spec, change_columns), spec.system
-    touched = batch_states(table, changes, spec, cols).join(effective, "batch_id")
+    touched = batch_states(table, reduce_batches(changes, spec, cols), spec, cols).join(effective, "batch_id")
     moments = touched.groupBy(*keys, "at").agg(F.max_by(F.struct(F.col("after").alias("state")), "batch_id")["state"].alias("state"))
     first = table.select(*keys, min_ts().alias("at"), F.struct(*[F.col(c).cast(spec.types[c]).alias(c) for c in cols]).alias("state"))
     by_time = Window.partitionBy(*keys).orderBy("at")

@@ -20,16 +20,20 @@ from pyspark.sql.streaming import StreamingQuery
 from tablesync.operators import live, states
 from tablesync.plans.history_sync import sync_history
 from tablesync.sinks import tables as W
+from tablesync.sinks.scratch import stored
 from tablesync.sources.changes import PLACE, DecodedChanges, decode_changes, distinct_rows, with_manifest
 from tablesync.spec import ACCOUNT_LAYOUT, ChangeLayout, TableSpec
 
 LAST_BATCH_PROP = "tablesync.last_micro_batch"
 
 
-def read_change_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: int = 1) -> DataFrame:
-    """Change rows arriving as Parquet files in a folder, oldest first."""
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
-            .parquet(path))
+def read_change_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = 1) -> DataFrame:
+    """Change rows arriving as Parquet files in a folder, oldest first. Without a limit, a micro-batch takes all files that
+    have arrived, so a batch may be spread over several."""
+    stream = spark.readStream.schema(schema)
+    if max_files_per_trigger is not None:
+        stream = stream.option("maxFilesPerTrigger", max_files_per_trigger)
+    return stream.parquet(path)
 
 
 def _mark(spark: SparkSession, micro_id: int) -> str:
@@ -125,10 +129,11 @@ def change_log_writer(log: str, table: DataFrame, spec: TableSpec, manifest: Dat
         if not spark.table(f"{log}_commits").filter(F.col("micro") == micro).isEmpty():
             return
         dec = _decoded(batch, manifest, layout)
-        rows = dec.rows.filter(F.col("target_table") == target)
-        named, keys = rows.select(*spec.keys).distinct(), list(spec.keys)
+        # Three steps below need the reduced changes, and working them out takes most of the time.
+        reduced = stored(states.reduce_batches(dec.delivered.filter(F.col("target_table") == target), spec, layout.data_names), "batch-changes")
+        named, keys = reduced.select(*spec.keys).distinct(), list(spec.keys)
         now = states.replay_log(table.join(named, keys, "left_semi"), committed_changes(spark, log).join(named, keys, "left_semi"), spec, layout.data_names)
-        changed = states.batch_changes(now, rows, spec, layout.data_names)
+        changed = states.reduced_changes(now, reduced, spec, layout.data_names)
         changed.withColumn("attempt", F.lit(attempt)).write.mode("append").partitionBy("attempt").format("parquet").saveAsTable(log)
         record_failures(spark, dec.failed_batches, failures_table)
         spark.createDataFrame([(micro, attempt)], "micro string, attempt string").coalesce(1).write.mode("append").format("parquet").saveAsTable(f"{log}_commits")

@@ -103,6 +103,20 @@ def test_change_log_counts_each_micro_batch_once(spark, monkeypatch):
     assert rows_of(S.committed_changes(spark, log), *order) == rows_of(want, *order)
 
 
+def test_change_log_reduces_changes_once_and_heeds_no_copies(spark, monkeypatch):
+    lay, spec, calls = layout(), live_spec(), []
+    changes, manifest = change_frame(spark, lay, _feed(5))
+    table = spark.createDataFrame(TABLE, SCHEMA)
+    monkeypatch.setattr(S, "stored", lambda df, purpose, f=S.stored: calls.append(purpose) or f(df, purpose))
+    found = []
+    for given in (changes, changes.union(changes)):
+        log = W.qualified("changes", run_database(spark))
+        S.create_change_log(spark, log, spec, lay)
+        S.change_log_writer(log, table, spec, manifest, "t", lay)(given, 0)
+        found.append(rows_of(S.committed_changes(spark, log), "batch_id", "id", "op", "a", "b"))
+    assert found[0] == found[1] and found[0] and calls == ["batch-changes"] * 2
+
+
 def test_history_from_feed_ends_in_the_synced_table(spark, sf001):
     columns = ["account_id", *ACCOUNT_LAYOUT.data_names]
     built = store_jobs.live_feed_to_history(spark, sf001).filter("is_active").select(*columns)

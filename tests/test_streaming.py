@@ -75,3 +75,12 @@ def test_a_micro_batch_is_dealt_out_and_decoded_once(spark, monkeypatch):
     monkeypatch.setattr(S, "decode_changes", decode)
     S.live_batch_writer(name, live_spec(), manifest, "t", lay)(changes.coalesce(1), 0)
     assert len(given) == 1 and given[0][0].startswith("RepartitionByExpression") and given[0][1]
+
+
+def test_a_micro_batch_may_take_all_files_that_arrived(spark):
+    changes, _ = change_frame(spark, layout(), FILES)
+    folder, taken = scratch_dir(spark, "in"), []
+    changes.repartition(3).write.parquet(folder)
+    stream = S.read_change_stream(spark, folder, changes.schema, None)
+    S.start_sync(stream, lambda batch, n: taken.append((n, batch.count())), scratch_dir(spark, "ckpt")).awaitTermination()
+    assert taken == [(0, 6)]
